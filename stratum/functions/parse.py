@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from stratum.functions.text import _col, strip_space
 
-# Accepted time text: YYYY-MM-DD, optionally followed by a space and HH:MM:SS,
+# Accepted time text: YYYY-MM-DD, optionally followed by a space and HH:MM:SS
+# (hours 00-23, no leap second),
 # optionally followed by a fraction of a second.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+TIME_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?$"
+)
 
 # Accepted money/number text: optional sign, digits, optional dot and digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -54,9 +57,12 @@ def parse_number(c: Column | str) -> Column:
 
 
 def is_negative_number(c: Column | str) -> Column:
-    """True when the text is a number strictly below zero (judged before rounding)."""
+    """True when the text is a number strictly below zero (judged before rounding).
+
+    False (never null) for null and junk, so it can be negated in a filter.
+    """
     s = strip_space(c)
-    return s.rlike(NUMBER_PATTERN) & s.startswith("-") & s.rlike("[1-9]")
+    return F.coalesce(s.rlike(NUMBER_PATTERN) & s.startswith("-") & s.rlike("[1-9]"), F.lit(False))
 
 
 def number_or_zero(c: Column | str) -> Column:

@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from stratum.functions.dates import date_key, day_name, is_weekend, iso_week, month_name
 from stratum.operators.joins import dimension_key_lookup, optional_measure_join, sized_broadcast
 from stratum.operators.merge import MergeKeyError, reject_bad_merge_keys, upsert
-from stratum.plans.schemas import FACT_COLUMNS
+from stratum.plans.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS
 from stratum.plans.silver import distinct_lines, latest_order_rows
+from stratum.plans.sqltext import star_ctes, with_ctes
 from stratum.sources.calendar import date_series
 
-# Calendar range of the date dimension (inclusive).
-CALENDAR_START = dt.date(2000, 1, 1)
-CALENDAR_END = dt.date(2030, 12, 31)
 
 DIMENSIONS = {
     "dim_customers": {
@@ -243,3 +241,12 @@ def dims_from_silver(spark: SparkSession, silver: dict[str, DataFrame],
 def size_checked(df: DataFrame, rows: int | None) -> DataFrame:
     """Broadcast a dimension for a report join when its row count allows it."""
     return sized_broadcast(df, rows)
+
+
+# Reference statements of the star schema of a first load (DuckDB dialect).
+DIM_CUSTOMERS_SQL = with_ctes(star_ctes(), "SELECT * FROM dim_customers")
+DIM_PRODUCTS_SQL = with_ctes(star_ctes(), "SELECT * FROM dim_products")
+DIM_SELLERS_SQL = with_ctes(star_ctes(), "SELECT * FROM dim_sellers")
+DIM_DATE_SQL = with_ctes(star_ctes(), "SELECT * FROM dim_date")
+FACT_ORDER_ITEMS_LATEST_SQL = with_ctes(star_ctes(), "SELECT * FROM fact")
+FACT_RESOLVED_CUSTOMERS_SQL = with_ctes(star_ctes(resolve_customers=True), "SELECT * FROM fact")

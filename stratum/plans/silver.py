@@ -26,6 +26,7 @@ from stratum.operators.columns import audit_stamp, require_keys
 from stratum.operators.dedup import dedup_keep_first, dedup_keep_last, dominant_value
 from stratum.operators.joins import lookup_with_default
 from stratum.plans.schemas import ORDER_TIME_COLUMNS
+from stratum.plans.sqltext import cleaned_ctes, with_ctes
 from stratum.sources.files import SOURCE_POS
 
 CLEANED_AT = "_cleaned_at"
@@ -168,3 +169,12 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     """Cleaned lines equal in every column counted once."""
     cols = [c for c in items.columns if c != SOURCE_POS]
     return items.select(*cols).distinct()
+
+
+# Reference statements of the cleaned tables (DuckDB dialect, over the raw exports).
+SILVER_ORDERS_SQL = with_ctes(cleaned_ctes(), "SELECT * EXCLUDE (pos) FROM silver_orders")
+SILVER_ORDER_ITEMS_SQL = with_ctes(cleaned_ctes(), "SELECT * FROM silver_order_items")
+SILVER_CUSTOMERS_SQL = with_ctes(cleaned_ctes(), "SELECT * FROM silver_customers")
+SILVER_PRODUCTS_SQL = with_ctes(cleaned_ctes(), "SELECT * FROM silver_products")
+SILVER_PAYMENTS_SQL = with_ctes(cleaned_ctes(), "SELECT * FROM silver_payments")
+SILVER_SELLERS_SQL = with_ctes(cleaned_ctes(), "SELECT * FROM silver_sellers")
