@@ -19,6 +19,7 @@ from stratum.functions.dates import month_start
 from stratum.operators.joins import sized_broadcast
 from stratum.plans.schemas import MONEY_SUM
 from stratum.plans.silver import customer_rows, latest_order_rows
+from stratum.plans.sqltext import missing, number0, star_ctes, with_ctes
 from stratum.plans.star import Star, first_load
 from stratum.runtime import resolve_run_time
 
@@ -394,3 +395,150 @@ payment_type_mix_job = _cleaned_job(payment_type_mix)
 repeat_customer_rate_job = _cleaned_job(repeat_customer_rate, with_raw=True)
 monthly_cohort_retention_job = _cleaned_job(monthly_cohort_retention, with_raw=True)
 installment_usage_job = _raw_job(installment_usage)
+
+
+# --------------------------------------------------- reference statements (SQL)
+_STAR = star_ctes()
+_FACT_CAL = "fact f JOIN dim_date d ON d.date_key = f.order_date_key"
+
+MONTHLY_CATEGORY_REVENUE_SQL = with_ctes(_STAR, f"""
+SELECT d.year, d.month, p.category_english, count(*) AS items, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue
+FROM {_FACT_CAL} JOIN dim_products p ON p.product_key = f.product_key
+GROUP BY ALL""")
+
+SELLER_MONTHLY_REVENUE_SQL = with_ctes(_STAR, f"""
+SELECT s.seller_id, d.year, d.month, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
+  CAST(sum(f.freight_value) AS DECIMAL(20,2)) AS freight, count(*) AS items, count(DISTINCT f.order_id) AS orders
+FROM {_FACT_CAL} JOIN dim_sellers s ON s.seller_key = f.seller_key
+GROUP BY ALL""")
+
+STATE_REVENUE_SQL = with_ctes(_STAR, f"""
+SELECT c.state, d.year, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue, count(DISTINCT f.order_id) AS orders,
+  count(DISTINCT c.customer_unique_id) AS persons
+FROM {_FACT_CAL} JOIN dim_customers c ON c.customer_key = f.customer_key
+GROUP BY ALL""")
+
+ORDER_VALUE_BY_MONTH_SQL = with_ctes(_STAR, f"""
+SELECT year, month, count(*) AS orders, CAST(sum(payment_value) AS DECIMAL(20,2)) AS paid,
+  CAST(sum(payment_value) AS DOUBLE) / count(*) AS avg_order_value,
+  count(*) FILTER (WHERE payment_value = 0) AS unpaid_orders
+FROM (SELECT DISTINCT f.order_id, f.payment_value, d.year, d.month FROM {_FACT_CAL})
+GROUP BY ALL""")
+
+WEEKEND_VS_WEEKDAY_SALES_SQL = with_ctes(_STAR, f"""
+SELECT d.year, d.is_weekend, count(*) AS items, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
+  count(DISTINCT f.order_date_key) AS days,
+  CAST(sum(f.price) AS DOUBLE) / count(DISTINCT f.order_date_key) AS revenue_per_day
+FROM {_FACT_CAL} GROUP BY ALL""")
+
+BASKET_SIZE_DISTRIBUTION_SQL = with_ctes(_STAR, """
+SELECT lines, count(*) AS orders, avg(CAST(distinct_products AS DOUBLE)) AS mean_distinct_products
+FROM (SELECT order_id, count(*) AS lines, count(DISTINCT product_key) AS distinct_products FROM fact GROUP BY order_id)
+GROUP BY lines""")
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = with_ctes(_STAR, """
+SELECT p.category_english, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
+  CAST(sum(f.freight_value) AS DECIMAL(20,2)) AS freight,
+  CASE WHEN sum(f.price) <> 0 THEN CAST(sum(f.freight_value) AS DOUBLE) / CAST(sum(f.price) AS DOUBLE) END
+    AS freight_share,
+  avg(CAST(p.weight_g AS DOUBLE)) AS mean_weight_g
+FROM fact f JOIN dim_products p ON p.product_key = f.product_key GROUP BY ALL""")
+
+TOP_SELLERS_BY_REVENUE_SQL = with_ctes(_STAR, """
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, seller_id) AS INTEGER) AS rank, seller_id, revenue, orders
+FROM (SELECT s.seller_id, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue, count(DISTINCT f.order_id) AS orders
+      FROM fact f JOIN dim_sellers s ON s.seller_key = f.seller_key GROUP BY ALL)
+QUALIFY rank <= 10""")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_ctes(_STAR, """
+SELECT category_english, rank, product_id, items, revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category_english ORDER BY items DESC, revenue DESC, product_id)
+    AS INTEGER) AS rank
+  FROM (SELECT p.category_english, p.product_id, count(*) AS items, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue
+        FROM fact f JOIN dim_products p ON p.product_key = f.product_key GROUP BY ALL))
+WHERE rank <= 3""")
+
+_PLACES = """fact f JOIN (SELECT seller_key, seller_id, state AS seller_state FROM dim_sellers) s
+    ON s.seller_key = f.seller_key
+  JOIN (SELECT customer_key, customer_unique_id, state AS customer_state FROM dim_customers) c
+    ON c.customer_key = f.customer_key"""
+
+CROSS_STATE_SHIPMENTS_SQL = with_ctes(_STAR, f"""
+SELECT seller_state, customer_state, count(*) AS items, CAST(sum(price) AS DECIMAL(20,2)) AS revenue,
+  avg(CAST(freight_value AS DOUBLE)) AS mean_freight, coalesce(seller_state = customer_state, false) AS same_state
+FROM {_PLACES} GROUP BY ALL""")
+
+DELIVERY_DELAY_BY_SELLER_STATE_SQL = with_ctes(_STAR, f"""
+SELECT seller_state, customer_state, count(*) AS shipments, count(*) FILTER (WHERE delivery_delay_days > 0) AS late,
+  (count(*) FILTER (WHERE delivery_delay_days > 0)) / count(*) AS late_rate,
+  avg(CAST(delivery_delay_days AS DOUBLE)) AS mean_delay_days
+FROM (SELECT DISTINCT f.order_id, f.seller_key, seller_state, customer_state, delivery_delay_days FROM {_PLACES}
+      WHERE delivery_delay_days IS NOT NULL)
+GROUP BY ALL""")
+
+SELLER_CUSTOMER_REACH_SQL = with_ctes(_STAR + f""",
+lines_p AS (SELECT * FROM {_PLACES}),
+reach AS (SELECT seller_id, count(DISTINCT customer_unique_id) AS persons, count(DISTINCT customer_state) AS states,
+  count(DISTINCT order_id) AS orders FROM lines_p GROUP BY seller_id),
+top AS (SELECT seller_id, customer_state AS top_state FROM (
+  SELECT seller_id, customer_state, row_number() OVER (PARTITION BY seller_id ORDER BY n DESC, customer_state) AS rn
+  FROM (SELECT seller_id, customer_state, count(DISTINCT order_id) AS n FROM lines_p
+        WHERE customer_state IS NOT NULL GROUP BY ALL)) WHERE rn = 1)""", """
+SELECT r.seller_id, persons, states, orders, top_state FROM reach r LEFT JOIN top t USING (seller_id)""")
+
+_TIMED = "(SELECT * FROM latest_orders WHERE order_purchase_timestamp IS NOT NULL)"
+
+LATE_DELIVERY_RATE_BY_MONTH_SQL = with_ctes(_STAR, f"""
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER)
+    AS month, count(*) AS delivered, count(*) FILTER (WHERE delivery_delay_days > 0) AS late,
+  (count(*) FILTER (WHERE delivery_delay_days > 0)) / count(*) AS late_rate, max(delivery_delay_days) AS p_delay_max
+FROM {_TIMED} WHERE delivery_delay_days IS NOT NULL GROUP BY ALL""")
+
+ORDER_STATUS_BY_MONTH_SQL = with_ctes(_STAR, f"""
+SELECT CAST(year(order_purchase_timestamp) AS INTEGER) AS year, CAST(month(order_purchase_timestamp) AS INTEGER)
+    AS month, order_status, count(*) AS orders
+FROM {_TIMED} GROUP BY ALL""")
+
+PAYMENT_TYPE_MIX_SQL = with_ctes(_STAR, f"""
+SELECT year, payment_type, orders, paid, orders / sum(orders) OVER (PARTITION BY year) AS order_share FROM (
+  SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year, p.payment_type, count(*) AS orders,
+    CAST(sum(p.payment_value) AS DECIMAL(20,2)) AS paid
+  FROM silver_payments p JOIN {_TIMED} o ON o.order_id = p.order_id GROUP BY ALL)""")
+
+_PERSON_ORDERS = f"""(SELECT o.order_id, pm.customer_unique_id, o.order_purchase_timestamp
+  FROM {_TIMED} o JOIN person_map pm ON pm.customer_id = o.customer_id)"""
+
+REPEAT_CUSTOMER_RATE_SQL = with_ctes(_STAR, f"""
+SELECT first_year, count(*) AS persons, count(*) FILTER (WHERE n >= 2) AS repeat_persons,
+  (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_rate
+FROM (SELECT customer_unique_id, CAST(year(min(order_purchase_timestamp)) AS INTEGER) AS first_year, count(*) AS n
+      FROM {_PERSON_ORDERS} GROUP BY customer_unique_id)
+GROUP BY first_year""")
+
+MONTHLY_COHORT_RETENTION_SQL = with_ctes(_STAR, f"""
+SELECT cohort_month, months_since, active_persons, cohort_size, active_persons / cohort_size AS retention FROM (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+    count(*) AS active_persons, any_value(z.cohort_size) AS cohort_size
+  FROM (SELECT DISTINCT customer_unique_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS m
+        FROM {_PERSON_ORDERS}) a
+  JOIN (SELECT customer_unique_id, CAST(date_trunc('month', min(order_purchase_timestamp)) AS DATE) AS cohort_month
+        FROM {_PERSON_ORDERS} GROUP BY ALL) c USING (customer_unique_id)
+  JOIN (SELECT cohort_month, count(*) AS cohort_size FROM (
+          SELECT customer_unique_id, CAST(date_trunc('month', min(order_purchase_timestamp)) AS DATE) AS cohort_month
+          FROM {_PERSON_ORDERS} GROUP BY ALL) GROUP BY ALL) z USING (cohort_month)
+  GROUP BY ALL)""")
+
+INSTALLMENT_USAGE_SQL = f"""
+SELECT payment_type, payment_installments, count(*) AS payments,
+  CAST(round(sum({number0('v')}), 2) AS DECIMAL(20,2)) AS value, count(DISTINCT order_id) AS orders
+FROM (SELECT {missing('order_id')} AS order_id, {missing('payment_type')} AS payment_type, payment_installments,
+        {missing('payment_value')} AS v FROM src_payments)
+WHERE order_id IS NOT NULL GROUP BY ALL"""
+
+STAR_QUERY_SLICE_SQL = with_ctes(_STAR, """
+SELECT d.quarter, s.state AS seller_state, count(*) AS items, CAST(sum(f.price) AS DECIMAL(20,2)) AS revenue,
+  CAST(sum(f.freight_value) AS DECIMAL(20,2)) AS freight
+FROM fact f JOIN dim_date d ON d.date_key = f.order_date_key JOIN dim_sellers s ON s.seller_key = f.seller_key
+  JOIN dim_customers c ON c.customer_key = f.customer_key JOIN dim_products p ON p.product_key = f.product_key
+WHERE f.order_date_key BETWEEN 20230101 AND 20231231 AND f.order_status IN ('delivered')
+GROUP BY ALL""")
