@@ -67,8 +67,16 @@ class Star:
 
     silver: Mapping[str, DataFrame]
     dims: gold.Dimensions
-    fact: DataFrame
+    build_fact: Callable[[], DataFrame]
     raw: Mapping[str, DataFrame]
+    _fact: DataFrame | None = None
+
+    @property
+    def fact(self) -> DataFrame:
+        """The fact, built (checked and numbered) on first use."""
+        if self._fact is None:
+            self._fact = self.build_fact()
+        return self._fact
 
     @property
     def dim_date(self) -> DataFrame:
@@ -106,9 +114,12 @@ def first_load(spark: SparkSession, source_dir: str, run_time: dt.datetime | Non
         from stratum.plans.silver import customer_rows
 
         person_map = gold.customer_person_map(customer_rows(raw["bronze_customers"]))
-    candidates = gold.fact_candidates(sv["silver_order_items"], sv["silver_orders"], sv["silver_payments"],
-                                      dims, rule, person_map)
-    if check:
-        gold.check_fact_candidates(candidates, dims.dim_date, rule)
-    fact = gold.load_fact(candidates, None, rule)
-    return Star(sv, dims, fact, raw)
+
+    def build_fact() -> DataFrame:
+        candidates = gold.fact_candidates(sv["silver_order_items"], sv["silver_orders"], sv["silver_payments"],
+                                          dims, rule, person_map)
+        if check:
+            gold.check_fact_candidates(candidates, dims.dim_date, rule)
+        return gold.load_fact(candidates, None, rule)
+
+    return Star(sv, dims, build_fact, raw)

@@ -79,4 +79,4 @@ def assert_same(df, sql: str, data_dir: str, show: int = 5) -> int:
         f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected rows; "
         f"missing e.g. {list(missing)[:show]}; unexpected e.g. {list(extra)[:show]}"
     )
-    return sum(want.values())
+    return len(want)
