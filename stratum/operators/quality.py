@@ -57,14 +57,12 @@ class QualityGateError(ValueError):
 
 def check_not_null(layer: str, table: str, column: str, name: str | None = None) -> Check:
     """Count of nulls in ``column``; expect 0."""
-    return Check(name or f"{layer}_{table}_{column}_not_null", layer, table,
-                 F.count_if(F.col(column).isNull()))
+    return Check(name or f"{layer}_{table}_{column}_not_null", layer, table, f"count_if(`{column}` IS NULL)")
 
 
 def check_non_negative(layer: str, table: str, column: str, name: str | None = None) -> Check:
     """Count of values below zero; nulls pass; expect 0."""
-    return Check(name or f"{layer}_{table}_{column}_non_negative", layer, table,
-                 F.count_if(F.col(column) < 0))
+    return Check(name or f"{layer}_{table}_{column}_non_negative", layer, table, f"count_if(`{column}` < 0)")
 
 
 def check_unique(layer: str, table: str, keys: Sequence[str], name: str | None = None) -> Check:
@@ -80,7 +78,7 @@ def check_unique(layer: str, table: str, keys: Sequence[str], name: str | None =
 
 def check_has_rows(layer: str, table: str, name: str | None = None) -> Check:
     """Row count; expect more than 0."""
-    return Check(name or f"{layer}_{table}_has_rows", layer, table, F.count(F.lit(1)), "gt", 0)
+    return Check(name or f"{layer}_{table}_has_rows", layer, table, "count(1)", "gt", 0)
 
 
 def check_foreign_key(layer: str, child: str, parent: str, key: str, parent_key: str | None = None,

@@ -190,3 +190,31 @@ def warehouse_refresh_latest(spark: SparkSession, source_dir: str,
     """The daily refresh loading the fact with each order in its latest source row."""
     return warehouse_refresh(spark, source_dir, run_time, rule="latest")
 
+
+
+# ------------------------------------------------------------ custom checks
+def custom_quality_gate(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None,
+                        user_checks: list | None = None, raise_on_failure: bool = True) -> DataFrame:
+    """Evaluate user-supplied scalar checks over warehouse tables; fail naming every failure.
+
+    ``user_checks`` holds :class:`~stratum.operators.quality.Check` objects whose
+    measure is SQL aggregate text or a Column over one of the tables below, with
+    ``eq`` or ``gt`` thresholds.  Without it, a data team's standing checks on the
+    star schema are used.
+    """
+    from stratum.operators.quality import Check
+
+    star = first_load(spark, source_dir, run_time, rule="latest")
+    tables = {"fact_order_items": star.fact, "dim_customers": star.dim_customers,
+              "dim_products": star.dim_products, "dim_sellers": star.dim_sellers, "dim_date": star.dim_date}
+    checks = user_checks or [
+        Check("fact_has_rows", "custom", "fact_order_items", "count(*)", "gt", 0),
+        Check("fact_no_negative_price", "custom", "fact_order_items", "count_if(price < 0)", "eq", 0),
+        Check("fact_keys_unique", "custom", "fact_order_items",
+              "count(*) - count(DISTINCT order_item_key)", "eq", 0),
+        Check("fact_years_in_calendar", "custom", "fact_order_items",
+              "count_if(order_year NOT BETWEEN 2000 AND 2030)", "eq", 0),
+        Check("products_have_rows", "custom", "dim_products", "count(*)", "gt", 0),
+        Check("calendar_days", "custom", "dim_date", "count(*)", "eq", 11323),
+    ]
+    return run_checks(spark, checks, tables, raise_on_failure)
