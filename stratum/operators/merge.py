@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.operators.keys import assign_surrogate_keys, current_max_key
+from stratum.operators.keys import DuplicateKeyError, Numbered, assign_surrogate_keys, current_max_key, number_rows
 
 
-class MergeKeyError(ValueError):
+class MergeKeyError(DuplicateKeyError):
     """The source of a merge has a null or repeated merge key."""
 
 
@@ -73,10 +73,9 @@ def upsert(
     data_cols = [c for c in out_cols if c != surrogate_key and c not in keys]
     src = source.select(*keys, *data_cols)
     if target is None:
-        merged = src
         if surrogate_key:
-            merged = assign_surrogate_keys(merged, keys, surrogate_key, 0)
-        return merged.select(*out_cols)
+            return first_load(src, keys, surrogate_key, out_cols).frame
+        return src.select(*out_cols)
 
     t = target.select(*out_cols).withColumn("_in_t", F.lit(True)).alias("t")
     s = src.withColumn("_in_s", F.lit(True)).alias("s")
@@ -100,6 +99,23 @@ def upsert(
     return existing.select(*out_cols).unionByName(numbered.select(*out_cols))
 
 
+def first_load(source: DataFrame, keys: Sequence[str], surrogate_key: str, columns: Sequence[str],
+               label: str = "source", row_checks=None, identical_ok: bool = False) -> Numbered:
+    """Load ``source`` into an empty keyed table: number it, rejecting null or repeated keys.
+
+    The key check happens inside the numbering pass, so a first load costs one
+    shuffle.  The frame is returned in ``columns`` order with the row count.
+    """
+    numbered = number_rows(source, keys, surrogate_key, 0, row_checks=row_checks, identical_ok=identical_ok)
+    if numbered.repeated_keys or numbered.null_key_rows:
+        raise MergeKeyError(
+            f"{label}: {numbered.repeated_keys} merge key value(s) repeated and {numbered.null_key_rows} "
+            f"row(s) with a null merge key on {list(keys)}"
+        )
+    numbered.frame = numbered.frame.select(*columns)
+    return numbered
+
+
 def insert_if_absent(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add source rows whose key is not in the target; leave existing rows alone."""
     if target is None:

@@ -81,6 +81,7 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last_id: int | None = None  # one writer per log: ids are handed out from here
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, seed: DataFrame | None = None) -> "RunLog":
@@ -101,14 +102,17 @@ class RunLog:
         return latest.select(*[F.col(f"_r.{c}").alias(c) for c in RUN_LOG.fieldNames()])
 
     def _append(self, record: dict, event: int) -> None:
-        row = [tuple(record.get(c) for c in RUN_LOG.fieldNames()) + (event,)]
-        schema = T.StructType(list(RUN_LOG.fields) + [T.StructField(_EVENT, T.LongType())])
-        self.spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(self.path)
+        cols = [F.lit(record.get(f.name)).cast(f.dataType).alias(f.name) for f in RUN_LOG.fields]
+        row = self.spark.range(1).select(*cols, F.lit(event).cast("long").alias(_EVENT))
+        row.coalesce(1).write.mode("append").parquet(self.path)
 
     def start(self, table: str) -> tuple[int, dt.datetime]:
         """Record a ``running`` load of ``table`` and return its new run id."""
-        top = self._events().agg(F.max("run_id")).first()[0]
-        run_id = int(top or 0) + 1
+        if self._last_id is None:
+            top = self._events().agg(F.max("run_id")).first()[0]
+            self._last_id = int(top or 0)
+        self._last_id += 1
+        run_id = self._last_id
         started = _now()
         self._append({"run_id": run_id, "table_name": table, "run_started_at": started,
                       "status": "running"}, 1)
@@ -146,6 +150,15 @@ class RunLog:
         row = self.last_success(table)
         return row["watermark_value"] if row is not None else None
 
+    def own_successful_run_ids(self, table: str) -> list[int]:
+        """Successful runs of ``table`` recorded by this log's own loads (not seeded history)."""
+        ev = self._events().where(F.col("table_name") == table)
+        own = ev.groupBy("run_id").agg(
+            F.max_by("status", F.col(_EVENT)).alias("status"), F.max(F.col(_EVENT)).alias("_last"),
+            F.min(F.col(_EVENT)).alias("_first"))
+        rows = own.where((F.col("status") == "success") & (F.col("_first") >= 1)).select("run_id").collect()
+        return sorted(int(r[0]) for r in rows)
+
     def successful_run_ids(self, table: str) -> list[int]:
         rows = (
             self.runs()

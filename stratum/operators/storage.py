@@ -54,24 +54,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_dir(table, run_id))
-        metrics = dict(obs.get)
-        self.record_version(table, run_id)
-        return metrics
-
-    def record_version(self, table: str, run_id: int) -> None:
-        """Note in the store's manifest that ``table`` now holds version ``run_id``."""
-        schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_id", T.LongType())])
-        self.spark.createDataFrame([(table, int(run_id))], schema).coalesce(1).write.mode("append").parquet(
-            join_path(self.root, "_versions")
-        )
-
-    def versions(self) -> DataFrame:
-        """Every (table_name, run_id) version written completely."""
-        schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_id", T.LongType())])
-        try:
-            return self.spark.read.schema(schema).parquet(join_path(self.root, "_versions"))
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return dict(obs.get)
 
     def read(self, table: str, run_id: int) -> DataFrame:
         return self.spark.read.parquet(self.version_dir(table, run_id))

@@ -18,7 +18,6 @@ from stratum.functions.dates import date_key
 from stratum.functions.parse import coerce_timestamp, is_negative_number
 from stratum.operators import runlog
 from stratum.operators.dedup import dedup_keep_first, dedup_keep_last
-from stratum.operators.keys import assign_surrogate_keys
 from stratum.operators.quality import Check, run_checks
 from stratum.plans import gold
 from stratum.plans.exports import RetailExport
@@ -214,7 +213,9 @@ def fact_constraint_violations(cleaned: Mapping[str, DataFrame], spark: SparkSes
     sources = {t: gold.dimension_source(t, cleaned[s]) for t, s in
                (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
                 ("dim_sellers", "silver_sellers"))}
-    keyed = {t: assign_surrogate_keys(df, [gold.DIMENSIONS[t]["natural"]], gold.DIMENSIONS[t]["key"])
+    # Candidate dimensions may repeat natural keys here (that is one of the rules
+    # counted), so they are keyed by a hash of the natural key for the lookups.
+    keyed = {t: df.withColumn(gold.DIMENSIONS[t]["key"], F.xxhash64(gold.DIMENSIONS[t]["natural"]))
              for t, df in sources.items()}
     dim_date = gold.build_dim_date(spark)
     dims = gold.Dimensions(dim_date, keyed["dim_customers"], keyed["dim_products"], keyed["dim_sellers"])
@@ -312,13 +313,13 @@ def order_status_history_job(spark: SparkSession, source_dir: str, run_time: dt.
 
 def fact_drop_reasons_job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None):
     """How many cleaned lines and how much price each fact rule drops."""
-    star = first_load(spark, source_dir, run_time, rule="latest", check=False)
+    star = first_load(spark, source_dir, run_time, rule="latest")
     return fact_drop_reasons(star.silver, star.dims)
 
 
 def orphan_fact_rows_job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None):
     """Candidate fact lines whose dimension keys do not resolve."""
-    star = first_load(spark, source_dir, run_time, rule="latest", check=False)
+    star = first_load(spark, source_dir, run_time, rule="latest")
     return orphan_fact_rows(star.silver, star.dims)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from stratum.functions.dates import date_key, day_name, is_weekend, iso_week, month_name
 from stratum.operators.joins import dimension_key_lookup, optional_measure_join, sized_broadcast
 from stratum.operators.merge import MergeKeyError, reject_bad_merge_keys, upsert
+from stratum.operators.merge import first_load as first_keyed_load
 from stratum.plans.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS
 from stratum.plans.silver import distinct_lines, latest_order_rows
 from stratum.plans.sqltext import star_ctes, with_ctes
@@ -87,10 +88,22 @@ def dimension_source(table: str, silver: DataFrame) -> DataFrame:
 
 def load_dimension(table: str, silver: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Upsert cleaned rows into a dimension; reject null or repeated natural keys first."""
+    return load_dimension_counted(table, silver, current)[0]
+
+
+def load_dimension_counted(table: str, silver: DataFrame,
+                           current: DataFrame | None = None) -> tuple[DataFrame, int | None]:
+    """As :func:`load_dimension`, also returning the row count when the load observed it.
+
+    Into an empty dimension the key check and the numbering share one pass.
+    """
     spec = DIMENSIONS[table]
     source = dimension_source(table, silver)
+    if current is None:
+        numbered = first_keyed_load(source, [spec["natural"]], spec["key"], spec["columns"], table)
+        return numbered.frame, numbered.rows
     reject_bad_merge_keys(source, [spec["natural"]], table)
-    return upsert(current, source, [spec["natural"]], spec["update"], spec["key"], spec["columns"])
+    return upsert(current, source, [spec["natural"]], spec["update"], spec["key"], spec["columns"]), None
 
 
 @dataclass
@@ -202,8 +215,28 @@ def check_fact_candidates(candidates: DataFrame, dim_date: DataFrame, rule: str
         raise FactLoadError(f"fact_order_items: {bad_dates} row(s) with an order date outside dim_date")
 
 
-def load_fact(candidates: DataFrame, current: DataFrame | None = None, rule: str = "plain") -> DataFrame:
-    """Upsert candidates on (order, line); only status, payment and delay update."""
+def load_fact(candidates: DataFrame, current: DataFrame | None = None, rule: str = "plain",
+              calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> DataFrame:
+    """Upsert candidates on (order, line); only status, payment and delay update.
+
+    Into an empty fact, the merge-key and calendar checks run inside the
+    numbering pass (one shuffle); otherwise :func:`check_fact_candidates` runs
+    first.  Any violation raises :class:`FactLoadError` before anything is written.
+    """
+    if current is None:
+        lo, hi = (int(d.strftime("%Y%m%d")) for d in calendar)
+        outside = ~F.coalesce(F.col("order_date_key").between(lo, hi), F.lit(False))
+        try:
+            numbered = first_keyed_load(candidates, FACT_KEYS, "order_item_key", list(FACT_COLUMNS),
+                                        "fact_order_items", {"outside_calendar": outside},
+                                        identical_ok=(rule == "latest"))
+        except MergeKeyError as exc:
+            raise FactLoadError(str(exc)) from exc
+        if numbered.checks["outside_calendar"]:
+            raise FactLoadError(f"fact_order_items: {numbered.checks['outside_calendar']} row(s) with an "
+                                "order date outside dim_date")
+        return numbered.frame
+    check_fact_candidates(candidates, build_dim_date(candidates.sparkSession, *calendar), rule)
     data = candidates.distinct() if rule == "latest" else candidates
     return upsert(current, data, FACT_KEYS, FACT_UPDATES, "order_item_key", list(FACT_COLUMNS))
 
@@ -227,12 +260,12 @@ def dims_from_silver(spark: SparkSession, silver: dict[str, DataFrame],
                      calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> Dimensions:
     """Load the three dimensions (checkpoint-backed) and the calendar from cleaned tables."""
     current = current or {}
-    built = {
-        "dim_customers": load_dimension("dim_customers", silver["silver_customers"], current.get("dim_customers")),
-        "dim_products": load_dimension("dim_products", silver["silver_products"], current.get("dim_products")),
-        "dim_sellers": load_dimension("dim_sellers", silver["silver_sellers"], current.get("dim_sellers")),
-    }
-    rows = {name: df.count() for name, df in built.items()}
+    built, rows = {}, {}
+    for name, silver_name in (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
+                              ("dim_sellers", "silver_sellers")):
+        frame, count = load_dimension_counted(name, silver[silver_name], current.get(name))
+        built[name] = frame
+        rows[name] = count if count is not None else frame.count()
     dim_date = build_dim_date(spark, *calendar)
     rows["dim_date"] = (calendar[1] - calendar[0]).days + 1
     return Dimensions(dim_date, built["dim_customers"], built["dim_products"], built["dim_sellers"], rows)

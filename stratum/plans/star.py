@@ -96,7 +96,7 @@ class Star:
 
 
 def first_load(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None,
-               rule: str = "latest", resolve_customers: bool = False, check: bool = True) -> Star:
+               rule: str = "latest", resolve_customers: bool = False) -> Star:
     """Build the star schema of a first load from the export in ``source_dir``.
 
     ``rule`` is ``'plain'`` (every cleaned order row joins) or ``'latest'`` (each
@@ -118,8 +118,6 @@ def first_load(spark: SparkSession, source_dir: str, run_time: dt.datetime | Non
     def build_fact() -> DataFrame:
         candidates = gold.fact_candidates(sv["silver_order_items"], sv["silver_orders"], sv["silver_payments"],
                                           dims, rule, person_map)
-        if check:
-            gold.check_fact_candidates(candidates, dims.dim_date, rule)
         return gold.load_fact(candidates, None, rule)
 
     return Star(sv, dims, build_fact, raw)

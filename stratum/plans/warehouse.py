@@ -5,12 +5,13 @@ Layout under the warehouse root::
 
     <table>/run_id=<id>/...      one folder per load (append tables: one per batch)
     _runs/                       the run log (append-only records)
-    _versions/                   manifest of completely written versions
     _published/                  gold versions that passed the gold checks
 
-Readers of a table take the newest version that is both complete and logged as
-successful; gold readers take the newest *published* version, so a failed gate
-leaves the previous gold tables readable.
+A load logs ``success`` only after its folder is completely written, so readers of
+a table take the newest version whose run this warehouse logged as successful (runs
+seeded from an earlier system's history have no folders and are skipped); gold
+readers take the newest *published* version, so a failed gate leaves the previous
+gold tables readable.
 """
 
 from __future__ import annotations
@@ -71,10 +72,7 @@ class Warehouse:
 
     # ---------------------------------------------------------------- readers
     def _visible_ids(self, table: str, published: bool = False) -> list[int]:
-        written = {int(r[0]) for r in self.store.versions().where(F.col("table_name") == table)
-                   .select("run_id").collect()}
-        ok = set(self.log.successful_run_ids(table))
-        ids = written & ok
+        ids = set(self.log.own_successful_run_ids(table))
         if published:
             ids &= {int(r[0]) for r in self.spark.read.parquet(join_path(self.root, "_published"))
                     .where(F.col("table_name") == table).select("run_id").collect()}
@@ -100,11 +98,9 @@ class Warehouse:
 
     def publish(self, tables: dict[str, int]) -> None:
         """Make the given gold versions the ones readers see."""
-        schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_id", T.LongType())])
-        rows = [(t, int(r)) for t, r in tables.items()]
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
-            join_path(self.root, "_published")
-        )
+        rows = F.inline(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(int(r)).cast("long").alias("run_id"))
+                                  for t, r in tables.items()]))
+        self.spark.range(1).select(rows).coalesce(1).write.mode("append").parquet(join_path(self.root, "_published"))
 
     # ------------------------------------------------------------------ loads
     def _replace(self, table: str, build, partition_by=()) -> LoadResult:
@@ -190,7 +186,6 @@ class Warehouse:
         def build_fact():
             cands = gold.fact_candidates(sv["silver_order_items"], sv["silver_orders"], sv["silver_payments"],
                                          dims, rule)
-            gold.check_fact_candidates(cands, dims.dim_date, rule)
             return gold.clustered_fact(gold.load_fact(cands, prev_fact, rule))
 
         remember(self._replace("fact_order_items", build_fact, partition_by=("order_year",)))
