@@ -140,24 +140,59 @@ def skipped_order_rows(raw_orders: DataFrame, runs: DataFrame, table: str = "bro
         F.col("reason").isNotNull())
 
 
+# Rows of one source file handled together when ordering the rows of one order; an
+# order with more rows is split into runs of this size, ordered separately and then
+# stitched, so a very hot order never lands whole in one task.
+ORDER_SCAN_CHUNK_ROWS = 1_000_000
+
+
 def order_status_history(cleaned: Mapping[str, DataFrame]) -> DataFrame:
-    """Per order: first and current status, status changes in arrival order, rows, delivery time."""
+    """Per order: first and current status, status changes in arrival order, rows, delivery time.
+
+    Rows are ordered by source position within (order, chunk of source rows);
+    each chunk is summarised (first/last status, changes inside it) and the
+    chunk summaries of an order -- a handful, bounded by its rows divided by the
+    chunk size -- are stitched in position order, adding one change wherever a
+    chunk ends with a status different from the next chunk's first.
+    """
     from pyspark.sql import Window
 
+    pos = F.col(SOURCE_POS)
     orders = cleaned["silver_orders"].select("order_id", "order_status", "order_delivered_customer_date",
                                              SOURCE_POS)
-    w = Window.partitionBy("order_id").orderBy(SOURCE_POS)
-    prev = F.lag("order_status").over(w)
+    chunk = F.struct(pos["file"], pos["block"], F.floor(pos["row"] / ORDER_SCAN_CHUNK_ROWS))
+    orders = orders.withColumn("_chunk", chunk)
+    w = Window.partitionBy("order_id", "_chunk").orderBy(SOURCE_POS)
     first_row = F.row_number().over(w) == 1
-    flagged = orders.withColumn("_changed", F.when(first_row, 0).when(
-        prev.eqNullSafe(F.col("order_status")), 0).otherwise(1))
-    return flagged.groupBy("order_id").agg(
+    changed = F.when(first_row, 0).when(F.lag("order_status").over(w).eqNullSafe(F.col("order_status")), 0) \
+        .otherwise(1)
+    parts = orders.withColumn("_changed", changed).groupBy("order_id", "_chunk").agg(
+        F.min(SOURCE_POS).alias("p"),
         F.min_by("order_status", SOURCE_POS).alias("first_status"),
-        F.max_by("order_status", SOURCE_POS).alias("current_status"),
+        F.max_by("order_status", SOURCE_POS).alias("last_status"),
         F.sum("_changed").cast("long").alias("changes"),
         F.count(F.lit(1)).alias("rows"),
         F.max_by("order_delivered_customer_date", SOURCE_POS).alias("delivered_at"),
     )
+    stitched = parts.groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("p", "first_status", "last_status", "changes", "rows",
+                                             "delivered_at"))).alias("_parts"))
+    arr = F.col("_parts")
+    n = F.size(arr)
+    inner = F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x["changes"])
+    rows = F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x["rows"])
+    seams = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0).cast("long"),
+        lambda acc, i: acc + F.when((i < n) & ~arr[i - 1]["last_status"].eqNullSafe(arr[i]["first_status"]),
+                                    1).otherwise(0))
+    return stitched.select(
+        "order_id",
+        arr[0]["first_status"].alias("first_status"),
+        F.element_at(arr, -1)["last_status"].alias("current_status"),
+        (inner + seams).alias("changes"),
+        rows.alias("rows"),
+        F.element_at(arr, -1)["delivered_at"].alias("delivered_at"),
+    )
 
 
 # ------------------------------------------------------- the way into the fact
