@@ -44,7 +44,8 @@ def _snapshot_job(export_name: str):
     def job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
         run_time = resolve_run_time(run_time)
         wh, export = new_warehouse(spark, source_dir, table)
-        res = wh._replace(table, lambda: bronze.raw_snapshot(export.read(export_name), run_time))
+        res = wh._replace(
+            table, lambda: bronze.raw_snapshot(export.read(export_name, keep_position=True), run_time))
         return wh.table(table, res.run_id).select(*bronze.contract_columns(export_name))
 
     job.__name__ = f"{table}_snapshot"
@@ -104,7 +105,7 @@ def _first_raw_layer(wh: Warehouse, export: RetailExport, run_time: dt.datetime)
     wh.log.finish(run_id, "bronze_orders", started, "success", rows, None)
     for name, table in bronze.RAW_TABLES.items():
         if name != "src_orders":
-            wh._replace(table, lambda n=name: bronze.raw_snapshot(export.read(n), run_time))
+            wh._replace(table, lambda n=name: bronze.raw_snapshot(export.read(n, keep_position=True), run_time))
     return run_id
 
 
@@ -192,6 +193,23 @@ def warehouse_refresh_latest(spark: SparkSession, source_dir: str,
 
 
 
+def dim_date(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The calendar dimension covering every purchase day of the export.
+
+    The range is the standard calendar, widened to the first and last purchase
+    day when the export's orders fall outside it.
+    """
+    from pyspark.sql import functions as F
+
+    from stratum.plans.schemas import CALENDAR_END, CALENDAR_START
+
+    orders = cleaned_layer(RetailExport(spark, source_dir), resolve_run_time(run_time))["silver_orders"]
+    span = orders.agg(F.min(F.to_date("order_purchase_timestamp")), F.max(F.to_date("order_purchase_timestamp"))).first()
+    start = min(CALENDAR_START, span[0]) if span[0] else CALENDAR_START
+    end = max(CALENDAR_END, span[1]) if span[1] else CALENDAR_END
+    return gold.build_dim_date(spark, start, end)
+
+
 # ------------------------------------------------------------ custom checks
 def custom_quality_gate(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None,
                         user_checks: list | None = None, raise_on_failure: bool = True) -> DataFrame:

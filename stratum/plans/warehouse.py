@@ -122,7 +122,8 @@ class Warehouse:
         for name, table in RAW_TABLES.items():
             if name == "src_orders":
                 continue
-            results.append(self._replace(table, lambda n=name: bronze.raw_snapshot(export.read(n), run_time)))
+            results.append(self._replace(
+                table, lambda n=name: bronze.raw_snapshot(export.read(n, keep_position=True), run_time)))
         return results
 
     def silver_refresh(self, run_time: dt.datetime, orders_runs: list[int] | None = None) -> list[LoadResult]:

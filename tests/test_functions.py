@@ -82,3 +82,14 @@ def test_calendar_attributes(spark):
     df = spark.createDataFrame([(dt.date(2000, 1, 1),), (dt.date(2018, 1, 2),)], "d date")
     rows = df.select(date_key("d"), iso_week("d"), is_weekend("d")).collect()
     assert [tuple(r) for r in rows] == [(20000101, 52, True), (20180102, 1, False)]
+
+
+def test_csv_round_trip_keeps_quotes_nulls_and_zeros(spark, tmp_path):
+    from stratum.sources.files import csv_scan
+
+    # made-up rows: a quoted comma, a doubled quote, an empty field, a token and leading zeros
+    text = 'id,city,zip\n1,"Rio, RJ",01234\n2,"say ""hi""",\n3,NA,00007\n'
+    path = tmp_path / "t.csv"
+    path.write_text(text, encoding="utf-8")
+    rows = [tuple(r) for r in csv_scan(spark, str(path)).orderBy("id").collect()]
+    assert rows == [("1", "Rio, RJ", "01234"), ("2", 'say "hi"', None), ("3", None, "00007")]
