@@ -10,6 +10,7 @@ each run.  Nothing is ever rewritten in place.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import traceback
 from collections.abc import Callable
 
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.runtime import join_path
+
 # Columns of the run log; ``run_id`` is unique.
 RUN_LOG = T.StructType(
     [
@@ -81,18 +84,34 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._last_id: int | None = None  # one writer per log: ids are handed out from here
+        # One writer per log: the driver keeps a mirror of the run records (one small
+        # dict per load, loaded once) so ids, marks and visible versions need no job.
+        self._records: dict[int, dict] | None = None
+        self._lock = threading.Lock()
+
+    def _mirror(self) -> dict[int, dict]:
+        if self._records is None:
+            ev = self._events()
+            payload = F.struct(*[F.col(c) for c in RUN_LOG.fieldNames()])
+            latest = ev.groupBy("run_id").agg(F.max_by(payload, F.col(_EVENT)).alias("_r"),
+                                              F.min(_EVENT).alias("_first"))
+            self._records = {}
+            for r in latest.collect():
+                rec = r["_r"].asDict()
+                rec["_own"] = r["_first"] >= 1
+                self._records[int(r["run_id"])] = rec
+        return self._records
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, seed: DataFrame | None = None) -> "RunLog":
         """Start a log, optionally holding earlier runs (``seed`` in run-log columns)."""
         log = cls(spark, path)
         rows = seed.select(*RUN_LOG.fieldNames()) if seed is not None else spark.createDataFrame([], RUN_LOG)
-        rows.withColumn(_EVENT, F.lit(0).cast("long")).coalesce(1).write.mode("append").parquet(path)
+        rows.withColumn(_EVENT, F.lit(0).cast("long")).coalesce(1).write.parquet(join_path(path, "seed"))
         return log
 
     def _events(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path)
 
     def runs(self) -> DataFrame:
         """One row per run: its latest record."""
@@ -104,18 +123,19 @@ class RunLog:
     def _append(self, record: dict, event: int) -> None:
         cols = [F.lit(record.get(f.name)).cast(f.dataType).alias(f.name) for f in RUN_LOG.fields]
         row = self.spark.range(1).select(*cols, F.lit(event).cast("long").alias(_EVENT))
-        row.coalesce(1).write.mode("append").parquet(self.path)
+        # each record is its own folder, so loads running at the same time never share
+        # a write's temporary files
+        row.coalesce(1).write.parquet(join_path(self.path, f"run-{record['run_id']:012d}-{event}"))
 
     def start(self, table: str) -> tuple[int, dt.datetime]:
         """Record a ``running`` load of ``table`` and return its new run id."""
-        if self._last_id is None:
-            top = self._events().agg(F.max("run_id")).first()[0]
-            self._last_id = int(top or 0)
-        self._last_id += 1
-        run_id = self._last_id
-        started = _now()
-        self._append({"run_id": run_id, "table_name": table, "run_started_at": started,
-                      "status": "running"}, 1)
+        with self._lock:
+            records = self._mirror()
+            run_id = max(records, default=0) + 1
+            started = _now()
+            record = {"run_id": run_id, "table_name": table, "run_started_at": started, "status": "running"}
+            records[run_id] = {**{c: None for c in RUN_LOG.fieldNames()}, **record, "_own": True}
+        self._append(record, 1)
         return run_id, started
 
     def finish(
@@ -128,23 +148,28 @@ class RunLog:
         watermark: dt.datetime | None = None,
         error: str | None = None,
     ) -> None:
-        self._append(
-            {
-                "run_id": run_id,
-                "table_name": table,
-                "run_started_at": started,
-                "run_finished_at": _now(),
-                "status": status,
-                "rows_loaded": rows_loaded,
-                "watermark_value": watermark,
-                "error_message": error,
-            },
-            2,
-        )
-
-    def last_success(self, table: str):
-        """The chosen successful run of ``table`` as a Row, or None."""
-        return latest_run_per_table(self.runs(), table).first()
+        record = {
+            "run_id": run_id,
+            "table_name": table,
+            "run_started_at": started,
+            "run_finished_at": _now(),
+            "status": status,
+            "rows_loaded": rows_loaded,
+            "watermark_value": watermark,
+            "error_message": error,
+        }
+        self._append(record, 2)
+        with self._lock:
+            self._mirror()[run_id] = {**record, "_own": True}
+
+    def last_success(self, table: str) -> dict | None:
+        """The chosen successful run of ``table`` (same rule as :func:`latest_run_per_table`)."""
+        with self._lock:
+            done = [r for r in self._mirror().values() if r["table_name"] == table and r["status"] == "success"]
+        if not done:
+            return None
+        return max(done, key=lambda r: (r["run_finished_at"] is not None,
+                                        r["run_finished_at"] or dt.datetime.min, r["run_id"]))
 
     def mark(self, table: str) -> dt.datetime | None:
         row = self.last_success(table)
@@ -152,21 +177,14 @@ class RunLog:
 
     def own_successful_run_ids(self, table: str) -> list[int]:
         """Successful runs of ``table`` recorded by this log's own loads (not seeded history)."""
-        ev = self._events().where(F.col("table_name") == table)
-        own = ev.groupBy("run_id").agg(
-            F.max_by("status", F.col(_EVENT)).alias("status"), F.max(F.col(_EVENT)).alias("_last"),
-            F.min(F.col(_EVENT)).alias("_first"))
-        rows = own.where((F.col("status") == "success") & (F.col("_first") >= 1)).select("run_id").collect()
-        return sorted(int(r[0]) for r in rows)
+        with self._lock:
+            return sorted(r["run_id"] for r in self._mirror().values()
+                          if r["table_name"] == table and r["status"] == "success" and r["_own"])
 
     def successful_run_ids(self, table: str) -> list[int]:
-        rows = (
-            self.runs()
-            .where((F.col("table_name") == table) & (F.col("status") == "success"))
-            .select("run_id")
-            .collect()
-        )
-        return sorted(int(r[0]) for r in rows)
+        with self._lock:
+            return sorted(r["run_id"] for r in self._mirror().values()
+                          if r["table_name"] == table and r["status"] == "success")
 
     def audited(self, table: str, load: Callable[[int], dict]) -> dict:
         """Run ``load(run_id)`` between a ``running`` and a final record.

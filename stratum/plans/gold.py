@@ -259,11 +259,15 @@ def dims_from_silver(spark: SparkSession, silver: dict[str, DataFrame],
                      current: dict[str, DataFrame] | None = None,
                      calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> Dimensions:
     """Load the three dimensions (checkpoint-backed) and the calendar from cleaned tables."""
+    from stratum.runtime import run_concurrently
+
     current = current or {}
+    names = (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
+             ("dim_sellers", "silver_sellers"))
+    loaded = run_concurrently([lambda n=n, s=s: load_dimension_counted(n, silver[s], current.get(n))
+                               for n, s in names])
     built, rows = {}, {}
-    for name, silver_name in (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
-                              ("dim_sellers", "silver_sellers")):
-        frame, count = load_dimension_counted(name, silver[silver_name], current.get(name))
+    for (name, _), (frame, count) in zip(names, loaded):
         built[name] = frame
         rows[name] = count if count is not None else frame.count()
     dim_date = build_dim_date(spark, *calendar)

@@ -31,7 +31,7 @@ from stratum.operators.storage import TableStore
 from stratum.plans import bronze, checks, gold, silver
 from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
-from stratum.runtime import join_path
+from stratum.runtime import join_path, run_concurrently
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -67,14 +67,15 @@ class Warehouse:
         wh = cls(spark, root)
         RunLog.create(spark, wh.log.path, earlier_runs)
         schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_id", T.LongType())])
-        spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(join_path(wh.root, "_published"))
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(join_path(wh.root, "_published", "none"))
         return wh
 
     # ---------------------------------------------------------------- readers
     def _visible_ids(self, table: str, published: bool = False) -> list[int]:
         ids = set(self.log.own_successful_run_ids(table))
         if published:
-            ids &= {int(r[0]) for r in self.spark.read.parquet(join_path(self.root, "_published"))
+            ids &= {int(r[0]) for r in self.spark.read.option("recursiveFileLookup", "true")
+                    .parquet(join_path(self.root, "_published"))
                     .where(F.col("table_name") == table).select("run_id").collect()}
         return sorted(ids)
 
@@ -100,7 +101,9 @@ class Warehouse:
         """Make the given gold versions the ones readers see."""
         rows = F.inline(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(int(r)).cast("long").alias("run_id"))
                                   for t, r in tables.items()]))
-        self.spark.range(1).select(rows).coalesce(1).write.mode("append").parquet(join_path(self.root, "_published"))
+        first = min(int(r) for r in tables.values())
+        self.spark.range(1).select(rows).coalesce(1).write.parquet(
+            join_path(self.root, "_published", f"runs-from-{first:012d}"))
 
     # ------------------------------------------------------------------ loads
     def _replace(self, table: str, build, partition_by=()) -> LoadResult:
@@ -119,12 +122,12 @@ class Warehouse:
     def bronze_refresh(self, export: RetailExport, run_time: dt.datetime) -> list[LoadResult]:
         """The incremental orders append and the six snapshots."""
         results = [self.load_raw_orders(export, run_time)]
-        for name, table in RAW_TABLES.items():
-            if name == "src_orders":
-                continue
-            results.append(self._replace(
-                table, lambda n=name: bronze.raw_snapshot(export.read(n, keep_position=True), run_time)))
-        return results
+        snapshots = [
+            (lambda n=name, t=table: self._replace(
+                t, lambda: bronze.raw_snapshot(export.read(n, keep_position=True), run_time)))
+            for name, table in RAW_TABLES.items() if name != "src_orders"
+        ]
+        return results + run_concurrently(snapshots)
 
     def silver_refresh(self, run_time: dt.datetime, orders_runs: list[int] | None = None) -> list[LoadResult]:
         """Rebuild the six cleaned tables from the raw layer.
@@ -142,7 +145,7 @@ class Warehouse:
             "silver_payments": lambda: silver.clean_payments(raw("bronze_payments"), run_time),
             "silver_sellers": lambda: silver.clean_sellers(raw("bronze_sellers"), run_time),
         }
-        return [self._replace(t, builders[t]) for t in SILVER_TABLES]
+        return run_concurrently([lambda t=t: self._replace(t, builders[t]) for t in SILVER_TABLES])
 
     def silver_tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in SILVER_TABLES}
@@ -169,14 +172,16 @@ class Warehouse:
 
         calendar = gold.build_dim_date(self.spark)
         prev_calendar = current("dim_date")
-        remember(self._replace("dim_date", lambda: calendar if prev_calendar is None
-                               else insert_if_absent(prev_calendar, calendar, ["date_key"])))
-        new_dims = {}
-        for t, silver_t in (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
-                            ("dim_sellers", "silver_sellers")):
-            res = self._replace(t, lambda t=t, s=silver_t: gold.load_dimension(t, sv[s], current(t)))
+        steps = [lambda: self._replace("dim_date", lambda: calendar if prev_calendar is None
+                                       else insert_if_absent(prev_calendar, calendar, ["date_key"]))]
+        dims = (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
+                ("dim_sellers", "silver_sellers"))
+        steps += [lambda t=t, s=silver_t: self._replace(t, lambda: gold.load_dimension(t, sv[s], current(t)))
+                  for t, silver_t in dims]
+        for res in run_concurrently(steps):
             remember(res)
-            new_dims[t] = (self.store.read(t, res.run_id).drop("run_id"), res.rows_loaded)
+        new_dims = {t: (self.store.read(t, versions[t]).drop("run_id"), r.rows_loaded)
+                    for t, r in ((r.table_name, r) for r in results) if t in dict(dims)}
         dims = gold.Dimensions(
             self.store.read("dim_date", versions["dim_date"]).drop("run_id"),
             new_dims["dim_customers"][0], new_dims["dim_products"][0], new_dims["dim_sellers"][0],

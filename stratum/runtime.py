@@ -54,3 +54,22 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def join_path(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent driver-side steps (each submitting its own Spark jobs) at once.
+
+    Results come back in task order.  Every task runs to its end; then the first
+    error, if any, is raised -- so finished loads stay finished, as when the steps
+    run one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]
