@@ -4,6 +4,7 @@ every load recorded in the run log, with quality gates between the layers.
 Layout under the warehouse root::
 
     <table>/run_id=<id>/...      one folder per load (append tables: one per batch)
+    silver_rejects/run_id=<id>/  raw rows the cleaning rules dropped, with the rule
     _runs/                       the run log (append-only records)
     _published/                  gold versions that passed the gold checks
 
@@ -33,6 +34,9 @@ from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
 from stratum.runtime import join_path, run_concurrently
 
+# Raw rows dropped by cleaning, written beside the cleaned tables on every refresh.
+REJECTS_TABLE = "silver_rejects"
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -145,7 +149,17 @@ class Warehouse:
             "silver_payments": lambda: silver.clean_payments(raw("bronze_payments"), run_time),
             "silver_sellers": lambda: silver.clean_sellers(raw("bronze_sellers"), run_time),
         }
-        return run_concurrently([lambda t=t: self._replace(t, builders[t]) for t in SILVER_TABLES])
+        tasks = [lambda t=t: self._replace(t, builders[t]) for t in SILVER_TABLES]
+        tasks.append(lambda: self._replace(REJECTS_TABLE, lambda: self._rejects(orders_runs)))
+        return run_concurrently(tasks)[:-1]
+
+    def _rejects(self, orders_runs: list[int] | None) -> DataFrame:
+        """Raw rows the cleaning rules drop, with the rule, for the rows this refresh cleaned."""
+        from stratum.plans.diagnostics import cleaning_rejects
+
+        raw = {t: self.table(t) for t in RAW_TABLES.values() if t != "bronze_orders"}
+        raw["bronze_orders"] = self.raw_orders(orders_runs).drop("run_id")
+        return cleaning_rejects(raw)
 
     def silver_tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in SILVER_TABLES}

@@ -93,9 +93,23 @@ def test_rfm_scores_match_brute_force(spark, sf001):
 def test_kmeans_laws(spark, sf001):
     full = first_load(spark, sf001, DEFAULT_RUN_TIME, rule="latest", resolve_customers=True)
     rfm = models.customer_rfm(full)
-    seg = models.customer_segments_kmeans(rfm).collect()
-    assert {r["segment"] for r in seg} == set(range(5))
-    assert all(r["distance2"] >= 0 for r in seg)
+    rfm_rows = {r["customer_unique_id"]: r for r in rfm.collect()}
+    seg = {r["customer_unique_id"]: r for r in models.customer_segments_kmeans(rfm).collect()}
+    assert {r["segment"] for r in seg.values()} == set(range(5))
+    raw = {p: (math.log1p(r["recency_days"]), math.log(r["frequency"]), math.log1p(float(r["monetary"])))
+           for p, r in rfm_rows.items()}
+    n = len(raw)
+    means = [sum(v[i] for v in raw.values()) / n for i in range(3)]
+    sds = [math.sqrt(sum((v[i] - means[i]) ** 2 for v in raw.values()) / n) or 1.0 for i in range(3)]
+    pts = {p: tuple((v[i] - means[i]) / sds[i] for i in range(3)) for p, v in raw.items()}
+    centres = []
+    for k in range(5):
+        members = [pts[p] for p, r in seg.items() if r["segment"] == k]
+        centres.append(tuple(sum(m[i] for m in members) / len(members) for i in range(3)))
+    for p, r in seg.items():
+        d = [sum((pts[p][i] - c[i]) ** 2 for i in range(3)) for c in centres]
+        assert abs(d[r["segment"]] - r["distance2"]) < 1e-6
+        assert d[r["segment"]] <= min(d) + 1e-9
 
 
 def test_late_delivery_classifier_beats_constant(star):

@@ -133,6 +133,13 @@ def test_first_run_cleaned_layer(warehouse):
         ("o1", "credit_card", Decimal("11.00")), ("o2", "voucher", Decimal("21.00"))]
     assert rows(wh.table("silver_sellers"), "seller_id", "zip_code_prefix", "city", "state") == [
         ("s1", "04000", "santos", "SP"), ("s2", "30000", "belo horizonte", "MG")]
+    rejects = rows(wh.table("silver_rejects"), "table_name", "reason", "row_text")
+    assert ("src_orders", "missing_key", "o4||canceled|2018-01-04 10:00:00||||2018-01-15 00:00:00") in rejects
+    assert ("src_order_items", "negative_price", "o2|3|p1|s1|2018-01-06 00:00:00|-5.00|1.00") in rejects
+    assert ("src_customers", "duplicate_person", "c1|u1|01234|Santos|sp") in rejects
+    assert ("src_payments", "no_payment_type", "o3|1||1|30.00") in rejects
+    assert ("src_sellers", "duplicate_seller", "s1|99999|Aracaju|se") in rejects
+    assert len(rejects) == 10
 
 
 def test_first_run_star(warehouse):
@@ -182,3 +189,4 @@ def test_failed_gate_keeps_previous_gold(spark, warehouse):
     assert wh.current_run("fact_order_items") == published
     failed = wh.log.runs().where("status = 'failed'").count()
     assert failed == 0  # the loads themselves succeeded; the gate stopped the refresh
+
