@@ -224,16 +224,18 @@ class Warehouse:
     def refresh(self, export: RetailExport, run_time: dt.datetime, rule: str = "plain") -> list[LoadResult]:
         """Raw, cleaned, cleaned checks, dimensions, fact, gold checks, publish.
 
-        A failed load or check stops the refresh with an error; gold versions are
-        published only after the gold checks pass.
+        A failed load or check stops the refresh with an error; each gate is
+        recorded in the run log (``silver_checks`` / ``gold_checks``, failed with
+        the names of the failing checks), and gold versions are published only
+        after the gold checks pass.
         """
         results = self.bronze_refresh(export, run_time)
         orders_run = results[0].run_id
         results += self.silver_refresh(run_time, [orders_run])
-        self.silver_checks()
+        self.log.audited("silver_checks", lambda _: {"rows": self.silver_checks().count()})
         gold_results, versions = self.gold_refresh(run_time, rule)
         results += gold_results
-        self.gold_checks(versions)
+        self.log.audited("gold_checks", lambda _: {"rows": self.gold_checks(versions).count()})
         self.publish(versions)
         return results
 

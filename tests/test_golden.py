@@ -187,6 +187,7 @@ def test_failed_gate_keeps_previous_gold(spark, warehouse):
     with pytest.raises(QualityGateError, match="silver_payments_payment_value_non_negative"):
         wh.refresh(RetailExport(spark, export_dir), RUN2 + dt.timedelta(days=2))
     assert wh.current_run("fact_order_items") == published
-    failed = wh.log.runs().where("status = 'failed'").count()
-    assert failed == 0  # the loads themselves succeeded; the gate stopped the refresh
+    failed = wh.log.runs().where("status = 'failed'").collect()
+    assert [r["table_name"] for r in failed] == ["silver_checks"]
+    assert "silver_payments_payment_value_non_negative" in failed[0]["error_message"]
 
