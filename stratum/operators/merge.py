@@ -53,6 +53,7 @@ def upsert(
     update_columns: Sequence[str],
     surrogate_key: str | None = None,
     columns: Sequence[str] | None = None,
+    start_after: int | None = None,
 ) -> DataFrame:
     """Insert new keys, update **only** ``update_columns`` of existing keys, delete nothing.
 
@@ -64,7 +65,8 @@ def upsert(
       in natural-key order; existing rows keep their key.
 
     The caller is expected to have validated the merge keys
-    (:func:`reject_bad_merge_keys`).
+    (:func:`reject_bad_merge_keys`).  ``start_after`` overrides the largest key
+    in use when ``target`` is only a slice of the table.
     """
     keys = list(keys)
     out_cols = list(columns) if columns else (
@@ -94,7 +96,7 @@ def upsert(
 
     existing = joined.where(in_t).select(F.col(f"t.{surrogate_key}").alias(surrogate_key), *picks)
     new_rows = joined.where(~in_t).select(*picks)
-    start = current_max_key(target, surrogate_key)
+    start = current_max_key(target, surrogate_key) if start_after is None else start_after
     numbered = assign_surrogate_keys(new_rows, keys, surrogate_key, start)
     return existing.select(*out_cols).unionByName(numbered.select(*out_cols))
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.functions.dates import date_key, day_name, is_weekend, iso_week, month_name
 from stratum.operators.joins import dimension_key_lookup, optional_measure_join, sized_broadcast
@@ -54,6 +55,16 @@ DIMENSIONS = {
 }
 
 FACT_KEYS = ["order_id", "order_item_id"]
+
+FACT_SCHEMA = T.StructType([
+    T.StructField("order_item_key", T.LongType()), T.StructField("order_id", T.StringType()),
+    T.StructField("order_item_id", T.IntegerType()), T.StructField("customer_key", T.LongType()),
+    T.StructField("product_key", T.LongType()), T.StructField("seller_key", T.LongType()),
+    T.StructField("order_date_key", T.IntegerType()), T.StructField("price", T.DecimalType(10, 2)),
+    T.StructField("freight_value", T.DecimalType(10, 2)), T.StructField("payment_value", T.DecimalType(10, 2)),
+    T.StructField("order_status", T.StringType()), T.StructField("delivery_delay_days", T.IntegerType()),
+    T.StructField("order_year", T.IntegerType()),
+])
 FACT_UPDATES = ["order_status", "payment_value", "delivery_delay_days"]
 
 
@@ -216,7 +227,8 @@ def check_fact_candidates(candidates: DataFrame, dim_date: DataFrame, rule: str
 
 
 def load_fact(candidates: DataFrame, current: DataFrame | None = None, rule: str = "plain",
-              calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> DataFrame:
+              calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+              start_after: int | None = None) -> DataFrame:
     """Upsert candidates on (order, line); only status, payment and delay update.
 
     Into an empty fact, the merge-key and calendar checks run inside the
@@ -238,7 +250,17 @@ def load_fact(candidates: DataFrame, current: DataFrame | None = None, rule: str
         return numbered.frame
     check_fact_candidates(candidates, build_dim_date(candidates.sparkSession, *calendar), rule)
     data = candidates.distinct() if rule == "latest" else candidates
-    return upsert(current, data, FACT_KEYS, FACT_UPDATES, "order_item_key", list(FACT_COLUMNS))
+    return upsert(current, data, FACT_KEYS, FACT_UPDATES, "order_item_key", list(FACT_COLUMNS), start_after)
+
+
+def years_touched(candidates: DataFrame, current: DataFrame) -> list[int]:
+    """Year partitions an upsert of ``candidates`` changes: the candidates' own years and
+    the years where their keys already live (a key's year is frozen).  Reads only the
+    key and year columns of the current fact."""
+    keys = candidates.select(*FACT_KEYS).distinct()
+    hit = current.select(*FACT_KEYS, "order_year").join(keys, FACT_KEYS, "left_semi").select("order_year")
+    years = hit.union(candidates.select("order_year")).distinct().collect()
+    return sorted(int(r[0]) for r in years if r[0] is not None)
 
 
 def clustered_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:

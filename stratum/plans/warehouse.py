@@ -7,6 +7,7 @@ Layout under the warehouse root::
     silver_rejects/run_id=<id>/  raw rows the cleaning rules dropped, with the rule
     _runs/                       the run log (append-only records)
     _published/                  gold versions that passed the gold checks
+    _fact_parts/run-<id>/        year partitions making up fact version <id>
 
 A load logs ``success`` only after its folder is completely written, so readers of
 a table take the newest version whose run this warehouse logged as successful (runs
@@ -20,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +35,8 @@ from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
 from stratum.runtime import join_path, run_concurrently
 
+FACT = "fact_order_items"
+
 # Raw rows dropped by cleaning, written beside the cleaned tables on every refresh.
 REJECTS_TABLE = "silver_rejects"
 
@@ -94,7 +97,70 @@ class Warehouse:
         rid = run_id if run_id is not None else self.current_run(table)
         if rid is None:
             raise LookupError(f"no readable version of {table}")
-        return self.store.read(table, rid).drop("run_id")
+        return self._read(table, rid)
+
+    def _read(self, table: str, run_id: int) -> DataFrame:
+        if table == FACT:
+            return self.read_fact(run_id)
+        return self.store.read(table, run_id).drop("run_id")
+
+    # ---------------------------------------------------- the fact's partitions
+    def _parts_dir(self, run_id: int) -> str:
+        return join_path(self.root, "_fact_parts", f"run-{run_id:012d}")
+
+    def fact_parts(self, run_id: int) -> tuple[dict[int, int], int]:
+        """Year partitions of fact version ``run_id`` (year -> run that wrote it) and its largest key."""
+        rows = self.spark.read.parquet(self._parts_dir(run_id)).collect()
+        return {int(r["order_year"]): int(r["run_id"]) for r in rows}, max((int(r["max_key"]) for r in rows), default=0)
+
+    def read_fact(self, run_id: int) -> DataFrame:
+        """A fact version: each year partition read from the load that last rewrote it."""
+        parts, _ = self.fact_parts(run_id)
+        if not parts:
+            return self.spark.createDataFrame([], gold.FACT_SCHEMA)
+        base = self.store.table_dir(FACT)
+        paths = [join_path(base, f"run_id={r}", f"order_year={y}") for y, r in sorted(parts.items())]
+        df = self.spark.read.option("basePath", base).parquet(*paths)
+        return df.select(*gold.FACT_SCHEMA.fieldNames())
+
+    def _load_fact(self, silver_tables: dict, dims: gold.Dimensions, rule: str) -> LoadResult:
+        """Upsert the fact, rewriting only the year partitions the candidates touch.
+
+        Untouched years stay where an earlier load wrote them; the new version's
+        partition list (written before the run is logged successful) points at
+        them, so a daily load costs the size of its years, not of the whole fact.
+        """
+        prev = self.current_run(FACT)
+
+        def load(run_id: int) -> dict:
+            cands = gold.fact_candidates(silver_tables["silver_order_items"], silver_tables["silver_orders"],
+                                         silver_tables["silver_payments"], dims, rule)
+            submitted = Observation(f"fact_candidates_{run_id}")
+            cands = cands.observe(submitted, F.count(F.lit(1)).alias("rows"))
+            if prev is None:
+                parts, max_key, new = {}, 0, gold.load_fact(cands, None, rule)
+            else:
+                parts, max_key = self.fact_parts(prev)
+                current = self.read_fact(prev)
+                years = gold.years_touched(cands, current)
+                new = gold.load_fact(cands, current.where(F.col("order_year").isin(years)), rule,
+                                     start_after=max_key)
+            metrics = self.store.write(FACT, gold.clustered_fact(new), run_id, ("order_year",), observe={
+                "years": F.array_sort(F.collect_set("order_year")), "max_key": F.max("order_item_key")})
+            parts.update({int(y): run_id for y in metrics["years"] or []})
+            top = max(max_key, int(metrics["max_key"] or 0))
+            listing = F.inline(F.array(*[
+                F.struct(F.lit(y).alias("order_year"), F.lit(r).cast("long").alias("run_id"),
+                         F.lit(top).cast("long").alias("max_key")) for y, r in sorted(parts.items())]
+                or [F.struct(F.lit(None).cast("int").alias("order_year"), F.lit(None).cast("long").alias("run_id"),
+                             F.lit(top).cast("long").alias("max_key"))]))
+            self.spark.range(1).select(listing).where(F.col("order_year").isNotNull() | F.lit(not parts)) \
+                .coalesce(1).write.parquet(self._parts_dir(run_id))
+            counted = submitted.get.get("rows")
+            return {"rows": int(counted if counted is not None else metrics["rows"])}
+
+        out = self.log.audited(FACT, load)
+        return LoadResult(FACT, "success", int(out["rows"]), out["run_id"])
 
     def raw_orders(self, run_ids: list[int] | None = None) -> DataFrame:
         """Appended raw orders: every batch of a successful run, or the given batches."""
@@ -178,7 +244,7 @@ class Warehouse:
 
         def current(t):
             rid = self.current_run(t)
-            return self.store.read(t, rid).drop("run_id") if rid is not None else None
+            return self._read(t, rid) if rid is not None else None
 
         def remember(res: LoadResult):
             results.append(res)
@@ -201,19 +267,12 @@ class Warehouse:
             new_dims["dim_customers"][0], new_dims["dim_products"][0], new_dims["dim_sellers"][0],
             {t: n for t, (_, n) in new_dims.items()},
         )
-        prev_fact = current("fact_order_items")
-
-        def build_fact():
-            cands = gold.fact_candidates(sv["silver_order_items"], sv["silver_orders"], sv["silver_payments"],
-                                         dims, rule)
-            return gold.clustered_fact(gold.load_fact(cands, prev_fact, rule))
-
-        remember(self._replace("fact_order_items", build_fact, partition_by=("order_year",)))
+        remember(self._load_fact(sv, dims, rule))
         return results, versions
 
     def gold_tables(self, versions: dict | None = None) -> dict[str, DataFrame]:
         if versions:
-            return {t: self.store.read(t, r).drop("run_id") for t, r in versions.items()}
+            return {t: self._read(t, r) for t, r in versions.items()}
         return {t: self.table(t) for t in GOLD_TABLES}
 
     def gold_checks(self, versions: dict | None = None, raise_on_failure: bool = True) -> DataFrame:

@@ -21,7 +21,7 @@ RUN2 = dt.datetime(2018, 2, 2, 2, 0)
 ORDERS = """order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date
 o1,c1," Delivered ",2018-01-01 10:00:00,2018-01-01 11:00:00,2018-01-02 09:00:00,2018-01-09 23:00:00,2018-01-10 00:00:00
 o2,c2,DELIVERED,2018-01-02 10:00:00,bad,2018-01-03 09:00:00,2018-01-11 01:00:00,2018-01-10 12:00:00
-o3,c3,shipped,2018-01-03 10:00:00,2018-01-03 11:00:00,2018-01-04 09:00:00,,2018-01-12 00:00:00
+o3,c3,shipped,2017-01-03 10:00:00,2017-01-03 11:00:00,2017-01-04 09:00:00,,2017-01-12 00:00:00
 o4,,canceled,2018-01-04 10:00:00,,,,2018-01-15 00:00:00
 o5,c3,created,,,,,2018-01-15 00:00:00
 """
@@ -122,7 +122,7 @@ def test_first_run_cleaned_layer(warehouse):
     assert wh.log.mark("bronze_orders") == dt.datetime(2018, 1, 4, 10)
     assert rows(wh.table("silver_orders"), "order_id", "order_status", "order_approved_at", "delivery_delay_days") == [
         ("o1", "delivered", dt.datetime(2018, 1, 1, 11), -1), ("o2", "delivered", None, 0),
-        ("o3", "shipped", dt.datetime(2018, 1, 3, 11), None), ("o5", "created", None, None)]
+        ("o3", "shipped", dt.datetime(2017, 1, 3, 11), None), ("o5", "created", None, None)]
     items = rows(wh.table("silver_order_items"), "order_id", "order_item_id", "price", "freight_value")
     assert len(items) == 7 and ("o2", 2, Decimal("0.00"), Decimal("-1.00")) in items
     assert rows(wh.table("silver_customers"), "customer_id", "customer_unique_id", "zip_code_prefix", "city",
@@ -153,7 +153,7 @@ def test_first_run_star(warehouse):
                 "order_status", "delivery_delay_days") == [
         (1, "o2", 1, 1, 1, 1, 20180102, Decimal("20.00"), Decimal("2.00"), Decimal("21.00"), "delivered", 0),
         (2, "o2", 2, 1, 2, 1, 20180102, Decimal("0.00"), Decimal("-1.00"), Decimal("21.00"), "delivered", 0),
-        (3, "o3", 1, 2, 3, 2, 20180103, Decimal("30.00"), Decimal("0.00"), Decimal("0.00"), "shipped", None)]
+        (3, "o3", 1, 2, 3, 2, 20170103, Decimal("30.00"), Decimal("0.00"), Decimal("0.00"), "shipped", None)]
 
 
 def test_second_and_third_runs(spark, warehouse):
@@ -172,6 +172,9 @@ def test_second_and_third_runs(spark, warehouse):
     assert rows(wh.table("dim_customers"), "customer_key", "customer_id", "city") == [
         (1, "c2", "campinas"), (2, "c3", None), (3, "c0", "natal")]
     assert rows(wh.table("dim_products"), "product_key", "product_id") == [(1, "p1"), (2, "p2"), (3, "p3")]
+    # only the year the new order falls in was rewritten; 2017 still comes from the first load
+    parts, max_key = wh.fact_parts(wh.current_run("fact_order_items"))
+    assert max_key == 4 and parts[2018] == wh.current_run("fact_order_items") and parts[2017] < parts[2018]
     before = {t: rows(wh.table(t), "*") for t in ("dim_customers", "dim_products", "dim_sellers", "fact_order_items")}
     results = wh.refresh(RetailExport(spark, export_dir), RUN2 + dt.timedelta(days=1))
     assert {r.table_name: r.rows_loaded for r in results}["bronze_orders"] == 0
