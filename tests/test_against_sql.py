@@ -66,3 +66,10 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_odd_rows_repeat_customer_ids_so_the_dimension_refuses_them(spark, odd):
+    from stratum.operators.merge import MergeKeyError
+
+    with pytest.raises(MergeKeyError, match="merge key value"):
+        jobs.dim_customers(spark, odd).count()
