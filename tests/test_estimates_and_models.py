@@ -110,6 +110,15 @@ def test_kmeans_laws(spark, sf001):
         d = [sum((pts[p][i] - c[i]) ** 2 for i in range(3)) for c in centres]
         assert abs(d[r["segment"]] - r["distance2"]) < 1e-6
         assert d[r["segment"]] <= min(d) + 1e-9
+    # total within 10% of the best of ten independently started runs
+    from pyspark.ml.clustering import KMeans
+
+    frame = spark.createDataFrame([(list(v),) for v in pts.values()], "v array<double>")
+    from pyspark.ml.functions import array_to_vector
+
+    frame = frame.select(array_to_vector("v").alias("features"))
+    best = min(KMeans(k=5, seed=s, maxIter=100).fit(frame).summary.trainingCost for s in range(10, 20))
+    assert sum(r["distance2"] for r in seg.values()) <= 1.1 * best
 
 
 def test_late_delivery_classifier_beats_constant(star):
