@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,14 @@ def is_weekend(c: Column | str) -> Column:
 def month_start(c: Column | str) -> Column:
     """First day of the month holding the time or date."""
     return F.trunc(F.to_date(_col(c)), "month")
+
+
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A zone-less timestamp literal equal to ``value`` whatever the session time zone.
+
+    ``F.lit(datetime)`` makes a zoned timestamp whose conversion to zone-less
+    depends on the session zone; going through the ISO text does not.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

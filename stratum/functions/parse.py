@@ -50,10 +50,15 @@ def parse_number(c: Column | str) -> Column:
 
     Fraction digits beyond 18 are cut before the cast, so the following rounding
     to two places is exact (rounding depends only on the third fraction digit).
+    More than 20 whole digits raise an error (whatever the ANSI setting) rather
+    than silently becoming null.
     """
     s = strip_space(c)
     kept = F.regexp_extract(s, r"^([+-]?[0-9]+(\.[0-9]{1,18})?)", 1)
-    return F.when(s.rlike(NUMBER_PATTERN), kept.cast(WIDE_DECIMAL))
+    whole_digits = F.length(F.regexp_extract(s, r"^[+-]?0*([0-9]*)", 1))
+    too_wide = F.raise_error(F.concat(F.lit("number too large for decimal(38,18): "), s))
+    return F.when(s.rlike(NUMBER_PATTERN),
+                  F.when(whole_digits > 20, too_wide.cast(WIDE_DECIMAL)).otherwise(kept.cast(WIDE_DECIMAL)))
 
 
 def is_negative_number(c: Column | str) -> Column:

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.functions.dates import ntz_literal
+
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep and order the named columns."""
@@ -29,7 +31,7 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def audit_stamp(df: DataFrame, column: str, run_time: dt.datetime) -> DataFrame:
     """Add one load time (no zone) to every row of a batch."""
-    return df.withColumn(column, F.lit(run_time).cast("timestamp_ntz"))
+    return df.withColumn(column, ntz_literal(run_time))
 
 
 def require_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,7 +50,7 @@ def watermark_filter(df: DataFrame, column: Column | str, mark: dt.datetime | No
     if mark is None:
         return df
     c = F.col(column) if isinstance(column, str) else column
-    return df.where(c > F.lit(mark).cast("timestamp_ntz"))
+    return df.where(c > ntz_literal(mark))
 
 
 def all_of(*predicates: Column) -> Column:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.runtime import ensure_checkpoint_dir
@@ -44,10 +44,12 @@ class Numbered:
     checks: dict = field(default_factory=dict)
 
 
-def _partitions_for(spark: SparkSession, partitions: int | None) -> int:
+def _range_partitioned(rows: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a
+    # small input; merged ranges stay in key order, which is all the numbering needs.
     if partitions:
-        return partitions
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartitionByRange(partitions, *keys)
+    return rows.repartitionByRange(*keys)
 
 
 def number_rows(
@@ -73,8 +75,7 @@ def number_rows(
     keys = list(natural_keys)
     payload = [c for c in rows.columns if c not in keys]
     checks = dict(row_checks or {})
-    n = _partitions_for(spark, partitions)
-    ranged = rows.repartitionByRange(n, *keys)
+    ranged = _range_partitioned(rows, keys, partitions)
     chk = [F.count_if(cond).alias(f"_chk_{name}") for name, cond in checks.items()]
     if identical_ok and payload:
         whole = F.struct(*[F.col(c) for c in payload])

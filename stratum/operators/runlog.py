@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.functions.dates import ntz_literal
 from stratum.runtime import join_path
 
 # Columns of the run log; ``run_id`` is unique.
@@ -121,7 +122,8 @@ class RunLog:
         return latest.select(*[F.col(f"_r.{c}").alias(c) for c in RUN_LOG.fieldNames()])
 
     def _append(self, record: dict, event: int) -> None:
-        cols = [F.lit(record.get(f.name)).cast(f.dataType).alias(f.name) for f in RUN_LOG.fields]
+        cols = [(ntz_literal(record.get(f.name)) if isinstance(f.dataType, T.TimestampNTZType)
+                 else F.lit(record.get(f.name)).cast(f.dataType)).alias(f.name) for f in RUN_LOG.fields]
         row = self.spark.range(1).select(*cols, F.lit(event).cast("long").alias(_EVENT))
         # each record is its own folder, so loads running at the same time never share
         # a write's temporary files

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.dates import date_key
+from stratum.functions.dates import date_key, ntz_literal
 from stratum.functions.parse import coerce_timestamp, is_negative_number
 from stratum.operators import runlog
 from stratum.operators.dedup import dedup_keep_first, dedup_keep_last
@@ -133,7 +133,7 @@ def skipped_order_rows(raw_orders: DataFrame, runs: DataFrame, table: str = "bro
     if mark is None:
         return raw_orders.select("order_id", "order_purchase_timestamp",
                                  F.lit(None).cast("string").alias("reason")).limit(0)
-    m = F.lit(mark).cast("timestamp_ntz")
+    m = ntz_literal(mark)
     t = coerce_timestamp(F.col("order_purchase_timestamp"))
     reason = F.when(t.isNull(), "no_time").when(t == m, "tie").when(t < m, "before_mark")
     return raw_orders.select("order_id", "order_purchase_timestamp", reason.alias("reason")).where(

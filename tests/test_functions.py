@@ -93,3 +93,8 @@ def test_csv_round_trip_keeps_quotes_nulls_and_zeros(spark, tmp_path):
     path.write_text(text, encoding="utf-8")
     rows = [tuple(r) for r in csv_scan(spark, str(path)).orderBy("id").collect()]
     assert rows == [("1", "Rio, RJ", "01234"), ("2", 'say "hi"', None), ("3", None, "00007")]
+
+
+def test_very_wide_numbers_fail_instead_of_vanishing(spark):
+    with pytest.raises(Exception, match="number too large"):
+        one_column(spark, ["123456789012345678901234567.5"], lambda c: money_or_zero(c, "v"))
