@@ -73,3 +73,17 @@ def test_odd_rows_repeat_customer_ids_so_the_dimension_refuses_them(spark, odd):
 
     with pytest.raises(MergeKeyError, match="merge key value"):
         jobs.dim_customers(spark, odd).count()
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.silver_orders, silver.SILVER_ORDERS_SQL),
+    (diagnostics.skipped_order_rows_job, diagnostics.SKIPPED_ORDER_ROWS_SQL),
+    (streams.stream_hourly_order_counts_job, streams.STREAM_HOURLY_ORDER_COUNTS_SQL),
+], ids=["silver_orders", "skipped_order_rows", "stream_hourly_order_counts"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert assert_same(job(spark, sf001), sql, sf001) > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
