@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +76,10 @@ def number_rows(
     keys = list(natural_keys)
     payload = [c for c in rows.columns if c not in keys]
     checks = dict(row_checks or {})
+    # Range partitioning first samples its input, which would run the whole
+    # upstream plan twice; keeping the input (memory, spilling to disk) for the
+    # length of this step runs it once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = _range_partitioned(rows, keys, partitions)
     chk = [F.count_if(cond).alias(f"_chk_{name}") for name, cond in checks.items()]
     if identical_ok and payload:
@@ -90,6 +95,7 @@ def number_rows(
         per_key = ranged.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in payload], *chk)
     laid_out = per_key.sortWithinPartitions(*keys).checkpoint(eager=True)
+    rows.unpersist()
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
