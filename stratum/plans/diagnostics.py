@@ -18,6 +18,7 @@ from stratum.functions.dates import date_key, ntz_literal
 from stratum.functions.parse import coerce_timestamp, is_negative_number
 from stratum.operators import runlog
 from stratum.operators.dedup import dedup_keep_first, dedup_keep_last
+from stratum.operators.joins import sized_broadcast
 from stratum.operators.quality import Check, run_checks
 from stratum.plans import gold
 from stratum.plans.exports import RetailExport
@@ -228,7 +229,8 @@ def orphan_fact_rows(cleaned: Mapping[str, DataFrame], dims: gold.Dimensions) ->
     cust = dims.dim_customers.select("customer_id", F.lit(True).alias("_c"))
     prod = dims.dim_products.select("product_id", F.lit(True).alias("_p"))
     sell = dims.dim_sellers.select("seller_id", F.lit(True).alias("_s"))
-    cal = F.broadcast(dims.dim_date.select(F.col("date_key").alias("_dk"), F.lit(True).alias("_d")))
+    cal = sized_broadcast(dims.dim_date.select(F.col("date_key").alias("_dk"), F.lit(True).alias("_d")),
+                          dims.count("dim_date"))
     joined = base.join(cust, "customer_id", "left").join(prod, "product_id", "left") \
         .join(sell, "seller_id", "left").join(cal, "_dk", "left")
     failures = F.array(
@@ -271,7 +273,7 @@ def fact_constraint_violations(cleaned: Mapping[str, DataFrame], spark: SparkSes
         Check("pk_duplicate", "gold", "candidates", lambda t: t["candidates"].groupBy(
             "order_id", "order_item_id").count().agg(F.count_if(F.col("count") > 1))),
         Check("fk_date", "gold", "candidates", lambda t: t["candidates"].join(
-            F.broadcast(dim_date.select(F.col("date_key").alias("order_date_key"))), "order_date_key",
+            sized_broadcast(dim_date.select(F.col("date_key").alias("order_date_key"))), "order_date_key",
             "left_anti").agg(F.count(F.lit(1)))),
         Check("dim_unique", "gold", "dims", lambda t: t["dims"].agg(F.count(F.lit(1)))),
         Check("money_range", "gold", "candidates", F.count_if(F.coalesce(out_of_range, F.lit(False)))),
@@ -302,7 +304,7 @@ def category_translation_gaps(raw: Mapping[str, DataFrame]) -> DataFrame:
     products = _raw(raw, "src_products").where(F.col("product_id").isNotNull())
     names = _raw(raw, "src_categories").select(F.col("product_category_name").alias("_name")).distinct()
     per_category = products.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("products"))
-    gaps = per_category.join(F.broadcast(names), F.col("product_category_name").eqNullSafe(F.col("_name")),
+    gaps = per_category.join(sized_broadcast(names), F.col("product_category_name").eqNullSafe(F.col("_name")),
                              "left_anti")
     return gaps.select("product_category_name", "products")
 

@@ -219,7 +219,7 @@ def check_fact_candidates(candidates: DataFrame, dim_date: DataFrame, rule: str
         reject_bad_merge_keys(data, FACT_KEYS, "fact_order_items")
     except MergeKeyError as exc:
         raise FactLoadError(str(exc)) from exc
-    calendar = F.broadcast(dim_date.select(F.col("date_key").alias("order_date_key")))
+    calendar = sized_broadcast(dim_date.select(F.col("date_key").alias("order_date_key")))
     missing = candidates.select("order_date_key").join(calendar, "order_date_key", "left_anti")
     bad_dates = missing.agg(F.count(F.lit(1))).first()[0]
     if bad_dates:
@@ -297,10 +297,6 @@ def dims_from_silver(spark: SparkSession, silver: dict[str, DataFrame],
     return Dimensions(dim_date, built["dim_customers"], built["dim_products"], built["dim_sellers"], rows)
 
 
-def size_checked(df: DataFrame, rows: int | None) -> DataFrame:
-    """Broadcast a dimension for a report join when its row count allows it."""
-    return sized_broadcast(df, rows)
-
 
 # Reference statements of the star schema of a first load (DuckDB dialect).
 DIM_CUSTOMERS_SQL = with_ctes(star_ctes(), "SELECT * FROM dim_customers")
