@@ -290,7 +290,7 @@ def monthly_cohort_retention(cleaned, raw) -> DataFrame:
 
 def installment_usage(raw) -> DataFrame:
     """Payments, value and orders per payment type and number of instalments."""
-    from stratum.functions.parse import number_or_zero, to_money
+    from stratum.functions.parse import number_or_zero
 
     p = raw["bronze_payments"].where(F.col("order_id").isNotNull())
     agg = p.groupBy("payment_type", "payment_installments").agg(
