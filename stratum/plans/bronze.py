@@ -50,7 +50,7 @@ def raw_orders_batch(source: DataFrame, mark: dt.datetime | None, run_time: dt.d
     return audit_stamp(watermark_filter(rows, purchase_time(rows), mark), INGESTED_AT, run_time)
 
 
-def contract_columns(export: str) -> list[str]:
+def visible_columns(export: str) -> list[str]:
     """Columns of a raw table as readers see them (source position left out)."""
     return RAW[export].fieldNames() + [INGESTED_AT]
 
@@ -67,7 +67,7 @@ def raw_table_schema(export: str) -> T.StructType:
 __all__ = [
     "INGESTED_AT",
     "RAW_TABLES",
-    "contract_columns",
+    "visible_columns",
     "null_missing_text",
     "purchase_time",
     "raw_orders_batch",

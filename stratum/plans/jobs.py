@@ -35,7 +35,7 @@ def bronze_orders_incremental(spark: SparkSession, source_dir: str,
     run_time = resolve_run_time(run_time)
     wh, export = new_warehouse(spark, source_dir, "bronze-orders")
     res = wh.load_raw_orders(export, run_time)
-    return wh.raw_orders([res.run_id]).select(*bronze.contract_columns("src_orders"))
+    return wh.raw_orders([res.run_id]).select(*bronze.visible_columns("src_orders"))
 
 
 def _snapshot_job(export_name: str):
@@ -46,7 +46,7 @@ def _snapshot_job(export_name: str):
         wh, export = new_warehouse(spark, source_dir, table)
         res = wh._replace(
             table, lambda: bronze.raw_snapshot(export.read(export_name, keep_position=True), run_time))
-        return wh.table(table, res.run_id).select(*bronze.contract_columns(export_name))
+        return wh.table(table, res.run_id).select(*bronze.visible_columns(export_name))
 
     job.__name__ = f"{table}_snapshot"
     job.__doc__ = f"Replace ``{table}`` with a full snapshot of ``{export_name}``; return it."
