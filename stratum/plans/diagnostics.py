@@ -25,7 +25,7 @@ from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import MONEY_SUM, RAW, RAW_TABLES
 from stratum.plans.silver import SOURCE_POS, customer_rows, latest_order_rows
 from stratum.plans.star import cleaned_layer, first_load, raw_layer
-from stratum.plans.sqltext import cleaned_ctes, missing, star_ctes, ts, with_ctes
+from stratum.plans.sqltext import cleaned_ctes, missing, number0, star_ctes, ts, with_ctes
 from stratum.runtime import resolve_run_time
 
 # Natural key of each export, as the source system defines it.
@@ -469,3 +469,61 @@ FROM (SELECT *, CASE WHEN row_number() OVER w = 1 THEN 0
                      WHEN lag(order_status) OVER w IS NOT DISTINCT FROM order_status THEN 0 ELSE 1 END AS changed
       FROM silver_orders WINDOW w AS (PARTITION BY order_id ORDER BY pos))
 GROUP BY order_id""")
+
+
+# -------------------------------------------------------- layer reconciliation
+def layer_reconciliation(raw: Mapping[str, DataFrame], cleaned: Mapping[str, DataFrame], fact: DataFrame) -> DataFrame:
+    """Rows and money at each step from the export to the fact, to trace revenue.
+
+    One row per stage: raw order lines (money read by the cleaning rule), cleaned
+    lines, fact lines, cleaned payment totals, and fact payments taken once per
+    order.  Each stage is one aggregation; the difference between two stages is
+    what the step in between dropped or changed.
+    """
+    from stratum.functions.parse import number_or_zero
+
+    zero = F.lit(None).cast(MONEY_SUM)
+    raw_items = _raw(raw, "src_order_items").agg(
+        F.lit("raw_order_items").alias("stage"), F.count(F.lit(1)).alias("rows"),
+        F.round(F.sum(number_or_zero(F.col("price"))), 2).cast(MONEY_SUM).alias("price"),
+        F.round(F.sum(number_or_zero(F.col("freight_value"))), 2).cast(MONEY_SUM).alias("freight"),
+        zero.alias("payments"))
+
+    def lines(stage: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("rows"),
+                      F.sum("price").cast(MONEY_SUM).alias("price"),
+                      F.sum("freight_value").cast(MONEY_SUM).alias("freight"), zero.alias("payments"))
+
+    paid = cleaned["silver_payments"].agg(
+        F.lit("silver_payments").alias("stage"), F.count(F.lit(1)).alias("rows"), zero.alias("price"),
+        zero.alias("freight"), F.sum("payment_value").cast(MONEY_SUM).alias("payments"))
+    once = fact.groupBy("order_id").agg(F.first("payment_value").alias("payment_value")).agg(
+        F.lit("fact_payments_once").alias("stage"), F.count(F.lit(1)).alias("rows"), zero.alias("price"),
+        zero.alias("freight"), F.sum("payment_value").cast(MONEY_SUM).alias("payments"))
+    return (raw_items.unionByName(lines("silver_order_items", cleaned["silver_order_items"]))
+            .unionByName(lines("fact_order_items", fact)).unionByName(paid).unionByName(once))
+
+
+def layer_reconciliation_job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None):
+    """Rows and money per step from the raw order lines to the fact (latest rule)."""
+    star = first_load(spark, source_dir, run_time, rule="latest")
+    return layer_reconciliation(star.raw, star.silver, star.fact)
+
+
+LAYER_RECONCILIATION_SQL = with_ctes(star_ctes(), f"""
+SELECT 'raw_order_items' AS stage, count(*) AS rows,
+  CAST(round(sum({number0(missing('price'))}), 2) AS DECIMAL(20,2)) AS price,
+  CAST(round(sum({number0(missing('freight_value'))}), 2) AS DECIMAL(20,2)) AS freight,
+  CAST(NULL AS DECIMAL(20,2)) AS payments FROM src_order_items
+UNION ALL
+SELECT 'silver_order_items', count(*), CAST(sum(price) AS DECIMAL(20,2)), CAST(sum(freight_value) AS DECIMAL(20,2)),
+  CAST(NULL AS DECIMAL(20,2)) FROM silver_order_items
+UNION ALL
+SELECT 'fact_order_items', count(*), CAST(sum(price) AS DECIMAL(20,2)), CAST(sum(freight_value) AS DECIMAL(20,2)),
+  CAST(NULL AS DECIMAL(20,2)) FROM fact
+UNION ALL
+SELECT 'silver_payments', count(*), CAST(NULL AS DECIMAL(20,2)), CAST(NULL AS DECIMAL(20,2)),
+  CAST(sum(payment_value) AS DECIMAL(20,2)) FROM silver_payments
+UNION ALL
+SELECT 'fact_payments_once', count(*), CAST(NULL AS DECIMAL(20,2)), CAST(NULL AS DECIMAL(20,2)),
+  CAST(sum(payment_value) AS DECIMAL(20,2)) FROM (SELECT DISTINCT order_id, payment_value FROM fact)""")
