@@ -112,7 +112,12 @@ def run_running_seller_revenue(stream: DataFrame, out_path: str, checkpoint: str
 
 # ------------------------------------------------------ watermark and lateness
 def daily_counts_with_watermark(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Daily order counts; rows more than ``lateness`` behind the newest event time are dropped."""
+    """Daily order counts; rows more than ``lateness`` behind the newest event time are dropped.
+
+    Spark judges a row late against the watermark of the previous micro-batch, so
+    a row is dropped once it is more than ``lateness`` behind times seen in
+    earlier batches.  A day is emitted once, when the watermark passes its end.
+    """
     rows = null_missing_text(stream)
     t = coerce_timestamp(F.col("order_purchase_timestamp"))
     rows = rows.select(utc_instant(t).alias("_event")).where(F.col("_event").isNotNull())

@@ -61,3 +61,22 @@ def test_hourly_counts_continue_after_a_restart(spark):
     got = {(r["window_start"].hour, r["order_status"]): r["orders"]
            for r in streams.latest_published(spark, out).collect()}
     assert got == {(10, "delivered"): 3, (10, "shipped"): 1, (11, "shipped"): 1}
+
+
+def test_watermark_drops_rows_more_than_three_days_late(spark):
+    root = tempfile.mkdtemp(prefix="stream-late-")
+    incoming, table, ckpt = (os.path.join(root, p) for p in ("in", "table", "ckpt"))
+
+    def row(oid, t):
+        return (oid, "c", "created", t, None, None, None, None)
+
+    drop_file(spark, incoming, "a", [row("o1", "2020-01-10 08:00:00"), row("o2", "2020-01-10 09:00:00")])
+    drop_file(spark, incoming, "b", [row("o5", "2020-01-20 12:00:00")])
+    drop_file(spark, incoming, "c", [row("o3", "2020-01-05 12:00:00"), row("o4", "2020-01-18 12:00:00")])
+    late_stream = spark.readStream.schema(RAW["src_orders"]).option("maxFilesPerTrigger", 1).parquet(
+        os.path.join(incoming, "*", "*.parquet"))
+    streams.run_daily_counts_with_watermark(late_stream, table, ckpt)
+    got = {r["day"].isoformat(): r["orders"] for r in spark.read.parquet(table).collect()}
+    # the 5 January row arrives after times up to 20 January were seen: dropped;
+    # days whose window the watermark has passed are emitted once
+    assert got == {"2020-01-10": 2}
