@@ -80,22 +80,24 @@ def number_rows(
     # upstream plan twice; keeping the input (memory, spilling to disk) for the
     # length of this step runs it once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    ranged = _range_partitioned(rows, keys, partitions)
-    chk = [F.count_if(cond).alias(f"_chk_{name}") for name, cond in checks.items()]
-    if identical_ok and payload:
-        whole = F.struct(*[F.col(c) for c in payload])
-        per_key = ranged.groupBy(*keys).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"), *chk)
-        per_key = per_key.select(
-            *keys,
-            F.when(F.col("_lo").eqNullSafe(F.col("_hi")), 1).otherwise(2).cast("long").alias("_n"),
-            *[F.col(f"_lo.{c}").alias(c) for c in payload],
-            *[f"_chk_{name}" for name in checks],
-        )
-    else:
-        per_key = ranged.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in payload], *chk)
-    laid_out = per_key.sortWithinPartitions(*keys).checkpoint(eager=True)
-    rows.unpersist()
+    try:
+        ranged = _range_partitioned(rows, keys, partitions)
+        chk = [F.count_if(cond).alias(f"_chk_{name}") for name, cond in checks.items()]
+        if identical_ok and payload:
+            whole = F.struct(*[F.col(c) for c in payload])
+            per_key = ranged.groupBy(*keys).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"), *chk)
+            per_key = per_key.select(
+                *keys,
+                F.when(F.col("_lo").eqNullSafe(F.col("_hi")), 1).otherwise(2).cast("long").alias("_n"),
+                *[F.col(f"_lo.{c}").alias(c) for c in payload],
+                *[f"_chk_{name}" for name in checks],
+            )
+        else:
+            per_key = ranged.groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in payload], *chk)
+        laid_out = per_key.sortWithinPartitions(*keys).checkpoint(eager=True)
+    finally:
+        rows.unpersist()
     any_null = F.lit(False)
     for k in keys:
         any_null = any_null | F.col(k).isNull()
