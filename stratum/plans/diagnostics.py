@@ -527,3 +527,44 @@ SELECT 'silver_payments', count(*), CAST(NULL AS DECIMAL(20,2)), CAST(NULL AS DE
 UNION ALL
 SELECT 'fact_payments_once', count(*), CAST(NULL AS DECIMAL(20,2)), CAST(NULL AS DECIMAL(20,2)),
   CAST(sum(payment_value) AS DECIMAL(20,2)) FROM (SELECT DISTINCT order_id, payment_value FROM fact)""")
+
+FACT_CONSTRAINT_VIOLATIONS_SQL = with_ctes(star_ctes() + """,
+plain AS (
+  SELECT i.order_id, i.order_item_id,
+    CAST(strftime(o.order_purchase_timestamp, '%Y%m%d') AS INTEGER) AS order_date_key,
+    i.price, i.freight_value, coalesce(p.payment_value, CAST(0 AS DECIMAL(10,2))) AS payment_value
+  FROM silver_order_items i JOIN silver_orders o ON o.order_id = i.order_id
+    JOIN (SELECT DISTINCT customer_id FROM silver_customers) c ON c.customer_id = o.customer_id
+    JOIN (SELECT DISTINCT product_id FROM silver_products) pr ON pr.product_id = i.product_id
+    JOIN (SELECT DISTINCT seller_id FROM silver_sellers) s ON s.seller_id = i.seller_id
+    LEFT JOIN silver_payments p ON p.order_id = i.order_id
+  WHERE o.order_purchase_timestamp IS NOT NULL),
+repeated AS (
+  SELECT count(*) AS n FROM (
+    SELECT customer_id FROM silver_customers GROUP BY 1 HAVING count(*) > 1
+    UNION ALL SELECT product_id FROM silver_products GROUP BY 1 HAVING count(*) > 1
+    UNION ALL SELECT seller_id FROM silver_sellers GROUP BY 1 HAVING count(*) > 1
+    UNION ALL SELECT CAST(date_key AS VARCHAR) FROM dim_date GROUP BY 1 HAVING count(*) > 1))""", """
+SELECT rule, violations, violations = 0 AS passed FROM (
+  SELECT 'pk_null' AS rule, (SELECT count(*) FROM plain WHERE order_id IS NULL OR order_item_id IS NULL) AS violations
+  UNION ALL SELECT 'pk_duplicate', (SELECT count(*) FROM (SELECT order_id, order_item_id FROM plain GROUP BY 1, 2
+                                                           HAVING count(*) > 1))
+  UNION ALL SELECT 'fk_date', (SELECT count(*) FROM plain WHERE order_date_key NOT IN (SELECT date_key FROM dim_date))
+  UNION ALL SELECT 'dim_unique', (SELECT n FROM repeated)
+  UNION ALL SELECT 'money_range', (SELECT count(*) FROM plain WHERE abs(price) >= 100000000
+                                   OR abs(freight_value) >= 100000000 OR abs(payment_value) >= 100000000))""")
+
+ORPHAN_FACT_ROWS_SQL = with_ctes(star_ctes() + """,
+base AS (
+  SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, o.customer_id,
+    CAST(strftime(o.order_purchase_timestamp, '%Y%m%d') AS INTEGER) AS dk
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id, seller_id FROM silver_order_items) l
+  JOIN latest_orders o ON o.order_id = l.order_id)""", """
+SELECT order_id, order_item_id, 'customer' AS dimension, customer_id AS natural_key FROM base
+  WHERE customer_id NOT IN (SELECT customer_id FROM dim_customers) OR customer_id IS NULL
+UNION ALL SELECT order_id, order_item_id, 'product', product_id FROM base
+  WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM dim_products)
+UNION ALL SELECT order_id, order_item_id, 'seller', seller_id FROM base
+  WHERE seller_id IS NULL OR seller_id NOT IN (SELECT seller_id FROM dim_sellers)
+UNION ALL SELECT order_id, order_item_id, 'date', CAST(dk AS VARCHAR) FROM base
+  WHERE dk IS NULL OR dk NOT IN (SELECT date_key FROM dim_date)""")

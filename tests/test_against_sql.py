@@ -46,6 +46,8 @@ CASES = [
     (diagnostics.category_translation_gaps_job, diagnostics.CATEGORY_TRANSLATION_GAPS_SQL),
     (diagnostics.customer_multi_id_report_job, diagnostics.CUSTOMER_MULTI_ID_REPORT_SQL),
     (diagnostics.layer_reconciliation_job, diagnostics.LAYER_RECONCILIATION_SQL),
+    (diagnostics.fact_constraint_violations_job, diagnostics.FACT_CONSTRAINT_VIOLATIONS_SQL),
+    (diagnostics.orphan_fact_rows_job, diagnostics.ORPHAN_FACT_ROWS_SQL),
     (streams.stream_hourly_order_counts_job, streams.STREAM_HOURLY_ORDER_COUNTS_SQL),
     (streams.stream_order_dedup_job, streams.STREAM_ORDER_DEDUP_SQL),
     (streams.stream_running_seller_revenue_job, streams.STREAM_RUNNING_SELLER_REVENUE_SQL),
