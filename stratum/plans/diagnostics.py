@@ -25,7 +25,7 @@ from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import MONEY_SUM, RAW, RAW_TABLES
 from stratum.plans.silver import SOURCE_POS, customer_rows, latest_order_rows
 from stratum.plans.star import cleaned_layer, first_load, raw_layer
-from stratum.plans.sqltext import cleaned_ctes, missing, number0, star_ctes, ts, with_ctes
+from stratum.plans.sqltext import cleaned_ctes, missing, negative, number0, star_ctes, ts, with_ctes
 from stratum.runtime import resolve_run_time
 
 # Natural key of each export, as the source system defines it.
@@ -568,3 +568,42 @@ UNION ALL SELECT order_id, order_item_id, 'seller', seller_id FROM base
   WHERE seller_id IS NULL OR seller_id NOT IN (SELECT seller_id FROM dim_sellers)
 UNION ALL SELECT order_id, order_item_id, 'date', CAST(dk AS VARCHAR) FROM base
   WHERE dk IS NULL OR dk NOT IN (SELECT date_key FROM dim_date)""")
+
+
+def _rejects_sql() -> str:
+    def text(export: str, alias: str = "") -> str:
+        parts = []
+        for f in RAW[export].fields:
+            col = f"{alias}{f.name}"
+            value = missing(col) if f.dataType.typeName() == "string" else f"CAST({col} AS VARCHAR)"
+            parts.append(f"coalesce({value}, '')")
+        return "concat_ws('|', " + ", ".join(parts) + ")"
+
+    m = missing
+    return with_ctes(cleaned_ctes(), f"""
+SELECT 'src_orders' AS table_name, 'missing_key' AS reason, {text('src_orders')} AS row_text FROM src_orders
+  WHERE {m('order_id')} IS NULL OR {m('customer_id')} IS NULL
+UNION ALL SELECT 'src_order_items', 'missing_key', {text('src_order_items')} FROM src_order_items
+  WHERE {m('order_id')} IS NULL OR {m('product_id')} IS NULL
+UNION ALL SELECT 'src_order_items', 'negative_price', {text('src_order_items')} FROM src_order_items
+  WHERE {m('order_id')} IS NOT NULL AND {m('product_id')} IS NOT NULL AND {negative(m('price'))}
+UNION ALL SELECT 'src_customers', 'missing_key', {text('src_customers')} FROM src_customers
+  WHERE {m('customer_id')} IS NULL OR {m('customer_unique_id')} IS NULL
+UNION ALL SELECT 'src_customers', 'duplicate_person', {text('src_customers', 'c.')} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {m('customer_unique_id')}
+                               ORDER BY {m('customer_id')} DESC, pos DESC) AS rn
+  FROM c_src WHERE {m('customer_id')} IS NOT NULL AND {m('customer_unique_id')} IS NOT NULL) c WHERE rn > 1
+UNION ALL SELECT 'src_products', 'missing_key', {text('src_products')} FROM src_products
+  WHERE {m('product_id')} IS NULL
+UNION ALL SELECT 'src_payments', 'missing_key', {text('src_payments')} FROM src_payments
+  WHERE {m('order_id')} IS NULL
+UNION ALL SELECT 'src_payments', 'no_payment_type', {text('src_payments', 'p.')} FROM src_payments p
+  WHERE {m('p.order_id')} IN (SELECT {m('order_id')} FROM src_payments WHERE {m('order_id')} IS NOT NULL
+                              GROUP BY 1 HAVING count({m('payment_type')}) = 0)
+UNION ALL SELECT 'src_sellers', 'missing_key', {text('src_sellers')} FROM src_sellers WHERE {m('seller_id')} IS NULL
+UNION ALL SELECT 'src_sellers', 'duplicate_seller', {text('src_sellers', 's.')} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {m('seller_id')} ORDER BY pos) AS rn
+  FROM s_src WHERE {m('seller_id')} IS NOT NULL) s WHERE rn > 1""")
+
+
+CLEANING_REJECTS_SQL = _rejects_sql()

@@ -48,6 +48,7 @@ CASES = [
     (diagnostics.layer_reconciliation_job, diagnostics.LAYER_RECONCILIATION_SQL),
     (diagnostics.fact_constraint_violations_job, diagnostics.FACT_CONSTRAINT_VIOLATIONS_SQL),
     (diagnostics.orphan_fact_rows_job, diagnostics.ORPHAN_FACT_ROWS_SQL),
+    (diagnostics.cleaning_rejects_job, diagnostics.CLEANING_REJECTS_SQL),
     (streams.stream_hourly_order_counts_job, streams.STREAM_HOURLY_ORDER_COUNTS_SQL),
     (streams.stream_order_dedup_job, streams.STREAM_ORDER_DEDUP_SQL),
     (streams.stream_running_seller_revenue_job, streams.STREAM_RUNNING_SELLER_REVENUE_SQL),
@@ -57,7 +58,7 @@ CASES = [
 # there the customer dimension rightly refuses repeated customer ids.
 ODD_CASES = [c for c in CASES if c[0].__name__.startswith(("silver_", "late_", "order_status", "payment_type",
                                                             "repeat_", "monthly_cohort", "installment",
-                                                            "duplicate_", "skipped_", "order_payment",
+                                                            "duplicate_", "skipped_", "order_payment", "cleaning_",
                                                             "category_", "customer_multi", "stream_"))]
 
 
