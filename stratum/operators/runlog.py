@@ -212,3 +212,19 @@ def order_runs(runs: DataFrame) -> DataFrame:
 
 
 __all__ = ["RUN_LOG", "RunLog", "last_watermark", "latest_run_per_table", "order_runs", "run_history"]
+
+
+# Reference statements over a run-log table named ``load_runs`` (DuckDB dialect).
+RUN_HISTORY_SQL = """
+SELECT run_id, table_name, run_started_at, run_finished_at, status, rows_loaded, watermark_value, error_message,
+  CASE WHEN run_finished_at IS NULL THEN NULL
+       ELSE CAST(trunc(date_diff('microsecond', run_started_at, run_finished_at) / 1000000.0) AS BIGINT)
+  END AS duration_seconds
+FROM load_runs"""
+
+LAST_WATERMARK_SQL = """
+SELECT table_name, run_id, run_finished_at, watermark_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name
+                               ORDER BY run_finished_at IS NOT NULL DESC, run_finished_at DESC, run_id DESC) AS rn
+  FROM load_runs WHERE status = 'success')
+WHERE rn = 1"""

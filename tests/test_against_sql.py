@@ -2,12 +2,15 @@
 
 import pytest
 
+from stratum.operators import runlog
 from stratum.plans import diagnostics, gold, jobs, reports, silver
 from stratum.streaming import orders as streams
 
 from .compare import assert_same
 
 CASES = [
+    (jobs.run_history, runlog.RUN_HISTORY_SQL),
+    (jobs.last_watermark, runlog.LAST_WATERMARK_SQL),
     (jobs.silver_orders, silver.SILVER_ORDERS_SQL),
     (jobs.silver_order_items, silver.SILVER_ORDER_ITEMS_SQL),
     (jobs.silver_customers, silver.SILVER_CUSTOMERS_SQL),
@@ -56,7 +59,7 @@ CASES = [
 
 # Jobs that only read cleaned tables also run on the odd export (nulls, repeats);
 # there the customer dimension rightly refuses repeated customer ids.
-ODD_CASES = [c for c in CASES if c[0].__name__.startswith(("silver_", "late_", "order_status", "payment_type",
+ODD_CASES = [c for c in CASES if c[0].__name__.startswith(("silver_", "run_history", "last_watermark", "late_", "order_status", "payment_type",
                                                             "repeat_", "monthly_cohort", "installment",
                                                             "duplicate_", "skipped_", "order_payment", "cleaning_",
                                                             "category_", "customer_multi", "stream_"))]
