@@ -117,3 +117,15 @@ def test_key_sample_is_reproducible_and_whole(spark):
     kept = {o for o, _ in a}
     assert all((o, line) in a for o, line in [(f"o{i % 500}", i) for i in range(5000)] if o in kept)
     assert 20 < len(kept) < 90
+
+
+def test_kth_smallest_matches_sorting(spark):
+    from stratum.operators.stats import kth_smallest, upper_median
+
+    rng = random.Random(8)
+    values = [rng.choice([rng.random() * 100, None, 5.0]) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
+    ordered = sorted(v for v in values if v is not None)
+    for k in (0, 17, len(ordered) // 2, len(ordered) - 1):
+        assert kth_smallest(df, "x", k, collect_limit=50) == ordered[k]
+    assert upper_median(df, "x") == ordered[len(ordered) // 2]
