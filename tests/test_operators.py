@@ -129,3 +129,19 @@ def test_kth_smallest_matches_sorting(spark):
     for k in (0, 17, len(ordered) // 2, len(ordered) - 1):
         assert kth_smallest(df, "x", k, collect_limit=50) == ordered[k]
     assert upper_median(df, "x") == ordered[len(ordered) // 2]
+
+
+def test_lookup_matches_null_to_null_and_defaults(spark):
+    import datetime as dt
+
+    from stratum.operators.joins import lookup_with_default
+    from stratum.sources.calendar import date_series
+
+    products = spark.createDataFrame([("p1", "livros"), ("p2", "livros "), ("p3", None)], "id string, cat string")
+    names = spark.createDataFrame([("livros", "books"), (None, "no category")], "name string, english string")
+    got = {r["id"]: r["english"] for r in
+           lookup_with_default(products, names, "cat", "name", "english", "english").collect()}
+    assert got == {"p1": "books", "p2": "unknown", "p3": "no category"}
+    days = [r[0] for r in date_series(spark, dt.date(2020, 2, 27), dt.date(2020, 3, 1)).collect()]
+    assert days == [dt.date(2020, 2, 27), dt.date(2020, 2, 28), dt.date(2020, 2, 29), dt.date(2020, 3, 1)]
+    assert date_series(spark, dt.date(2020, 3, 1), dt.date(2020, 2, 1)).count() == 0
