@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.components import components
 from stratum.llm.shingles import shingle_set, text_slices_hashed
-from stratum.llm.tables import by_group, stored
+from stratum.llm.tables import by_groups, runs, stored
 
 _SKETCH = 96
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,13 +114,15 @@ def _similar_in_nodes(sets: DataFrame, percent: int, trees: int, node_rows: int)
     share = percent / 100
     least = share - 3.5 * (share * (1 - share) / _SKETCH) ** 0.5
 
-    def solve(node: pa.Table) -> Iterator[pa.RecordBatch]:
-        if node.num_rows > 1:
-            ids = node.column("set_id").to_pylist()
-            sketches = np.frombuffer(b"".join(node.column("sketch").to_pylist()), np.uint8).reshape(-1, _SKETCH)
-            yield from _links(ids, spanning(len(ids), lambda i, rest: (sketches[rest] == sketches[i]).mean(1) >= least))
+    def solve(nodes: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids = nodes.column("set_id").to_pylist()
+        sketches = np.frombuffer(b"".join(nodes.column("sketch").to_pylist()), np.uint8).reshape(-1, _SKETCH)
+        for start, end in zip(*runs(nodes.column("node").to_numpy())):
+            if end - start > 1:
+                own = sketches[start:end]
+                yield from _links(ids[start:end], spanning(end - start, lambda i, rest: (own[rest] == own[i]).mean(1) >= least))
 
-    return by_group(placed.select("node", "set_id", "sketch"), ["node"], solve, "a binary, b binary").distinct()
+    return by_groups(placed.select("node", "set_id", "sketch"), "node", solve, "a binary, b binary").distinct()
 
 
 def _branch(placed: DataFrame, deeper, node_rows: int) -> DataFrame:
@@ -162,17 +164,19 @@ def _confirmed(docs: DataFrame, known: DataFrame, families: DataFrame, words: in
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.struct(F.least(own, b).alias("i"), F.greatest(own, b).alias("j")))
     placed = members.select("doc_id", "set_id", "component", F.inline(pairs)).join(docs, "doc_id").drop("doc_id")
 
-    def solve(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        wanted, sets = group.column("set_id").to_pylist(), {}
-        for batch in group.to_batches():
-            for hashes in text_slices_hashed(batch, "text"):
-                shingles = shingle_set(hashes, words)
-                sets[set_id(shingles)] = shingles
-        ids = sorted(set(wanted) & set(sets))
-        if len(ids) > 1:
-            yield from _links(ids, spanning(len(ids), _overlap([sets[i] for i in ids], percent)))
-
-    return stored(by_group(placed, ["component", "i", "j"], solve, "a binary, b binary"), "links")
+    def solve(groups: pa.Table) -> Iterator[pa.RecordBatch]:
+        for start, end in zip(*runs(groups.column("family").to_numpy())):
+            group, sets = groups.slice(start, end - start), {}
+            for batch in group.to_batches():
+                for hashes in text_slices_hashed(batch, "text"):
+                    shingles = shingle_set(hashes, words)
+                    sets[set_id(shingles)] = shingles
+            ids = sorted(set(group.column("set_id").to_pylist()) & set(sets))
+            if len(ids) > 1:
+                yield from _links(ids, spanning(len(ids), _overlap([sets[i] for i in ids], percent)))
+
+    placed = placed.select(F.xxhash64("component", "i", "j").alias("family"), "set_id", "text")
+    return stored(by_groups(placed, "family", solve, "a binary, b binary"), "links")
 
 
 def _overlap(sets: list[np.ndarray], percent: int):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.llm.near_duplicates import near_duplicates
+from stratum.llm.repeats import remove_repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +16,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies by four-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), words=4)
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once 50-byte strings of earlier documents are gone."""
+    left = remove_repeats(table(spark, folder, "documents"), length=50)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

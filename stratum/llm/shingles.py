@@ -66,3 +66,25 @@ def text_slices_hashed(batch, column: str):
     """The word hashes of each text of an Arrow batch, row by row."""
     for _, texts in text_slices(batch, column):
         yield from word_hashes(texts)
+
+
+def text_grams(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every ``size`` bytes in a row, by doubling."""
+    part, length, factor, found, done = _BYTE[data], 1, _STEP, None, 0
+    while True:
+        if size & length:
+            # what is found so far, followed by this part
+            found = part if found is None else found[: len(part) - done] * np.uint64(factor) + part[done:]
+            done += length
+        if done == size:
+            return mixed(found)
+        part = part[:-length] * np.uint64(factor) + part[length:]
+        length, factor = 2 * length, factor * factor % 2**64
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    reach = 1
+    while 2 * reach <= width:
+        values, reach = np.minimum(values[:-reach], values[reach:]), 2 * reach
+    rest = width - reach
+    return np.minimum(values[:-rest], values[rest:]) if rest else values

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -39,37 +40,43 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) ->
         yield first, run
 
 
-def each_group(
-    keys: list[str], solve: Callable[[pa.Table], Iterable[pa.RecordBatch]]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for ``mapInArrow`` over partitions sorted by ``keys``: calls ``solve`` on each key's rows.
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.Table]:
+    """Join the batches of a partition sorted by the number ``key`` into tables that split no group.
 
-    Rows of one group may span Arrow batches; only one group is held at a time.
+    Tables hold at least ``rows`` rows, or what is left; one group larger than
+    that is one table with what came before it.
     """
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        if count >= rows or count + len(keys) > rows:
+            if held and held[-1].column(key)[-1].as_py() != keys[0]:
+                yield pa.Table.from_batches(held)
+                held, count = [], 0
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, count, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        count += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def by_groups(df: DataFrame, key: str, solve: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Map tables of whole groups of the number ``key`` with ``solve``; groups must be of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        held_key = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = list(zip(*(batch.column(k).to_pylist() for k in keys)))
-            start = 0
-            for end in range(1, len(rows) + 1):
-                if end < len(rows) and rows[end] == rows[start]:
-                    continue
-                if held and rows[start] != held_key:
-                    yield from solve(pa.Table.from_batches(held))
-                    held = []
-                held_key = rows[start]
-                held.append(batch.slice(start, end - start))
-                start = end
-        if held:
-            yield from solve(pa.Table.from_batches(held))
-
-    return run
-
-
-def by_group(df: DataFrame, keys: list[str], solve, schema: str) -> DataFrame:
-    """Bring each key's rows together and map them with ``solve``; groups must be of bounded size."""
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(each_group(keys, solve), schema)
+        for groups in whole_groups(batches, key):
+            yield from solve(groups)
+
+    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal values start, and where they end."""
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
+    return starts, np.append(starts[1:], len(values)).astype(int)[: len(starts)]
