@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.near_duplicates import near_duplicates
+from stratum.llm.packing import pack
 from stratum.llm.repeats import remove_repeats
+from stratum.llm.token_pieces import token_pieces
+from stratum.llm.top_k import top_k
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +27,21 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once 50-byte strings of earlier documents are gone."""
     left = remove_repeats(table(spark, folder, "documents"), length=50)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 4096 ids."""
+    pieces = token_pieces(table(spark, folder, "documents"), tokenizer_file or default_tokenizer(), 4096)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 4096)
+
+
+def default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products for every fiftieth vector, on components in steps of 1/256."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 256)).alias("vector"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
