@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.llm.chat import format_replies, learned_text, read_turns
+from stratum.llm.decontamination import benchmark_leaks
+from stratum.llm.html_text import extract_main_text
 from stratum.llm.near_duplicates import near_duplicates
 from stratum.llm.packing import pack
+from stratum.llm.quality import QualityModel, learn_quality, score_quality
 from stratum.llm.repeats import remove_repeats
 from stratum.llm.token_pieces import token_pieces
 from stratum.llm.top_k import top_k
+from stratum.llm.toxicity import learn_severity, score_severity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +50,59 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
     vectors = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 256)).alias("vector"))
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """Learned from labelled good documents and all others of the learning part, four fifths of all ids."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").where(~held_out())
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    return learn_quality(docs.join(good, "doc_id", "left_semi"), docs)
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score; a fifth of the ids is never learned from."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, quality_model(spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leak_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds, as they stand or with other values."""
+    return benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    found = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def chat_transcripts(turns: DataFrame) -> DataFrame:
+    """One transcript per conversation of ``conv_id, turn, role, text``, and digests of what reads back from it.
+
+    Each turn answers the one before it; repeated turn numbers follow each other by role and text.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    messages = turns.withColumn("message_id", F.row_number().over(order).cast("long"))
+    messages = messages.select(F.col("conv_id").alias("tree_id"), "message_id", (F.col("message_id") - 1).alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    chats = format_replies(messages, best=1)
+    read = read_turns(F.col("formatted"))
+    learned = learned_text(F.col("formatted"), F.col("loss_spans"))
+    spoken = F.concat_ws("", F.transform(read, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    return chats.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size(read).cast("long").alias("n_turns"),
+        F.sha2(spoken, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def severity_grades(spark: SparkSession, folder: str, graded: DataFrame) -> DataFrame:
+    """Every document's expected toxicity grade, learned from ``graded`` ones."""
+    return score_severity(table(spark, folder, "documents"), learn_severity(graded))
