@@ -17,6 +17,21 @@ _OTHER_SPACE = re.compile("[\x1c-\x1f]")
 _KNOWN_WORDS = 1_000_000
 
 
+class _PieceIds(dict):
+    """Ids of lower-case words and runs of marks, each worked out once."""
+
+    def __init__(self, model):
+        self.tokenize = model.tokenize
+        # byte-level BPE spells each byte as a visible character: itself, or one from 256 up
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.spelling = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in visible)}
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
+        self[piece] = ids = np.array([t.id for t in self.tokenize(spelled)], "<u4").tobytes()
+        return ids
+
+
 class WordIds(dict):
     """Ids of text by a lower-casing byte-level BPE whose words end at white space.
 
@@ -37,16 +52,14 @@ class WordIds(dict):
         if steps != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split" or last["type"] != "ByteLevel":
             raise ValueError(f"{file}: not a lower-casing byte-level tokenizer with words split at white space")
         self.words = regex.compile(split["pattern"]["Regex"])
-        # byte-level BPE spells each byte as a visible character: itself, or one from 256 up
-        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in visible]
-        self.spelling = {b: 256 + k for k, b in enumerate(hidden)}
+        self.pieces = _PieceIds(self.model)
 
     def text(self, text: str) -> bytes:
         if _OTHER_SPACE.search(text):
             return self._whole(text)
         if len(self) > _KNOWN_WORDS:
             self.clear()
+            self.pieces.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
     def _whole(self, text: str) -> bytes:
@@ -56,9 +69,9 @@ class WordIds(dict):
         if "<|" in run:  # may spell a special token
             ids = self._whole(run)
         else:
-            plain = unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
-            spelled = (w.encode().decode("latin-1").translate(self.spelling) for w in self.words.findall(plain))
-            ids = np.array([t.id for w in spelled for t in self.model.tokenize(w)], "<u4").tobytes()
+            plain = run.lower() if run.isascii() else unicodedata.normalize("NFC", run).replace("Σ", "σ").lower()
+            # a word of letters alone is one piece already
+            ids = self.pieces[plain] if plain.isascii() and plain.isalpha() else b"".join(map(self.pieces.__getitem__, self.words.findall(plain)))
         self[run] = ids
         return ids
 
