@@ -135,7 +135,10 @@ def _pieces(length: int, gram: int):
 
 def _cut_large_groups(pieces: DataFrame, length: int, group_pieces: int) -> DataFrame:
     """Give the windows of anchors with very many distinct pieces anchors of their own."""
-    large = pieces.select("anchor", "piece_id").distinct().groupBy("anchor").count().where(F.col("count") > group_pieces).select("anchor", F.lit(True).alias("large"))
+    large = pieces.select("anchor", "piece_id").distinct().groupBy("anchor").count().where(F.col("count") > group_pieces)
+    large = stored(large.select("anchor", F.lit(True).alias("large")), "large-groups")
+    if large.isEmpty():
+        return pieces
     pieces = pieces.join(large, "anchor", "left")
     cuts = F.when(F.col("large"), F.sequence(F.lit(0), F.octet_length("piece") - length)).otherwise(F.array(F.lit(-1)))
     pieces = pieces.withColumn("cut", F.explode(cuts))

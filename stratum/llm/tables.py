@@ -18,7 +18,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executor costs only the tasks it was running.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
