@@ -93,14 +93,16 @@ class RunLog:
     def _mirror(self) -> dict[int, dict]:
         if self._records is None:
             ev = self._events()
-            payload = F.struct(*[F.col(c) for c in RUN_LOG.fieldNames()])
+            # of earlier history only each table's last success matters, and the largest id;
+            # error texts stay in the log
+            payload = F.struct(*[F.lit(None).cast("string").alias(c) if c == "error_message" else F.col(c)
+                                 for c in RUN_LOG.fieldNames()])
             latest = ev.groupBy("run_id").agg(F.max_by(payload, F.col(_EVENT)).alias("_r"),
-                                              F.min(_EVENT).alias("_first"))
-            self._records = {}
-            for r in latest.collect():
-                rec = r["_r"].asDict()
-                rec["_own"] = r["_first"] >= 1
-                self._records[int(r["run_id"])] = rec
+                                              (F.min(_EVENT) >= 1).alias("_own")).select("_r.*", "_own")
+            own = latest.where("_own and status = 'success'")
+            last = latest_run_per_table(latest.where("not _own")).withColumn("_own", F.lit(False))
+            top = latest.where(F.col("run_id") == F.lit(ev.agg(F.max("run_id")).first()[0]))
+            self._records = {int(r["run_id"]): r.asDict() for r in own.unionByName(last).unionByName(top).collect()}
         return self._records
 
     @classmethod

@@ -1,9 +1,8 @@
-"""Exact order statistics without sorting or collecting the whole column.
+"""Exact order statistics without sorting or collecting a column.
 
-The k-th smallest value is found by repeated narrowing: approximate quantiles
-bracket the target rank, one count places the bracket, and only the rows inside
-the bracket are kept for the next round.  Once the remaining rows fit in
-``collect_limit`` they are fetched and the answer is read off.
+Two approximate quantiles around the wanted rank serve as pivots.  Counting the
+values below, at and between them tells which part holds the rank; the pivots
+themselves leave the search each round, so it ends at one of them.
 """
 
 from __future__ import annotations
@@ -12,29 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def kth_smallest(df: DataFrame, column: str, k: int, collect_limit: int = 100_000, width: float = 0.002):
+def kth_smallest(df: DataFrame, column: str, k: int, error: float = 0.001):
     """The value of rank ``k`` (0-based) among the non-null values of ``column``."""
-    sub = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
-    remaining = sub.count()
+    rest = df.select(F.col(column).alias("_v")).where(F.col("_v").isNotNull())
+    remaining = rest.count()
     if not 0 <= k < remaining:
         raise IndexError(f"rank {k} outside 0..{remaining - 1}")
-    while remaining > collect_limit:
-        p = (k + 0.5) / remaining
-        lo_p, hi_p = max(0.0, p - width), min(1.0, p + width)
-        lo, hi = sub.approxQuantile("_v", [lo_p, hi_p], width / 4)
-        counts = sub.agg(F.count_if(F.col("_v") < lo).alias("below"),
-                         F.count_if((F.col("_v") >= lo) & (F.col("_v") <= hi)).alias("inside")).first()
-        below, inside = int(counts["below"]), int(counts["inside"])
-        if below <= k < below + inside and inside < remaining:
-            sub = sub.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
-            k -= below
-            remaining = inside
-        else:
-            width *= 4
-            if width >= 1:
+    while True:
+        share = (k + 0.5) / remaining
+        low, high = rest.approxQuantile("_v", [max(0.0, share - 2 * error), min(1.0, share + 2 * error)], error)
+        v = F.col("_v")
+        parts = ((v < low, None), (v == low, low), ((v > low) & (v < high), None), ((v == high) & (v > low), high), (v > high, None))
+        counts = rest.agg(*[F.count_if(part) for part, _ in parts]).first()
+        for (part, value), count in zip(parts, counts):
+            if k < count:
                 break
-    values = sorted(r[0] for r in sub.collect())
-    return values[k]
+            k -= count
+        if value is not None:
+            return value
+        rest, remaining = rest.where(part), count
 
 
 def upper_median(df: DataFrame, column: str):

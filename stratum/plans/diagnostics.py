@@ -23,7 +23,7 @@ from stratum.operators.quality import Check, run_checks
 from stratum.plans import gold
 from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import MONEY_SUM, RAW, RAW_TABLES
-from stratum.plans.silver import SOURCE_POS, customer_rows, latest_order_rows
+from stratum.plans.silver import SOURCE_POS, customer_rows, distinct_lines, latest_order_rows
 from stratum.plans.star import cleaned_layer, first_load, raw_layer
 from stratum.plans.sqltext import cleaned_ctes, missing, negative, number0, star_ctes, ts, with_ctes
 from stratum.runtime import resolve_run_time
@@ -224,7 +224,7 @@ def orphan_fact_rows(cleaned: Mapping[str, DataFrame], dims: gold.Dimensions) ->
     """Candidate lines (latest rule, before dimension joins) and each dimension they fail."""
     orders = latest_order_rows(cleaned["silver_orders"]).select(
         "order_id", "customer_id", F.col("order_purchase_timestamp").alias("_t"))
-    lines = cleaned["silver_order_items"].select("order_id", "order_item_id", "product_id", "seller_id").distinct()
+    lines = distinct_lines(cleaned["silver_order_items"]).select("order_id", "order_item_id", "product_id", "seller_id")
     base = lines.join(orders, "order_id", "inner").withColumn("_dk", date_key(F.col("_t")))
     cust = dims.dim_customers.select("customer_id", F.lit(True).alias("_c"))
     prod = dims.dim_products.select("product_id", F.lit(True).alias("_p"))

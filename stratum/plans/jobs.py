@@ -80,12 +80,13 @@ def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- cleaned layer
 def _silver_job(table: str):
     def job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-        run_time = resolve_run_time(run_time)
-        cleaned = cleaned_layer(RetailExport(spark, source_dir), run_time)
-        return cleaned[table].select(*silver.COLUMNS[table])
+        wh, export = new_warehouse(spark, source_dir, table)
+        cleaned = cleaned_layer(export, resolve_run_time(run_time))
+        res = wh._replace(table, lambda: cleaned[table])
+        return wh.table(table, res.run_id).select(*silver.COLUMNS[table])
 
     job.__name__ = table
-    job.__doc__ = f"The cleaned table ``{table}`` of a first load."
+    job.__doc__ = f"Replace the cleaned table ``{table}``, log the run, and return the table as stored."
     return job
 
 
@@ -127,13 +128,15 @@ def silver_checks(spark: SparkSession, source_dir: str, run_time: dt.datetime |
 # ------------------------------------------------------------------ star layer
 def _dimension_job(table: str):
     def job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
-        cleaned = cleaned_layer(RetailExport(spark, source_dir), resolve_run_time(run_time))
+        wh, export = new_warehouse(spark, source_dir, table)
+        cleaned = cleaned_layer(export, resolve_run_time(run_time))
         silver_table = {"dim_customers": "silver_customers", "dim_products": "silver_products",
                         "dim_sellers": "silver_sellers"}[table]
-        return gold.load_dimension(table, cleaned[silver_table])
+        res = wh._replace(table, lambda: gold.load_dimension(table, cleaned[silver_table]))
+        return wh.table(table, res.run_id)
 
     job.__name__ = table
-    job.__doc__ = f"First load of ``{table}`` with stable surrogate keys."
+    job.__doc__ = f"First load of ``{table}`` with stable surrogate keys, logged and returned as stored."
     return job
 
 
@@ -144,13 +147,25 @@ dim_sellers = _dimension_job("dim_sellers")
 
 def fact_order_items(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """First load of the fact; every cleaned order row joins, so repeated orders fail it."""
-    return first_load(spark, source_dir, run_time, rule="plain").fact
+    return _stored_fact(spark, source_dir, run_time, "plain")
 
 
 def fact_order_items_latest(spark: SparkSession, source_dir: str,
                             run_time: dt.datetime | None = None) -> DataFrame:
     """First load of the fact with each order in its latest source row."""
-    return first_load(spark, source_dir, run_time, rule="latest").fact
+    return _stored_fact(spark, source_dir, run_time, "latest")
+
+
+def _stored_fact(spark: SparkSession, source_dir: str, run_time: dt.datetime | None, rule: str) -> DataFrame:
+    """Write the fact by year, publish it once the gold checks pass, and read it back."""
+    star = first_load(spark, source_dir, run_time, rule=rule)
+    wh, _ = new_warehouse(spark, source_dir, "fact")
+    res = wh._load_fact(star.silver, star.dims, rule)
+    fact = wh.read_fact(res.run_id)
+    run_checks(spark, checks.GOLD_CHECKS, {"fact": fact, "dim_customers": star.dim_customers,
+                                           "dim_products": star.dim_products, "dim_date": star.dim_date}, True)
+    wh.publish({res.table_name: res.run_id})
+    return wh.table(res.table_name)
 
 
 def fact_resolved_customers(spark: SparkSession, source_dir: str,

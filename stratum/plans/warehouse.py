@@ -176,9 +176,11 @@ class Warehouse:
             join_path(self.root, "_published", f"runs-from-{first:012d}"))
 
     # ------------------------------------------------------------------ loads
-    def _replace(self, table: str, build, partition_by=()) -> LoadResult:
+    def _replace(self, table: str, build, partition_by=(), submitted: DataFrame | None = None) -> LoadResult:
+        """Write a new version; the run counts the rows of ``submitted``, or all written."""
         def load(run_id: int) -> dict:
-            return {"rows": self.store.write(table, build(), run_id, partition_by)["rows"]}
+            written = self.store.write(table, build(), run_id, partition_by)["rows"]
+            return {"rows": written if submitted is None else submitted.count()}
 
         out = self.log.audited(table, load)
         return LoadResult(table, "success", int(out["rows"]), out["run_id"])
@@ -256,16 +258,15 @@ class Warehouse:
                                        else insert_if_absent(prev_calendar, calendar, ["date_key"]))]
         dims = (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
                 ("dim_sellers", "silver_sellers"))
-        steps += [lambda t=t, s=silver_t: self._replace(t, lambda: gold.load_dimension(t, sv[s], current(t)))
+        steps += [lambda t=t, s=silver_t: self._replace(t, lambda: gold.load_dimension(t, sv[s], current(t)), submitted=sv[s])
                   for t, silver_t in dims]
         for res in run_concurrently(steps):
             remember(res)
-        new_dims = {t: (self.store.read(t, versions[t]).drop("run_id"), r.rows_loaded)
-                    for t, r in ((r.table_name, r) for r in results) if t in dict(dims)}
+        new_dims = {t: self.store.read(t, versions[t]).drop("run_id") for t, _ in dims}
         dims = gold.Dimensions(
             self.store.read("dim_date", versions["dim_date"]).drop("run_id"),
-            new_dims["dim_customers"][0], new_dims["dim_products"][0], new_dims["dim_sellers"][0],
-            {t: n for t, (_, n) in new_dims.items()},
+            new_dims["dim_customers"], new_dims["dim_products"], new_dims["dim_sellers"],
+            {t: df.count() for t, df in new_dims.items()},
         )
         remember(self._load_fact(sv, dims, rule))
         return results, versions

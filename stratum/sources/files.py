@@ -9,7 +9,6 @@ though a DataFrame has no order.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +35,18 @@ def _detect_format(path: str) -> str:
     return "parquet"
 
 
-def resolve_table_path(source_dir: str, name: str) -> tuple[str, str]:
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever storage Spark reads ``path`` from."""
+    sc = spark.sparkContext
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(sc._jsc.hadoopConfiguration()).exists(where)
+
+
+def resolve_table_path(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     """Find ``name`` in ``source_dir`` as ``name.parquet``, ``name.csv`` or a directory."""
     for suffix, fmt in ((".parquet", "parquet"), (".csv", "csv"), ("", None)):
-        candidate = os.path.join(source_dir, name + suffix)
-        if "://" in source_dir or os.path.exists(candidate):
+        candidate = f"{source_dir.rstrip('/')}/{name}{suffix}"
+        if _exists(spark, candidate):
             return candidate, fmt or _detect_format(candidate)
     raise FileNotFoundError(f"no source table {name!r} under {source_dir}")
 
@@ -125,7 +131,7 @@ def read_export(
 def read_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType,
                keep_position: bool = True) -> DataFrame:
     """Read the export called ``name`` from a directory of exports."""
-    path, fmt = resolve_table_path(source_dir, name)
+    path, fmt = resolve_table_path(spark, source_dir, name)
     return read_export(spark, path, schema, fmt, keep_position)
 
 

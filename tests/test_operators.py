@@ -127,7 +127,7 @@ def test_kth_smallest_matches_sorting(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(4)
     ordered = sorted(v for v in values if v is not None)
     for k in (0, 17, len(ordered) // 2, len(ordered) - 1):
-        assert kth_smallest(df, "x", k, collect_limit=50) == ordered[k]
+        assert kth_smallest(df, "x", k) == ordered[k]
     assert upper_median(df, "x") == ordered[len(ordered) // 2]
 
 
