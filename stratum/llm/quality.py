@@ -52,14 +52,16 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(rows @ self.weights, -30, 30)))
 
 
-def learn_quality(good: DataFrame, unlabelled: DataFrame, sample: int = 20_000, good_share: float | None = None) -> QualityModel:
-    """Fit on at most ``sample`` documents of each table, those with the smallest hash of their ``doc_id``.
+def learn_quality(docs: DataFrame, good: DataFrame, sample: int = 20_000, good_share: float | None = None) -> QualityModel:
+    """Fit on ``docs`` as unlabelled text and on those whose ``doc_id`` is in ``good``.
 
-    The share of good documents among the unlabelled is estimated unless given.
-    Rows with a null ``doc_id`` are left out.  Without good or without
-    unlabelled documents every text scores one half.
+    At most ``sample`` documents of each kind are used, those with the smallest
+    hash of their id.  The share of good documents among all is estimated unless
+    given.  Null ids are left out.  Without good documents every text scores one
+    half.
     """
-    positive, mixed = (_sampled_features(df, sample) for df in (good, unlabelled))
+    ids = docs.select("doc_id")
+    positive, mixed = (_sampled_features(docs, of, sample) for of in (ids.join(good.select("doc_id"), "doc_id", "left_semi"), ids))
     if not len(positive) or not len(mixed):
         return QualityModel(np.zeros(WIDTH), 0.5)
     if good_share is None:
@@ -96,8 +98,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return scored.select(*[F.col(f"`{n}`") for n in names if n != "score"], "score")
 
 
-def _sampled_features(docs: DataFrame, sample: int) -> np.ndarray:
-    chosen = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+def _sampled_features(docs: DataFrame, ids: DataFrame, sample: int) -> np.ndarray:
+    chosen = ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``sample`` ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

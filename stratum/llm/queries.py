@@ -55,8 +55,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """Learned from labelled good documents and all others of the learning part, four fifths of all ids."""
     docs = table(spark, folder, "documents").select("doc_id", "text").where(~held_out())
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    return learn_quality(docs.join(good, "doc_id", "left_semi"), docs)
+    return learn_quality(docs, table(spark, folder, "labels").where("quality = 1"))
 
 
 def held_out() -> Column:
