@@ -23,7 +23,6 @@ LEAST_QUALITY = 0.3
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that don't look like the trusted ones."""
-    # the added column's name must not meet one of the table's
     scored = score_quality(docs, queries.quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
