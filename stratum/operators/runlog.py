@@ -4,7 +4,8 @@ Each load appends a ``running`` record when it starts and a final record
 (``success`` with the rows submitted and, for incremental loads, the new
 high-water mark; or ``failed`` with the error) when it ends.  Records are small
 Parquet files appended to one folder; the log view keeps the latest record of
-each run.  Nothing is ever rewritten in place.
+each run.  Nothing is ever rewritten in place; a compaction writes new files that
+readers then use instead of the old ones.
 """
 
 from __future__ import annotations
@@ -36,6 +37,13 @@ RUN_LOG = T.StructType(
 )
 
 _EVENT = "_event"
+_COMPACTED = "compacted-"
+_COVERED = "covered-by-"  # lists the folders that a compaction replaces
+
+
+def run_period() -> F.Column:
+    """The calendar month a run started in, as ``yyyy-MM``."""
+    return F.substring(F.col("run_started_at").cast("string"), 1, 7)
 
 
 def _now() -> dt.datetime:
@@ -113,8 +121,46 @@ class RunLog:
         rows.withColumn(_EVENT, F.lit(0).cast("long")).coalesce(1).write.parquet(join_path(path, "seed"))
         return log
 
-    def _events(self) -> DataFrame:
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(self.path)
+    def _folders(self, path: str) -> list[str]:
+        """Names of the completely written folders in ``path``."""
+        sc = self.spark.sparkContext
+        where = sc._jvm.org.apache.hadoop.fs.Path(path)
+        found = where.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(
+            sc._jvm.org.apache.hadoop.fs.Path(where, "*/_SUCCESS"))
+        return sorted(f.getPath().getParent().getName() for f in found or [])
+
+    def _current(self) -> list[str]:
+        """The folders that hold the log: the last compaction and all records it doesn't cover."""
+        folders = self._folders(self.path)
+        compacted = [f for f in folders if f.startswith(_COMPACTED)]
+        if not compacted:
+            return folders
+        covered = self.spark.read.parquet(join_path(self.path, _COVERED + compacted[-1]))
+        gone = {r[0] for r in covered.collect()}
+        return [f for f in folders if f not in gone and not f.startswith(_COVERED)]
+
+    def _events(self, folders: list[str] | None = None) -> DataFrame:
+        paths = [join_path(self.path, f) for f in (folders or self._current())]
+        schema = T.StructType([*RUN_LOG.fields, T.StructField(_EVENT, T.LongType())])
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def compact(self) -> None:
+        """Rewrite the log into one file per month of ``run_started_at``.
+
+        Every record is kept as it is, so readers see the same runs.  They turn to
+        the new files once those are complete; until then, and if the compaction
+        stops midway, they read the old ones.  Records written meanwhile are not
+        covered and stay on their own until the next compaction.  Folders that are
+        covered are left for the storage's own clean-up.
+        """
+        folders = self._current()
+        if [f for f in folders if f.startswith(_COMPACTED)] == folders:
+            return
+        name = f"{_COMPACTED}{_now():%Y%m%d%H%M%S%f}"
+        covered = self.spark.createDataFrame([(f,) for f in folders], "folder string")
+        covered.coalesce(1).write.parquet(join_path(self.path, _COVERED + name))
+        events = self._events(folders).withColumn("period", run_period())
+        events.repartition("period").write.partitionBy("period").parquet(join_path(self.path, name))
 
     def runs(self) -> DataFrame:
         """One row per run: its latest record."""

@@ -78,6 +78,13 @@ def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -------------------------------------------------------------- cleaned layer
+def run_log_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run log after its records were rewritten into one file per month."""
+    wh, _ = new_warehouse(spark, source_dir, "run-log")
+    wh.log.compact()
+    return wh.log.runs().withColumn("period", runlog.run_period())
+
+
 def _silver_job(table: str):
     def job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
         wh, export = new_warehouse(spark, source_dir, table)

@@ -18,19 +18,24 @@ from stratum.functions.text import strip_lower
 from stratum.plans.bronze import INGESTED_AT, null_missing_text
 from stratum.plans.schemas import RAW
 from stratum.runtime import join_path
+from stratum.sources.files import resolve_table_path
 
 EPOCH = "1970-01-01 00:00:00"
 
 
-def file_stream(spark: SparkSession, folder: str, export: str, glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the export files arriving in ``folder``."""
-    reader = spark.readStream.schema(RAW[export])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+def export_stream(spark: SparkSession, source_dir: str, export: str) -> DataFrame:
+    """A stream over one export table: Parquet or headered CSV, files or folders of files.
+
+    CSV columns are bound by header name, as in the batch reader.
+    """
+    path, fmt = resolve_table_path(spark, source_dir, export)
+    # a pattern, so that a single file is as good as a folder
+    files = f"{path[:-1]}[{path[-1]}]"
+    if fmt == "parquet":
+        return spark.readStream.schema(RAW[export]).parquet(files)
+    header = spark.read.option("header", True).csv(path).schema
+    rows = spark.readStream.schema(header).option("header", True).option("escape", '"').csv(files)
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW[export].fields])
 
 
 def _run(writer, available_now: bool = True):
@@ -145,29 +150,28 @@ def _scratch(spark: SparkSession, purpose: str) -> tuple[str, str]:
 def stream_bronze_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order export files of ``source_dir`` into a raw orders table; return it."""
     table, ckpt = _scratch(spark, "stream-bronze-orders")
-    ingest_orders(file_stream(spark, source_dir, "src_orders", "src_orders*.parquet"), table, ckpt)
+    ingest_orders(export_stream(spark, source_dir, "src_orders"), table, ckpt)
     return read_sink(spark, table)
 
 
 def stream_order_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct order row of the order stream once."""
     table, ckpt = _scratch(spark, "stream-order-dedup")
-    dedup_orders(file_stream(spark, source_dir, "src_orders", "src_orders*.parquet"), table, ckpt)
+    dedup_orders(export_stream(spark, source_dir, "src_orders"), table, ckpt)
     return read_sink(spark, table)
 
 
 def stream_hourly_order_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per purchase hour and status from the order stream."""
     out, ckpt = _scratch(spark, "stream-hourly-counts")
-    run_hourly_order_counts(file_stream(spark, source_dir, "src_orders", "src_orders*.parquet"), out, ckpt)
+    run_hourly_order_counts(export_stream(spark, source_dir, "src_orders"), out, ckpt)
     return latest_published(spark, out)
 
 
 def stream_running_seller_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running revenue and lines per seller from the order-line stream."""
     out, ckpt = _scratch(spark, "stream-seller-revenue")
-    run_running_seller_revenue(file_stream(spark, source_dir, "src_order_items", "src_order_items*.parquet"),
-                               out, ckpt)
+    run_running_seller_revenue(export_stream(spark, source_dir, "src_order_items"), out, ckpt)
     return latest_published(spark, out)
 
 

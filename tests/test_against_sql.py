@@ -3,7 +3,7 @@
 import pytest
 
 from stratum.operators import runlog
-from stratum.plans import diagnostics, gold, jobs, reports, silver
+from stratum.plans import diagnostics, gold, history, jobs, reports, silver
 from stratum.streaming import orders as streams
 
 from .compare import assert_same
@@ -52,6 +52,8 @@ CASES = [
     (diagnostics.fact_constraint_violations_job, diagnostics.FACT_CONSTRAINT_VIOLATIONS_SQL),
     (diagnostics.orphan_fact_rows_job, diagnostics.ORPHAN_FACT_ROWS_SQL),
     (diagnostics.cleaning_rejects_job, diagnostics.CLEANING_REJECTS_SQL),
+    (history.fulfilment_stage_times_job, history.FULFILMENT_STAGE_TIMES_SQL),
+    (history.customer_place_history_job, history.CUSTOMER_PLACE_HISTORY_SQL),
     (streams.stream_hourly_order_counts_job, streams.STREAM_HOURLY_ORDER_COUNTS_SQL),
     (streams.stream_order_dedup_job, streams.STREAM_ORDER_DEDUP_SQL),
     (streams.stream_running_seller_revenue_job, streams.STREAM_RUNNING_SELLER_REVENUE_SQL),
@@ -62,7 +64,8 @@ CASES = [
 ODD_CASES = [c for c in CASES if c[0].__name__.startswith(("silver_", "run_history", "last_watermark", "late_", "order_status", "payment_type",
                                                             "repeat_", "monthly_cohort", "installment",
                                                             "duplicate_", "skipped_", "order_payment", "cleaning_",
-                                                            "category_", "customer_multi", "stream_"))]
+                                                            "category_", "customer_multi", "customer_place", "fulfilment_",
+                                                            "stream_"))]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
