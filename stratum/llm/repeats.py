@@ -45,7 +45,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_piec
     shared = shared.groupBy("text_id").agg(F.collect_list("anchor").alias("anchors"))
     firsts = docs.where("doc_id is not null").groupBy("text_id", "text_id2").agg(F.min("doc_id").alias("first_id"))
     marks = stored(firsts.join(shared, "text_id", "left"), "shared-anchors")
-    # one shuffle of the texts by these two columns serves both joins
     marked = docs.join(marks, ["text_id", "text_id2"])
     pieces = marked.where("doc_id = first_id and anchors is not null").select("doc_id", "text_id", "text_id2", "text", "anchors")
     pieces = pieces.mapInArrow(_pieces(length, gram), "doc_id long, text_id long, text_id2 long, at int, anchor long, piece binary")
@@ -55,6 +54,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_piec
     solved = by_groups(distinct, "anchor", _earliest(length), "anchor long, piece_id long, first int, windows int, low long")
     spans = small.drop("piece").join(solved, ["anchor", "piece_id"]).where("low < doc_id")
     spans = spans.groupBy("text_id", "text_id2").agg(F.collect_list(F.struct((F.col("at") + F.col("first")).alias("at"), "windows")).alias("spans"))
+    spans = stored(spans, "repeated-spans")
     found = docs.join(marks.drop("anchors").join(spans, ["text_id", "text_id2"], "left"), ["text_id", "text_id2"], "left")
     found = found.select("doc_id", "text", (F.col("first_id") < F.col("doc_id")).alias("copied"), F.when(F.col("doc_id").isNotNull(), F.col("spans")).alias("spans"))
     return found.mapInArrow(_removed(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -11,15 +11,25 @@ from pyspark.sql import DataFrame
 from stratum.runtime import scratch_dir
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     The plan behind it runs once, later steps start from the files, and a lost
-    executor costs only the tasks it was running.
+    executor costs only the tasks it was running.  Nothing reads the shuffle
+    files of that plan again, so Spark removes them as soon as it has ended.
     """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[tuple[int, list[bytes]]]:
