@@ -49,10 +49,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_piec
     pieces = marked.where("doc_id = first_id and anchors is not null").select("doc_id", "text_id", "text_id2", "text", "anchors")
     pieces = pieces.mapInArrow(_pieces(length, gram), "doc_id long, text_id long, text_id2 long, at int, anchor long, piece binary")
     pieces = stored(pieces.withColumn("piece_id", F.xxhash64("piece")), "pieces")
-    small = _cut_large_groups(pieces, length, group_pieces)
-    distinct = small.groupBy("anchor", "piece_id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("piece").alias("piece"))
-    solved = by_groups(distinct, "anchor", _earliest(length), "anchor long, piece_id long, first int, windows int, low long")
-    spans = small.drop("piece").join(solved, ["anchor", "piece_id"]).where("low < doc_id")
+    distinct = stored(_distinct(pieces), "distinct-pieces")
+    large = distinct.groupBy("anchor").count().where(F.col("count") > group_pieces)
+    large = stored(large.select("anchor"), "large-groups")
+    if not large.isEmpty():
+        cut = _single_windows(pieces.join(large, "anchor"), length)
+        pieces = pieces.join(large, "anchor", "left_anti").unionByName(cut)
+        distinct = distinct.join(large, "anchor", "left_anti").unionByName(_distinct(cut))
+    solved = stored(by_groups(distinct, "anchor", _earliest(length), "anchor long, piece_id long, first int, windows int, low long"), "earliest")
+    spans = pieces.drop("piece").join(solved, ["anchor", "piece_id"]).where("low < doc_id")
     spans = spans.groupBy("text_id", "text_id2").agg(F.collect_list(F.struct((F.col("at") + F.col("first")).alias("at"), "windows")).alias("spans"))
     spans = stored(spans, "repeated-spans")
     found = docs.join(marks.drop("anchors").join(spans, ["text_id", "text_id2"], "left"), ["text_id", "text_id2"], "left")
@@ -133,20 +138,16 @@ def _pieces(length: int, gram: int):
     return run
 
 
-def _cut_large_groups(pieces: DataFrame, length: int, group_pieces: int) -> DataFrame:
-    """Give the windows of anchors with very many distinct pieces anchors of their own."""
-    large = pieces.select("anchor", "piece_id").distinct().groupBy("anchor").count().where(F.col("count") > group_pieces)
-    large = stored(large.select("anchor", F.lit(True).alias("large")), "large-groups")
-    if large.isEmpty():
-        return pieces
-    pieces = pieces.join(large, "anchor", "left")
-    cuts = F.when(F.col("large"), F.sequence(F.lit(0), F.octet_length("piece") - length)).otherwise(F.array(F.lit(-1)))
-    pieces = pieces.withColumn("cut", F.explode(cuts))
-    whole = F.col("cut") < 0
-    window = F.when(whole, F.col("piece")).otherwise(F.substring("piece", F.col("cut") + 1, F.lit(length)))
-    pieces = pieces.withColumn("piece", window).withColumn("at", F.when(whole, F.col("at")).otherwise(F.col("at") + F.col("cut")))
-    own = F.xxhash64("piece")
-    return pieces.withColumn("anchor", F.when(whole, F.col("anchor")).otherwise(own)).withColumn("piece_id", F.when(whole, F.col("piece_id")).otherwise(own)).drop("cut", "large")
+def _distinct(pieces: DataFrame) -> DataFrame:
+    """Each anchor's different pieces, with the first and the last document that hold them."""
+    return pieces.groupBy("anchor", "piece_id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("piece").alias("piece"))
+
+
+def _single_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Pieces cut into single windows, each with an anchor of its own."""
+    pieces = pieces.withColumn("cut", F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)))
+    pieces = pieces.withColumn("piece", F.substring("piece", F.col("cut") + 1, F.lit(length))).withColumn("at", F.col("at") + F.col("cut"))
+    return pieces.withColumn("anchor", F.xxhash64("piece")).withColumn("piece_id", F.col("anchor")).drop("cut")
 
 
 def _earliest(length: int):
