@@ -28,20 +28,26 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id; rows that share an id are told apart."""
+    # stored, as a row's number must not change between readings
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    left = remove_repeats(docs).where("n_removed > 0 and doc_id is not null")
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    left = remove_repeats(docs.withColumn("has_text", F.col("text").isNotNull()), carried=[*others, "has_text"])
     # a cut inside a character leaves bytes that are no text
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = left.select("doc_id", F.regexp_replace(text, "�", "").alias("cut"))
-    merged = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("cut", "text"))
-    merged = merged.withColumn("n_chars", F.length("text").cast("long"))
-    return merged.where("cut is null or trim(cut) <> ''").select(docs.columns)
+    cut = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    is_cut = F.col("n_removed") > 0
+    left = left.withColumn("text", F.when(is_cut, cut).when(F.col("has_text"), F.col("kept").cast("string")))
+    left = left.withColumn("n_chars", F.length("text").cast("long"))
+    return left.where(~is_cut | (F.trim("text") != "")).select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ suffix array over the distinct pieces tells which windows are equal.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +23,23 @@ _ANCHOR = np.uint64((1 << 48) - 1)
 _LONGEST_RUN = 512
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_pieces: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_pieces: int = 20_000, carried: Sequence[str] = ()) -> DataFrame:
     """The documents without what smaller ids already say: ``doc_id, kept, n_bytes, n_removed, n_spans``.
 
     A byte goes if some ``length``-byte string over it also starts in a document
     with a smaller ``doc_id``; strings are judged on the input.  ``kept`` is the
     rest as bytes (it may hold parts of a character).  Null texts are empty, and
     rows with a null ``doc_id`` neither lose nor repeat anything.  Rows that
-    repeat a ``doc_id`` don't count as earlier than each other.  Other columns
-    are ignored.
+    repeat a ``doc_id`` don't count as earlier than each other.  The columns
+    ``carried`` follow each row unchanged, others are ignored.
 
     ``gram`` is the length of anchors.  Anchors with more than ``group_pieces``
     distinct pieces, such as the edges of a passage in very many documents, are
     cut into single windows, which spread over all tasks.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *(F.col(c).alias(f"carried_{c}") for c in carried))
+    along = [f"carried_{c}" for c in carried]
+    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in along)
     docs = docs.select("*", F.xxhash64("text").alias("text_id"), F.xxhash64(F.lit(1), "text").alias("text_id2"))
     buckets = 4 * docs.rdd.getNumPartitions()
     anchored = docs.where(F.octet_length("text") >= length).mapInArrow(_anchors(length, gram, buckets), "bucket int, anchors binary, texts binary")
@@ -61,8 +63,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_piec
     spans = spans.groupBy("text_id", "text_id2").agg(F.collect_list(F.struct((F.col("at") + F.col("first")).alias("at"), "windows")).alias("spans"))
     spans = stored(spans, "repeated-spans")
     found = docs.join(marks.drop("anchors").join(spans, ["text_id", "text_id2"], "left"), ["text_id", "text_id2"], "left")
-    found = found.select("doc_id", "text", (F.col("first_id") < F.col("doc_id")).alias("copied"), F.when(F.col("doc_id").isNotNull(), F.col("spans")).alias("spans"))
-    return found.mapInArrow(_removed(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    found = found.select("doc_id", "text", (F.col("first_id") < F.col("doc_id")).alias("copied"), F.when(F.col("doc_id").isNotNull(), F.col("spans")).alias("spans"), *along)
+    left = found.mapInArrow(_removed(length, along), f"doc_id long, kept binary, n_bytes long, n_removed long, n_spans long{kinds}")
+    return left.withColumnsRenamed(dict(zip(along, carried)))
 
 
 def _anchor_runs(text: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -235,7 +238,7 @@ def _repeating(pieces: list[bytes], length: int) -> Iterator[tuple[int, int, byt
             yield int(i), int(first), pieces[i][first:first + b - a + length - 1]
 
 
-def _removed(length: int):
+def _removed(length: int, along: list[str]):
     """Each text without the bytes under its repeated windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,8 +267,8 @@ def _removed(length: int):
                     removed.append(int(gone.sum()))
                     count.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(texts)), pa.array(kept, pa.binary()), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(count, pa.int64())],
-                    ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
+                    [batch.column("doc_id").slice(first, len(texts)), pa.array(kept, pa.binary()), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(count, pa.int64()), *(batch.column(c).slice(first, len(texts)) for c in along)],
+                    ["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *along],
                 )
 
     return run

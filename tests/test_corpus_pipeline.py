@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import corpus_pipeline
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    passage = "these many words stand here again and again in just the same order as before"
+    rows = [(1, f"start {passage}", "a"), (2, f"{passage} north wind", "b"), (2, f"{passage} north wind", "c"), (2, f"other things first, then {passage} and the rest", "d"),
+            (3, None, "e"), (None, "no id here", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.near_dedup(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.source for r in kept.collect()) in (["a", "b", "d", "e", "f"], ["a", "c", "d", "e", "f"])
+    docs = docs.selectExpr("*", "length(text) as n_chars")
+    left = corpus_pipeline.repeated_passages(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r.source: (r.doc_id, r.text) for r in left.collect()} == {
+        "a": (1, rows[0][1]), "b": (2, " north wind"), "c": (2, " north wind"), "d": (2, "other things first, then and the rest"), "e": (3, None), "f": (None, "no id here")}
+    assert left.count() == len(rows)
