@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from math import e, log
 
@@ -24,15 +25,33 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+ARTICLES = ("article", "main")
 # Elements that never hold article text.
-APART = frozenset("aside button canvas dialog footer form head header iframe input menu nav noscript object script select style svg template textarea title".split())
-# Words in class, id or role that mark what surrounds an article.
+NEVER = frozenset("button canvas head iframe input noscript object script select style svg template textarea title".split())
+# Elements that stand apart from an article, unless they hold most of the page's text.
+APART = frozenset("aside dialog footer form header menu nav".split())
+# Words in class, id or role that mark the same.
 MARKED = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
+# Words that may stand beside them in one name, as in site-header; no-sidebar marks nothing.
+BESIDE = frozenset("area bar block bottom box buttons consent container form global icons left links list main page posts primary right secondary section site top wrapper".split())
+# What readers say may be longer than the article.
+REPLIES = re.compile(r"comments?|disqus|replies")
 _ENDS_PARAGRAPH = BLOCKS - {"body", "html"}
 
 
+@lru_cache(10_000)
+def _marks(names: str) -> re.Pattern | None:
+    """The pattern that one of the names in an attribute fits as a whole, if any."""
+    for name in names.lower().split():
+        words = [word for word in re.split(r"[-_]+", name) if word and not word.isdigit()]
+        marked = [word for word in words if MARKED.fullmatch(word)]
+        if marked and all(word in BESIDE or word in marked for word in words):
+            return REPLIES if any(map(REPLIES.fullmatch, marked)) else MARKED
+    return None
+
+
 class Element:
     __slots__ = ("tag", "parent", "characters", "tags", "link_characters", "link_tags", "children", "first", "last", "density")
 
@@ -44,20 +63,59 @@ class Element:
 
 
 class _Page(HTMLParser):
-    """Elements with their counts, and the text in blocks; what stands apart from articles is skipped."""
+    """Elements with their counts, and the text in blocks; what stands apart from articles is skipped.
+
+    ``apart`` counts the characters outside links of each element that stands
+    apart, by the number of its tag; those numbered in ``opened`` are read.
+    """
 
-    def __init__(self):
+    def __init__(self, opened: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None, 0)
         self.links = 0  # open links
         self.blocks: list[str] = []
         self.text: list[str] = []
         self.skipped: list[str] = []  # open elements from the outermost skipped one on
+        self.begun: list[tuple[int, int]] = []  # their numbers, and the plain characters before them
+        self.mute = 0  # those of them whose text isn't plain
+        self.opened, self.number, self.plain = opened, 0, 0
+        self.apart: dict[int, int] = {}
+        self.replies: set[int] = set()
+        self.outside: set[int] = set()  # those in no article or main element
+        self.within = 0  # open article and main elements
+        self.has_article = False
+
+    def skip(self, tag: str) -> None:
+        if tag not in VOID:
+            self.skipped.append(tag)
+            self.begun.append((self.number, self.plain))
+            self.mute += tag == "a" or tag in NEVER
+
+    def unskip(self) -> str:
+        tag, (number, before) = self.skipped.pop(), self.begun.pop()
+        self.mute -= tag == "a" or tag in NEVER
+        if number in self.apart:
+            self.apart[number] = self.plain - before
+        return tag
+
+    def stands_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in NEVER or tag in ("html", "body"):
+            return tag in NEVER
+        marks = [found for k, v in attrs if k in ("class", "id", "role") and v and (found := _marks(v))]
+        if not marks and tag not in APART:
+            return False
+        self.apart[self.number] = 0
+        if not self.within and not any(tag in ARTICLES for tag in self.skipped):
+            self.outside.add(self.number)
+        if REPLIES in marks:
+            self.replies.add(self.number)
+        return self.number not in self.opened
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.number += 1
+        apart = self.stands_apart(tag, attrs)
         if self.skipped:
-            if tag not in VOID:
-                self.skipped.append(tag)
+            self.skip(tag)
             return
         if tag in BLOCKS:
             self.end_block()
@@ -67,15 +125,15 @@ class _Page(HTMLParser):
             self.leave("li", frozenset(("ul", "ol", "menu")))
         if tag == "br":
             self.text.append(" ")
-        if tag in APART or (tag not in ("html", "body") and any(k in ("class", "id", "role") and v and MARKED.search(v.lower()) for k, v in attrs)):
-            if tag not in VOID:
-                self.skipped.append(tag)
+        if apart:
+            self.skip(tag)
         elif tag not in BLOCKS:
             self.open.tags += 1
             if tag == "a":
                 self.links += 1
                 self.open.link_tags += 1
         elif tag not in ("html", "body"):
+            self.within += tag in ARTICLES
             child = Element(tag, self.open, len(self.blocks))
             self.open.children.append(child)
             self.open = child
@@ -83,10 +141,11 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
             if tag in self.skipped:
-                while self.skipped.pop() != tag:
+                while self.unskip() != tag:
                     pass
             elif tag in ("article", "body", "html", "main"):
-                self.skipped.clear()  # never closed
+                while self.skipped:  # never closed
+                    self.unskip()
             return
         if tag in BLOCKS:
             self.end_block()
@@ -110,6 +169,9 @@ class _Page(HTMLParser):
     def shut(self) -> None:
         done = self.open
         done.last = len(self.blocks)
+        if done.tag in ARTICLES:
+            self.within -= 1
+            self.has_article |= done.characters > 0
         self.open = up = done.parent
         up.characters += done.characters
         up.tags += done.tags + 1
@@ -117,9 +179,10 @@ class _Page(HTMLParser):
         up.link_tags += done.link_tags
 
     def handle_data(self, data: str) -> None:
+        size = len(data.strip())
+        self.plain += size * (not self.mute and not self.links)
         if not self.skipped:
             self.text.append(data)
-            size = len(data.strip())
             self.open.characters += size
             self.open.link_characters += size * (self.links > 0)
 
@@ -132,6 +195,8 @@ class _Page(HTMLParser):
 
     def end(self) -> None:
         self.close()
+        while self.skipped:
+            self.unskip()
         self.end_block()
         while self.open.parent:
             self.shut()
@@ -148,11 +213,24 @@ def _density(element: Element, body: Element) -> float:
     return characters / tags * log(characters / max(1, linked) * tags / max(1, element.link_tags)) / log(base)
 
 
-def main_text(html: str) -> str:
-    """The article of a page: white space in a block as one space, blocks joined by an empty line."""
+def _read(html: str) -> _Page:
+    """The page without what stands apart, but with such elements as hold most of its text."""
     page = _Page()
     page.feed(html)
     page.end()
+    # beside a marked article nothing else is read, and replies only where there is nothing else
+    able = page.apart.keys() - page.outside if page.has_article else page.apart.keys()
+    opened = frozenset(n for n in able if (plain := page.apart[n]) and (plain == page.plain if n in page.replies else 2 * plain > page.plain))
+    if opened:
+        page = _Page(opened)
+        page.feed(html)
+        page.end()
+    return page
+
+
+def main_text(html: str) -> str:
+    """The article of a page: white space in a block as one space, blocks joined by an empty line."""
+    page = _read(html)
     order = [page.root]
     for element in order:
         element.density = _density(element, page.root)
@@ -161,7 +239,7 @@ def main_text(html: str) -> str:
     path = [chosen]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for tag in ("article", "main"):
+    for tag in ARTICLES:
         if marked := [element for element in path if element.tag == tag]:
             chosen = marked[-1]
             break
