@@ -9,6 +9,7 @@ families found this way are then compared exactly, on full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +44,10 @@ def near_duplicates(
 
     A pair at the bound itself is missed by one tree with probability
     1 - ``percent``/100 and by all with that power ``trees``.  ``node_rows``
-    bounds the sets compared in one task: a node above it branches on a second
-    token and is then cut by chance (another cut in every tree), a family above
-    it is compared block by block.
+    bounds the sets compared at once: a node above it branches on further tokens,
+    two at a time, so that at 80 percent a tree's misses rise from 0.2 to 0.25 at
+    most, however deep it goes.  A node that tokens hardly split, and a family
+    above the bound, are compared block by block.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = stored(docs.mapInArrow(_sketcher(words, trees), "doc_id long, n_shingles long, set_id binary, path array<long>, sketch binary"), "sketches")
@@ -53,7 +55,7 @@ def near_duplicates(
     # every id of a set links to its smallest id, so repeated ids join their sets as well
     sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("path", "sketch")).alias("of"))
     sets = sets.select("doc_id", "set_id", "of.path", "of.sketch")
-    families = components(stored(_similar_in_nodes(sets, percent, trees, node_rows), "similar"))
+    families = components(stored(_similar_in_nodes(sets, percent, node_rows), "similar"))
     links = _confirmed(docs, known, families, words, percent, node_rows)
     repeated = known.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
     others = known.join(repeated.select("doc_id", "a"), "doc_id").select("a", F.col("set_id").alias("b"))
@@ -77,7 +79,7 @@ def _sketcher(words: int, trees: int):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles))
                 low = _minima(shingles)
-                paths.append(low[: 2 * trees].view(np.int64))
+                paths.append(low[:trees].view(np.int64))
                 sketches.append((low >> np.uint64(40)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(paths, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
@@ -101,15 +103,10 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _similar_in_nodes(sets: DataFrame, percent: int, trees: int, node_rows: int) -> DataFrame:
+def _similar_in_nodes(sets: DataFrame, percent: int, node_rows: int) -> DataFrame:
     """Links that join what looks similar within each tree's nodes; at most one per set and node."""
-    steps = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
-        t.alias("tree"), F.element_at("path", t * 2 + 1).alias("first"), F.element_at("path", t * 2 + 2).alias("second")))
-    placed = sets.select("set_id", "sketch", F.inline(steps)).withColumn("node", F.xxhash64("tree", "first"))
-    placed = _branch(placed, F.xxhash64("node", "second"), node_rows)
-    large = placed.groupBy("node").count().where(F.col("count") > node_rows)
-    cut = F.xxhash64("set_id", "tree") % F.ceil(F.col("count") / (node_rows / 2))
-    placed = placed.join(large, "node", "left").withColumn("node", F.when(F.col("count").isNull(), F.col("node")).otherwise(F.xxhash64("node", cut)))
+    placed = sets.select("set_id", "sketch", F.posexplode("path").alias("tree", "first"))
+    placed = _small_nodes(placed.select(F.xxhash64("tree", "first").alias("node"), "tree", "set_id", "sketch"), node_rows)
     # three and a half standard errors below the bound
     share = percent / 100
     least = share - 3.5 * (share * (1 - share) / _SKETCH) ** 0.5
@@ -125,10 +122,40 @@ def _similar_in_nodes(sets: DataFrame, percent: int, trees: int, node_rows: int)
     return by_groups(placed.select("node", "set_id", "sketch"), "node", solve, "a binary, b binary").distinct()
 
 
-def _branch(placed: DataFrame, deeper, node_rows: int) -> DataFrame:
-    """Send the sets of nodes above ``node_rows`` one token further down their paths."""
-    large = placed.groupBy("node").count().where(F.col("count") > node_rows).select("node", F.lit(True).alias("large"))
-    return placed.join(large, "node", "left").withColumn("node", F.when(F.col("large"), deeper).otherwise(F.col("node"))).drop("large")
+def _small_nodes(placed: DataFrame, node_rows: int) -> DataFrame:
+    """``node, set_id, sketch`` with at most about ``node_rows`` sets a node.
+
+    A larger node sends each set to two children as long as that halves the pairs
+    to compare; otherwise its blocks meet pair by pair, which loses no pair.
+    """
+    done: list[DataFrame] = []
+    columns = ["node", "set_id", "sketch"]
+    for step in range(1, _SKETCH - 2, 2):
+        large = stored(placed.groupBy("node").count().where(F.col("count") > node_rows), "large-nodes")
+        if large.isEmpty():
+            break
+        done.append(placed.join(large, "node", "left_anti").select(columns))
+        placed = stored(placed.join(large, "node"), "large-sets")
+        # the tree's own order is the one that no step comes to
+        tokens = [F.expr(f"substring(sketch, (tree + {step + k}) % {_SKETCH} + 1, 1)") for k in (0, 1)]
+        children = placed.withColumn("child", F.explode(F.array(*(F.xxhash64("node", F.lit(k), token) for k, token in enumerate(tokens)))))
+        sizes = children.groupBy("node", "count", "child").agg(F.count("*").cast("double").alias("own"))
+        halved = F.sum(F.col("own") * F.col("own")) * 2 <= F.col("count").cast("double") * F.col("count")
+        split = stored(sizes.groupBy("node", "count").agg(halved.alias("halved")).where("halved").select("node"), "split-nodes")
+        done.append(_in_blocks(placed.join(split, "node", "left_anti"), node_rows).select(columns))
+        placed = children.join(split, "node").select(F.col("child").alias("node"), "tree", "set_id", "sketch")
+    else:
+        sizes = placed.groupBy("node").count()
+        placed = _in_blocks(placed.join(sizes, "node"), node_rows)
+    return reduce(DataFrame.unionByName, done, placed.select(columns))
+
+
+def _in_blocks(placed: DataFrame, node_rows: int) -> DataFrame:
+    """Nodes cut into blocks of half of ``node_rows``, with a node for every two of them."""
+    blocks = F.ceil(F.col("count") * 2 / node_rows)
+    own = F.pmod(F.xxhash64("set_id"), blocks)
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: F.xxhash64("node", F.least(own, b), F.greatest(own, b)))
+    return placed.select(F.explode(pairs).alias("node"), "set_id", "sketch")
 
 
 def spanning(count: int, similar) -> list[tuple[int, int]]:

@@ -51,6 +51,14 @@ def test_near_copies_match_all_pairs(spark, node_rows):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_pairs_that_share_a_long_boilerplate_are_all_found(spark):
+    # each pair shares 80 of 100 words, 56 of them with all other texts
+    words = lambda name, count: [f"{name}x{i}" for i in range(count)]
+    texts = [" ".join(words("all", 56) + words(f"pair{n // 2}", 24) + words(f"own{n}", 10)) for n in range(400)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=1, node_rows=32).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n - n % 2 for n in range(400)}
+
+
 def test_near_copies_of_odd_rows(spark):
     rows = [(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "d e f"), (2, "d e f"), (3, None), (4, "")]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
