@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratum.llm.centroids import cluster_vectors
 from stratum.llm.chat import format_replies, learned_text, read_turns
 from stratum.llm.decontamination import benchmark_leaks
 from stratum.llm.html_text import extract_main_text
 from stratum.llm.near_duplicates import near_duplicates
 from stratum.llm.packing import pack
+from stratum.llm.personal_data import find_personal_data
 from stratum.llm.quality import QualityModel, learn_quality, score_quality
 from stratum.llm.repeats import remove_repeats
+from stratum.llm.token_alignment import align_tokens, count_links
 from stratum.llm.token_pieces import token_pieces
 from stratum.llm.top_k import top_k
 from stratum.llm.toxicity import learn_severity, score_severity
@@ -105,3 +108,45 @@ def chat_transcripts(turns: DataFrame) -> DataFrame:
 def severity_grades(spark: SparkSession, folder: str, graded: DataFrame) -> DataFrame:
     """Every document's expected toxicity grade, learned from ``graded`` ones."""
     return score_severity(table(spark, folder, "documents"), learn_severity(graded))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place among sixteen clusters, on components in steps of 1/64."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = vectors.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x * 64)).alias("vector"))
+    members, clusters = cluster_vectors(vectors, clusters=16, rounds=3, dimensions=64)
+    clusters = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    members = members.join(F.broadcast(clusters), "cluster")  # sixteen rows
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    written = ["email", "ip", "card", "phone"]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return find_personal_data(table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in written),
+        F.sha2(listed(of(*written)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How two tokenizers' ids line up in every document, and how common their links are in all."""
+    files = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
