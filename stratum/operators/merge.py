@@ -1,9 +1,9 @@
 """Keyed upsert and insert-if-absent on immutable Parquet tables.
 
-Plain Parquet has no ``MERGE``.  An upsert is therefore a full outer join of the
-current table version with the new source rows, choosing every column with presence
-flags, written as a **new** version; the previous version stays readable until the
-new one is published.  This assumes one writer per table.
+Plain Parquet has no ``MERGE``.  An upsert therefore joins the current table version
+with the new source rows and adds those whose key is new, written as a **new**
+version; the previous version stays readable until the new one is published.  This
+assumes one writer per table.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from stratum.operators.keys import DuplicateKeyError, Numbered, assign_surrogate_keys, current_max_key, number_rows
 
 
+# What a merge did to a row, when it keeps track.
+CHANGE = "change"
+CHANGED_COLUMNS = "changed_columns"
+
+
 class MergeKeyError(DuplicateKeyError):
     """The source of a merge has a null or repeated merge key."""
 
@@ -54,6 +59,7 @@ def upsert(
     surrogate_key: str | None = None,
     columns: Sequence[str] | None = None,
     start_after: int | None = None,
+    track_changes: bool = False,
 ) -> DataFrame:
     """Insert new keys, update **only** ``update_columns`` of existing keys, delete nothing.
 
@@ -63,42 +69,45 @@ def upsert(
     * Target rows absent from the source are kept unchanged.
     * With ``surrogate_key`` new rows are numbered after the current largest key
       in natural-key order; existing rows keep their key.
+    * With ``track_changes`` each row also says what the merge did to it:
+      ``change`` is ``insert``, ``update`` or null, ``changed_columns`` lists the
+      updated columns whose value differs from before, in their given order.
 
     The caller is expected to have validated the merge keys
     (:func:`reject_bad_merge_keys`).  ``start_after`` overrides the largest key
-    in use when ``target`` is only a slice of the table.
+    in use when ``target`` is only a slice of the table.  New rows are found by
+    an anti join that reads nothing but the target's keys.
     """
     keys = list(keys)
     out_cols = list(columns) if columns else (
         ([surrogate_key] if surrogate_key else []) + [c for c in source.columns if c != surrogate_key]
     )
-    data_cols = [c for c in out_cols if c != surrogate_key and c not in keys]
-    src = source.select(*keys, *data_cols)
+    src = source.select(*[c for c in out_cols if c != surrogate_key])
     if target is None:
-        if surrogate_key:
-            return first_load(src, keys, surrogate_key, out_cols).frame
-        return src.select(*out_cols)
-
-    t = target.select(*out_cols).withColumn("_in_t", F.lit(True)).alias("t")
-    s = src.withColumn("_in_s", F.lit(True)).alias("s")
-    cond = [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys]
-    joined = t.join(s, cond, "full_outer")
-    in_t = F.col("t._in_t").isNotNull()
-    in_s = F.col("s._in_s").isNotNull()
-    picks = [F.when(in_t, F.col(f"t.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in keys]
-    for c in data_cols:
-        if c in update_columns:
-            picks.append(F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-        else:
-            picks.append(F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    if not surrogate_key:
-        return joined.select(*picks).select(*out_cols)
-
-    existing = joined.where(in_t).select(F.col(f"t.{surrogate_key}").alias(surrogate_key), *picks)
-    new_rows = joined.where(~in_t).select(*picks)
-    start = current_max_key(target, surrogate_key) if start_after is None else start_after
-    numbered = assign_surrogate_keys(new_rows, keys, surrogate_key, start)
-    return existing.select(*out_cols).unionByName(numbered.select(*out_cols))
+        new_rows = first_load(src, keys, surrogate_key, out_cols).frame if surrogate_key else src
+        return _inserted(new_rows.select(*out_cols), track_changes)
+
+    new_rows = src.join(target.select(*keys), keys, "left_anti")
+    if surrogate_key:
+        start = current_max_key(target, surrogate_key) if start_after is None else start_after
+        new_rows = assign_surrogate_keys(new_rows, keys, surrogate_key, start)
+
+    updates = [c for c in out_cols if c in update_columns and c not in keys]
+    found = src.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in updates], F.lit(True).alias("_found"))
+    joined = target.select(*out_cols).join(found, keys, "left")
+    picked = [F.when(F.col("_found"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in updates else F.col(c)
+              for c in out_cols]
+    if track_changes:
+        ordered = [c for c in update_columns if c in updates]
+        differ = F.concat_ws(",", *[F.when(F.col("_found") & ~F.col(c).eqNullSafe(F.col(f"_new_{c}")), F.lit(c))
+                                    for c in ordered])
+        changed = F.when(differ != "", differ)
+        picked += [F.when(changed.isNotNull(), F.lit("update")).alias(CHANGE), changed.alias(CHANGED_COLUMNS)]
+    return joined.select(*picked).unionByName(_inserted(new_rows.select(*out_cols), track_changes))
+
+
+def _inserted(rows: DataFrame, track_changes: bool) -> DataFrame:
+    return rows.withColumns({CHANGE: F.lit("insert"), CHANGED_COLUMNS: F.lit("")}) if track_changes else rows
 
 
 def first_load(source: DataFrame, keys: Sequence[str], surrogate_key: str, columns: Sequence[str],

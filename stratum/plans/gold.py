@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from stratum.functions.dates import date_key, day_name, is_weekend, iso_week, month_name
 from stratum.operators.joins import dimension_key_lookup, optional_measure_join, sized_broadcast
-from stratum.operators.merge import MergeKeyError, reject_bad_merge_keys, upsert
+from stratum.operators.merge import CHANGE, CHANGED_COLUMNS, MergeKeyError, reject_bad_merge_keys, upsert
 from stratum.operators.merge import first_load as first_keyed_load
 from stratum.plans.schemas import CALENDAR_END, CALENDAR_START, FACT_COLUMNS
 from stratum.plans.silver import distinct_lines, latest_order_rows
@@ -66,6 +66,8 @@ FACT_SCHEMA = T.StructType([
     T.StructField("order_year", T.IntegerType()),
 ])
 FACT_UPDATES = ["order_status", "payment_value", "delivery_delay_days"]
+# Stored beside the fact's own columns: what the load that wrote a row did to it.
+FACT_CHANGES = T.StructType([T.StructField(CHANGE, T.StringType()), T.StructField(CHANGED_COLUMNS, T.StringType())])
 
 
 class FactLoadError(ValueError):
@@ -228,7 +230,7 @@ def check_fact_candidates(candidates: DataFrame, dim_date: DataFrame, rule: str
 
 def load_fact(candidates: DataFrame, current: DataFrame | None = None, rule: str = "plain",
               calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-              start_after: int | None = None) -> DataFrame:
+              start_after: int | None = None, track_changes: bool = False) -> DataFrame:
     """Upsert candidates on (order, line); only status, payment and delay update.
 
     Into an empty fact, the merge-key and calendar checks run inside the
@@ -247,10 +249,13 @@ def load_fact(candidates: DataFrame, current: DataFrame | None = None, rule: str
         if numbered.checks["outside_calendar"]:
             raise FactLoadError(f"fact_order_items: {numbered.checks['outside_calendar']} row(s) with an "
                                 "order date outside dim_date")
+        if track_changes:
+            return numbered.frame.withColumns({CHANGE: F.lit("insert"), CHANGED_COLUMNS: F.lit("")})
         return numbered.frame
     check_fact_candidates(candidates, build_dim_date(candidates.sparkSession, *calendar), rule)
     data = candidates.distinct() if rule == "latest" else candidates
-    return upsert(current, data, FACT_KEYS, FACT_UPDATES, "order_item_key", list(FACT_COLUMNS), start_after)
+    return upsert(current, data, FACT_KEYS, FACT_UPDATES, "order_item_key", list(FACT_COLUMNS), start_after,
+                  track_changes)
 
 
 def years_touched(candidates: DataFrame, current: DataFrame) -> list[int]:

@@ -16,7 +16,7 @@ from stratum.operators import runlog
 from stratum.plans import bronze, checks, gold, silver
 from stratum.plans.exports import RetailExport
 from stratum.plans.star import cleaned_layer, first_load
-from stratum.plans.warehouse import Warehouse, report
+from stratum.plans.warehouse import LoadResult, Warehouse, quarantine_report, report
 from stratum.operators.quality import run_checks
 from stratum.runtime import resolve_run_time, scratch_dir
 
@@ -208,10 +208,16 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, run_time: dt.datetim
     return report(spark, wh.refresh(export, resolve_run_time(run_time), rule))
 
 
-def warehouse_refresh_latest(spark: SparkSession, source_dir: str,
-                             run_time: dt.datetime | None = None) -> DataFrame:
-    """The daily refresh loading the fact with each order in its latest source row."""
-    return warehouse_refresh(spark, source_dir, run_time, rule="latest")
+def first_refresh_with_quarantine(spark: SparkSession, source_dir: str,
+                                  run_time: dt.datetime | None = None) -> tuple[Warehouse, list[LoadResult]]:
+    """A new warehouse after the first refresh of a dirty export, faulty rows set aside."""
+    wh = Warehouse.create(spark, scratch_dir(spark, "quarantine"))
+    return wh, wh.refresh(RetailExport(spark, source_dir), resolve_run_time(run_time), "latest", set_aside=True)
+
+
+def warehouse_refresh_quarantine(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The whole refresh of a dirty export, faulty rows set aside; one line per table with the rows moved."""
+    return quarantine_report(spark, first_refresh_with_quarantine(spark, source_dir, run_time)[1])
 
 
 

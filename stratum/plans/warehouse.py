@@ -5,6 +5,7 @@ Layout under the warehouse root::
 
     <table>/run_id=<id>/...      one folder per load (append tables: one per batch)
     silver_rejects/run_id=<id>/  raw rows the cleaning rules dropped, with the rule
+    <cleaned table>_quarantine/  cleaned rows set aside by a refresh, with the reason
     _runs/                       the run log (append-only records)
     _published/                  gold versions that passed the gold checks
     _fact_parts/run-<id>/        year partitions making up fact version <id>
@@ -19,21 +20,22 @@ gold tables readable.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.operators.incremental import incremental_load
-from stratum.operators.merge import insert_if_absent
+from stratum.operators.merge import CHANGE, insert_if_absent
 from stratum.operators.quality import run_checks
 from stratum.operators.runlog import RunLog
 from stratum.operators.storage import TableStore
-from stratum.plans import bronze, checks, gold, silver
+from stratum.plans import bronze, checks, gold, quarantine, silver
 from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
 from stratum.runtime import join_path, run_concurrently
+from stratum.sources.files import SOURCE_POS
 
 FACT = "fact_order_items"
 
@@ -55,6 +57,7 @@ class LoadResult:
     status: str
     rows_loaded: int
     run_id: int
+    rows_quarantined: int = 0
 
 
 class Warehouse:
@@ -123,6 +126,19 @@ class Warehouse:
         df = self.spark.read.option("basePath", base).parquet(*paths)
         return df.select(*gold.FACT_SCHEMA.fieldNames())
 
+    def fact_increment(self, run_id: int | None = None) -> DataFrame:
+        """The fact rows that one load (the newest published one) inserted or updated.
+
+        Every load stores with each row what it did to it, so a later reader can
+        follow the fact load by load; row groups without changes are skipped.
+        """
+        rid = self.current_run(FACT) if run_id is None else run_id
+        if rid is None:
+            raise LookupError(f"no readable version of {FACT}")
+        schema = T.StructType([*gold.FACT_CHANGES, *gold.FACT_SCHEMA])
+        rows = self.spark.read.schema(schema).parquet(self.store.version_dir(FACT, rid))
+        return rows.where(F.col(CHANGE).isNotNull()).select(*schema.fieldNames())
+
     def _load_fact(self, silver_tables: dict, dims: gold.Dimensions, rule: str) -> LoadResult:
         """Upsert the fact, rewriting only the year partitions the candidates touch.
 
@@ -138,13 +154,13 @@ class Warehouse:
             submitted = Observation(f"fact_candidates_{run_id}")
             cands = cands.observe(submitted, F.count(F.lit(1)).alias("rows"))
             if prev is None:
-                parts, max_key, new = {}, 0, gold.load_fact(cands, None, rule)
+                parts, max_key, new = {}, 0, gold.load_fact(cands, None, rule, track_changes=True)
             else:
                 parts, max_key = self.fact_parts(prev)
                 current = self.read_fact(prev)
                 years = gold.years_touched(cands, current)
                 new = gold.load_fact(cands, current.where(F.col("order_year").isin(years)), rule,
-                                     start_after=max_key)
+                                     start_after=max_key, track_changes=True)
             metrics = self.store.write(FACT, gold.clustered_fact(new), run_id, ("order_year",), observe={
                 "years": F.array_sort(F.collect_set("order_year")), "max_key": F.max("order_item_key")})
             parts.update({int(y): run_id for y in metrics["years"] or []})
@@ -201,15 +217,25 @@ class Warehouse:
         ]
         return results + run_concurrently(snapshots)
 
-    def silver_refresh(self, run_time: dt.datetime, orders_runs: list[int] | None = None) -> list[LoadResult]:
+    def _raw_orders_in_arrival_order(self, run_ids: list[int] | None) -> DataFrame:
+        """Appended raw orders whose source position starts with their batch, so that later batches follow."""
+        raw = self.raw_orders(run_ids)
+        if "run_id" not in raw.columns:  # nothing appended yet
+            return raw
+        file = F.concat_ws(" ", F.format_string("%012d", F.col("run_id").cast("long")), F.col(f"{SOURCE_POS}.file"))
+        return raw.withColumn(SOURCE_POS, F.col(SOURCE_POS).withField("file", file)).drop("run_id")
+
+    def silver_refresh(self, run_time: dt.datetime, orders_runs: list[int] | None = None,
+                       set_aside: bool = False) -> list[LoadResult]:
         """Rebuild the six cleaned tables from the raw layer.
 
-        ``orders_runs`` restricts the orders read to those batches (a refresh
-        cleans the orders appended by its own run).
+        All appended orders are cleaned, or only those of the batches
+        ``orders_runs``.  With ``set_aside``, rows that would fail a later check or
+        load go to ``<table>_quarantine`` with the reason instead.
         """
         raw = self.table
         builders = {
-            "silver_orders": lambda: silver.clean_orders(self.raw_orders(orders_runs).drop("run_id"), run_time),
+            "silver_orders": lambda: silver.clean_orders(self._raw_orders_in_arrival_order(orders_runs), run_time),
             "silver_order_items": lambda: silver.clean_order_items(raw("bronze_order_items"), run_time),
             "silver_customers": lambda: silver.clean_customers(raw("bronze_customers"), run_time),
             "silver_products": lambda: silver.clean_products(
@@ -217,9 +243,16 @@ class Warehouse:
             "silver_payments": lambda: silver.clean_payments(raw("bronze_payments"), run_time),
             "silver_sellers": lambda: silver.clean_sellers(raw("bronze_sellers"), run_time),
         }
-        tasks = [lambda t=t: self._replace(t, builders[t]) for t in SILVER_TABLES]
+        faults = quarantine.find_faults(builders) if set_aside else {}
+        tasks = [lambda t=t: self._replace(t, lambda: quarantine.without_faults(builders[t](), faults.get(t)))
+                 for t in SILVER_TABLES]
         tasks.append(lambda: self._replace(REJECTS_TABLE, lambda: self._rejects(orders_runs)))
-        return run_concurrently(tasks)[:-1]
+        tasks += [lambda t=t: self._replace(f"{t}_quarantine", lambda: quarantine.faulty_rows(builders[t](), faults[t]))
+                  for t in faults]
+        results = run_concurrently(tasks)
+        moved = {r.table_name: r.rows_loaded for r in results[len(SILVER_TABLES) + 1:]}
+        return [replace(r, rows_quarantined=moved.get(f"{r.table_name}_quarantine", 0))
+                for r in results[:len(SILVER_TABLES)]]
 
     def _rejects(self, orders_runs: list[int] | None) -> DataFrame:
         """Raw rows the cleaning rules drop, with the rule, for the rows this refresh cleaned."""
@@ -281,17 +314,21 @@ class Warehouse:
                           raise_on_failure)
 
     # ------------------------------------------------------------- the refresh
-    def refresh(self, export: RetailExport, run_time: dt.datetime, rule: str = "plain") -> list[LoadResult]:
+    def refresh(self, export: RetailExport, run_time: dt.datetime, rule: str = "plain",
+                set_aside: bool = False) -> list[LoadResult]:
         """Raw, cleaned, cleaned checks, dimensions, fact, gold checks, publish.
 
+        Every order appended so far is cleaned again, so that a payment that
+        changes later still reaches the fact.  With ``set_aside``, rows that would
+        fail a check or load are quarantined and the refresh goes on without them.
+
         A failed load or check stops the refresh with an error; each gate is
         recorded in the run log (``silver_checks`` / ``gold_checks``, failed with
         the names of the failing checks), and gold versions are published only
         after the gold checks pass.
         """
         results = self.bronze_refresh(export, run_time)
-        orders_run = results[0].run_id
-        results += self.silver_refresh(run_time, [orders_run])
+        results += self.silver_refresh(run_time, set_aside=set_aside)
         self.log.audited("silver_checks", lambda _: {"rows": self.silver_checks().count()})
         gold_results, versions = self.gold_refresh(run_time, rule)
         results += gold_results
@@ -303,3 +340,9 @@ class Warehouse:
 def report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     """One row per table loaded: name, status and rows submitted."""
     return spark.createDataFrame([(r.table_name, r.status, r.rows_loaded) for r in results], REPORT_SCHEMA)
+
+
+def quarantine_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
+    """As :func:`report`, with the rows moved out of each table."""
+    schema = T.StructType([*REPORT_SCHEMA, T.StructField("rows_quarantined", T.LongType())])
+    return spark.createDataFrame([(r.table_name, r.status, r.rows_loaded, r.rows_quarantined) for r in results], schema)
