@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -258,14 +260,17 @@ def load_fact(candidates: DataFrame, current: DataFrame | None = None, rule: str
                   track_changes)
 
 
-def years_touched(candidates: DataFrame, current: DataFrame) -> list[int]:
-    """Year partitions an upsert of ``candidates`` changes: the candidates' own years and
-    the years where their keys already live (a key's year is frozen).  Reads only the
-    key and year columns of the current fact."""
-    keys = candidates.select(*FACT_KEYS).distinct()
-    hit = current.select(*FACT_KEYS, "order_year").join(keys, FACT_KEYS, "left_semi").select("order_year")
-    years = hit.union(candidates.select("order_year")).distinct().collect()
-    return sorted(int(r[0]) for r in years if r[0] is not None)
+def changed_candidates(candidates: DataFrame, current: DataFrame) -> DataFrame:
+    """The candidates that are new or would update a stored row, with the year their row is stored under.
+
+    ``stored_year`` is the year of the existing row (a key's year is frozen), or the
+    candidate's own.  A load then merges these alone and rewrites only their years.
+    """
+    before = {c: f"_stored_{c}" for c in [*FACT_UPDATES, "order_year"]}
+    stored = current.select(*FACT_KEYS, *[F.col(c).alias(name) for c, name in before.items()], F.lit(True).alias("_stored"))
+    differs = reduce(or_, [~F.col(c).eqNullSafe(F.col(before[c])) for c in FACT_UPDATES])
+    joined = candidates.join(stored, FACT_KEYS, "left").where(F.col("_stored").isNull() | differs)
+    return joined.select(*candidates.columns, F.coalesce(before["order_year"], "order_year").alias("stored_year"))
 
 
 def clustered_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -9,8 +9,10 @@ is the logical time of the run, stamped on every row it writes.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratum.operators import runlog
 from stratum.plans import bronze, checks, gold, silver
@@ -44,7 +46,7 @@ def _snapshot_job(export_name: str):
     def job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
         run_time = resolve_run_time(run_time)
         wh, export = new_warehouse(spark, source_dir, table)
-        res = wh._replace(
+        res = wh.replace_table(
             table, lambda: bronze.raw_snapshot(export.read(export_name, keep_position=True), run_time))
         return wh.table(table, res.run_id).select(*bronze.visible_columns(export_name))
 
@@ -67,6 +69,18 @@ def bronze_refresh(spark: SparkSession, source_dir: str, run_time: dt.datetime |
     return report(spark, wh.bronze_refresh(export, resolve_run_time(run_time)))
 
 
+def raw_layer_rows(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Load an export into an empty raw layer; return every stored row as text, its columns joined by ``|``."""
+    wh = Warehouse.create(spark, scratch_dir(spark, "raw-layer"))
+    wh.bronze_refresh(RetailExport(spark, source_dir), resolve_run_time(run_time))
+
+    def as_text(export_name: str, table: str) -> DataFrame:
+        fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in bronze.RAW[export_name].fieldNames()]
+        return wh.table(table).select(F.lit(table).alias("table_name"), F.concat_ws("|", *fields).alias("row_text"))
+
+    return reduce(DataFrame.unionAll, [as_text(*names) for names in bronze.RAW_TABLES.items()])
+
+
 def last_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per table, the mark of its most recently finished successful run."""
     return runlog.last_watermark(RetailExport(spark, source_dir).load_runs())
@@ -89,7 +103,7 @@ def _silver_job(table: str):
     def job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
         wh, export = new_warehouse(spark, source_dir, table)
         cleaned = cleaned_layer(export, resolve_run_time(run_time))
-        res = wh._replace(table, lambda: cleaned[table])
+        res = wh.replace_table(table, lambda: cleaned[table])
         return wh.table(table, res.run_id).select(*silver.COLUMNS[table])
 
     job.__name__ = table
@@ -113,7 +127,7 @@ def _first_raw_layer(wh: Warehouse, export: RetailExport, run_time: dt.datetime)
     wh.log.finish(run_id, "bronze_orders", started, "success", rows, None)
     for name, table in bronze.RAW_TABLES.items():
         if name != "src_orders":
-            wh._replace(table, lambda n=name: bronze.raw_snapshot(export.read(n, keep_position=True), run_time))
+            wh.replace_table(table, lambda n=name: bronze.raw_snapshot(export.read(n, keep_position=True), run_time))
     return run_id
 
 
@@ -139,7 +153,7 @@ def _dimension_job(table: str):
         cleaned = cleaned_layer(export, resolve_run_time(run_time))
         silver_table = {"dim_customers": "silver_customers", "dim_products": "silver_products",
                         "dim_sellers": "silver_sellers"}[table]
-        res = wh._replace(table, lambda: gold.load_dimension(table, cleaned[silver_table]))
+        res = wh.replace_table(table, lambda: gold.load_dimension(table, cleaned[silver_table]))
         return wh.table(table, res.run_id)
 
     job.__name__ = table
@@ -167,7 +181,7 @@ def _stored_fact(spark: SparkSession, source_dir: str, run_time: dt.datetime | N
     """Write the fact by year, publish it once the gold checks pass, and read it back."""
     star = first_load(spark, source_dir, run_time, rule=rule)
     wh, _ = new_warehouse(spark, source_dir, "fact")
-    res = wh._load_fact(star.silver, star.dims, rule)
+    res = wh.load_fact(star.silver, star.dims, rule)
     fact = wh.read_fact(res.run_id)
     run_checks(spark, checks.GOLD_CHECKS, {"fact": fact, "dim_customers": star.dim_customers,
                                            "dim_products": star.dim_products, "dim_date": star.dim_date}, True)
@@ -192,6 +206,18 @@ def gold_refresh(spark: SparkSession, source_dir: str, run_time: dt.datetime | N
     return report(spark, results)
 
 
+def published_star(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None) -> Warehouse:
+    """A new warehouse with every source row loaded, each order in its latest row, and the star published."""
+    run_time = resolve_run_time(run_time)
+    wh, export = new_warehouse(spark, source_dir, "star")
+    _first_raw_layer(wh, export, run_time)
+    wh.silver_refresh(run_time)
+    _, versions = wh.gold_refresh(run_time, "latest")
+    wh.gold_checks(versions)
+    wh.publish(versions)
+    return wh
+
+
 def gold_checks(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None,
                 raise_on_failure: bool = True) -> DataFrame:
     """The seven gold checks on a first load (latest-row fact)."""
@@ -227,8 +253,6 @@ def dim_date(spark: SparkSession, source_dir: str, run_time: dt.datetime | None
     The range is the standard calendar, widened to the first and last purchase
     day when the export's orders fall outside it.
     """
-    from pyspark.sql import functions as F
-
     from stratum.plans.schemas import CALENDAR_END, CALENDAR_START
 
     orders = cleaned_layer(RetailExport(spark, source_dir), resolve_run_time(run_time))["silver_orders"]

@@ -139,8 +139,8 @@ class Warehouse:
         rows = self.spark.read.schema(schema).parquet(self.store.version_dir(FACT, rid))
         return rows.where(F.col(CHANGE).isNotNull()).select(*schema.fieldNames())
 
-    def _load_fact(self, silver_tables: dict, dims: gold.Dimensions, rule: str) -> LoadResult:
-        """Upsert the fact, rewriting only the year partitions the candidates touch.
+    def load_fact(self, silver_tables: dict, dims: gold.Dimensions, rule: str) -> LoadResult:
+        """Upsert the fact, rewriting only the year partitions in which a row is new or changes.
 
         Untouched years stay where an earlier load wrote them; the new version's
         partition list (written before the run is logged successful) points at
@@ -158,8 +158,11 @@ class Warehouse:
             else:
                 parts, max_key = self.fact_parts(prev)
                 current = self.read_fact(prev)
-                years = gold.years_touched(cands, current)
-                new = gold.load_fact(cands, current.where(F.col("order_year").isin(years)), rule,
+                cands = cands.checkpoint()
+                gold.check_fact_candidates(cands, gold.build_dim_date(self.spark), rule)
+                changed = gold.changed_candidates(cands, current).checkpoint()
+                years = [r[0] for r in changed.select("stored_year").distinct().collect()]
+                new = gold.load_fact(changed.drop("stored_year"), current.where(F.col("order_year").isin(years)), rule,
                                      start_after=max_key, track_changes=True)
             metrics = self.store.write(FACT, gold.clustered_fact(new), run_id, ("order_year",), observe={
                 "years": F.array_sort(F.collect_set("order_year")), "max_key": F.max("order_item_key")})
@@ -192,7 +195,7 @@ class Warehouse:
             join_path(self.root, "_published", f"runs-from-{first:012d}"))
 
     # ------------------------------------------------------------------ loads
-    def _replace(self, table: str, build, partition_by=(), submitted: DataFrame | None = None) -> LoadResult:
+    def replace_table(self, table: str, build, partition_by=(), submitted: DataFrame | None = None) -> LoadResult:
         """Write a new version; the run counts the rows of ``submitted``, or all written."""
         def load(run_id: int) -> dict:
             written = self.store.write(table, build(), run_id, partition_by)["rows"]
@@ -211,7 +214,7 @@ class Warehouse:
         """The incremental orders append and the six snapshots."""
         results = [self.load_raw_orders(export, run_time)]
         snapshots = [
-            (lambda n=name, t=table: self._replace(
+            (lambda n=name, t=table: self.replace_table(
                 t, lambda: bronze.raw_snapshot(export.read(n, keep_position=True), run_time)))
             for name, table in RAW_TABLES.items() if name != "src_orders"
         ]
@@ -244,10 +247,10 @@ class Warehouse:
             "silver_sellers": lambda: silver.clean_sellers(raw("bronze_sellers"), run_time),
         }
         faults = quarantine.find_faults(builders) if set_aside else {}
-        tasks = [lambda t=t: self._replace(t, lambda: quarantine.without_faults(builders[t](), faults.get(t)))
+        tasks = [lambda t=t: self.replace_table(t, lambda: quarantine.without_faults(builders[t](), faults.get(t)))
                  for t in SILVER_TABLES]
-        tasks.append(lambda: self._replace(REJECTS_TABLE, lambda: self._rejects(orders_runs)))
-        tasks += [lambda t=t: self._replace(f"{t}_quarantine", lambda: quarantine.faulty_rows(builders[t](), faults[t]))
+        tasks.append(lambda: self.replace_table(REJECTS_TABLE, lambda: self._rejects(orders_runs)))
+        tasks += [lambda t=t: self.replace_table(f"{t}_quarantine", lambda: quarantine.faulty_rows(builders[t](), faults[t]))
                   for t in faults]
         results = run_concurrently(tasks)
         moved = {r.table_name: r.rows_loaded for r in results[len(SILVER_TABLES) + 1:]}
@@ -287,11 +290,11 @@ class Warehouse:
 
         calendar = gold.build_dim_date(self.spark)
         prev_calendar = current("dim_date")
-        steps = [lambda: self._replace("dim_date", lambda: calendar if prev_calendar is None
+        steps = [lambda: self.replace_table("dim_date", lambda: calendar if prev_calendar is None
                                        else insert_if_absent(prev_calendar, calendar, ["date_key"]))]
         dims = (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
                 ("dim_sellers", "silver_sellers"))
-        steps += [lambda t=t, s=silver_t: self._replace(t, lambda: gold.load_dimension(t, sv[s], current(t)), submitted=sv[s])
+        steps += [lambda t=t, s=silver_t: self.replace_table(t, lambda: gold.load_dimension(t, sv[s], current(t)), submitted=sv[s])
                   for t, silver_t in dims]
         for res in run_concurrently(steps):
             remember(res)
@@ -301,7 +304,7 @@ class Warehouse:
             new_dims["dim_customers"], new_dims["dim_products"], new_dims["dim_sellers"],
             {t: df.count() for t, df in new_dims.items()},
         )
-        remember(self._load_fact(sv, dims, rule))
+        remember(self.load_fact(sv, dims, rule))
         return results, versions
 
     def gold_tables(self, versions: dict | None = None) -> dict[str, DataFrame]:

@@ -9,13 +9,20 @@ though a DataFrame has no order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.functions.text import MISSING_TOKENS, missing_to_null
+from stratum.runtime import run_concurrently
 
 SOURCE_POS = "_source_pos"
 
@@ -35,7 +42,7 @@ def _detect_format(path: str) -> str:
     return "parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on whatever storage Spark reads ``path`` from."""
     sc = spark.sparkContext
     where = sc._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,36 +53,70 @@ def resolve_table_path(spark: SparkSession, source_dir: str, name: str) -> tuple
     """Find ``name`` in ``source_dir`` as ``name.parquet``, ``name.csv`` or a directory."""
     for suffix, fmt in ((".parquet", "parquet"), (".csv", "csv"), ("", None)):
         candidate = f"{source_dir.rstrip('/')}/{name}{suffix}"
-        if _exists(spark, candidate):
+        if path_exists(spark, candidate):
             return candidate, fmt or _detect_format(candidate)
     raise FileNotFoundError(f"no source table {name!r} under {source_dir}")
 
 
+def _csv_reader(spark: SparkSession, multi_line: bool):
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+
+
+def csv_parts(spark: SparkSession, path: str, multi_line: bool = True) -> list[DataFrame]:
+    """The headered CSV file or folder at ``path``, every column as text: one DataFrame per order of columns.
+
+    The reader binds a column by its place in the first header it meets, so files
+    whose columns stand in another order are read on their own.  ``multi_line``
+    lets quoted fields hold line breaks; each file is then read by one task, so
+    deliver large exports in several files.
+    """
+    files = [unquote(f) for f in spark.read.text(path).inputFiles()]
+    headers = run_concurrently([lambda f=f: tuple(_csv_reader(spark, False).csv(f).columns) for f in files])
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        if header:  # an empty file has none
+            alike.setdefault(header, []).append(file)
+    texts = {header: T.StructType([T.StructField(c, T.StringType()) for c in header]) for header in alike}
+    return [_csv_reader(spark, multi_line).schema(texts[header]).csv(found) for header, found in alike.items()]
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
-    multi_line: bool = False,
+    multi_line: bool = True,
     tokens: Sequence[str] | None = MISSING_TOKENS,
 ) -> DataFrame:
-    """Read a headered CSV with every column as text.
+    """Read headered CSV with every column as text, bound by name across files.
 
-    Doubled quotes are unescaped, embedded line breaks are supported only with
-    ``multi_line`` (which stops a file from being split).  Missing-value tokens
-    become null unless ``tokens`` is None.
+    Doubled quotes are unescaped.  Missing-value tokens become null unless
+    ``tokens`` is None.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    df = reduce(DataFrame.unionByName, csv_parts(spark, path, multi_line))
     if tokens is not None:
         df = df.select(*[missing_to_null(F.col(c), tuple(tokens)).alias(c) for c in df.columns])
     return df
 
 
+def csv_text_rows(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows of whole headered CSV files, one file per row of the text column ``value``; also of a stream.
+
+    Columns are bound by each file's own header; empty fields are null.  A file is
+    held in memory by one task.
+    """
+    names = schema.fieldNames()
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 30)
+        for batch in batches:
+            for text in batch.column("value").to_pylist():
+                rows = csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+                while part := list(islice(rows, 10_000)):
+                    yield pa.RecordBatch.from_arrays([pa.array([r[c] or None for r in part], pa.string()) for c in names], names)
+
+    rows = texts.select("value").mapInArrow(parse, T.StructType([T.StructField(c, T.StringType()) for c in names]))
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def source_position(fmt: str) -> Column:
     """Position of each row in its source: file path, block start, row in block.
 
@@ -109,10 +150,11 @@ def read_export(
     ``keep_position`` is set a ``_source_pos`` struct is added.
     """
     fmt = fmt or _detect_format(path)
-    if fmt == "csv":
-        raw = csv_scan(spark, path, tokens=None)
-    else:
-        raw = spark.read.parquet(path)
+    parts = csv_parts(spark, path) if fmt == "csv" else [spark.read.parquet(path)]
+    return reduce(DataFrame.unionByName, [_bound(raw, path, schema, fmt, keep_position) for raw in parts])
+
+
+def _bound(raw: DataFrame, path: str, schema: T.StructType, fmt: str, keep_position: bool) -> DataFrame:
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:

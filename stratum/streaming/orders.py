@@ -18,7 +18,7 @@ from stratum.functions.text import strip_lower
 from stratum.plans.bronze import INGESTED_AT, null_missing_text
 from stratum.plans.schemas import RAW
 from stratum.runtime import join_path
-from stratum.sources.files import resolve_table_path
+from stratum.sources.files import csv_text_rows, resolve_table_path
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -26,16 +26,14 @@ EPOCH = "1970-01-01 00:00:00"
 def export_stream(spark: SparkSession, source_dir: str, export: str) -> DataFrame:
     """A stream over one export table: Parquet or headered CSV, files or folders of files.
 
-    CSV columns are bound by header name, as in the batch reader.
+    CSV columns are bound by each file's header, as in the batch reader.
     """
     path, fmt = resolve_table_path(spark, source_dir, export)
     # a pattern, so that a single file is as good as a folder
     files = f"{path[:-1]}[{path[-1]}]"
     if fmt == "parquet":
         return spark.readStream.schema(RAW[export]).parquet(files)
-    header = spark.read.option("header", True).csv(path).schema
-    rows = spark.readStream.schema(header).option("header", True).option("escape", '"').csv(files)
-    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW[export].fields])
+    return csv_text_rows(spark.readStream.text(files, wholetext=True), RAW[export])
 
 
 def _run(writer, available_now: bool = True):

@@ -3,7 +3,7 @@
 import pytest
 
 from stratum.operators import runlog
-from stratum.plans import diagnostics, gold, history, jobs, reports, silver
+from stratum.plans import diagnostics, gold, history, jobs, reports, sales_cube, silver
 from stratum.streaming import orders as streams
 
 from .compare import assert_same
@@ -41,6 +41,7 @@ CASES = [
     (reports.cross_state_shipments_job, reports.CROSS_STATE_SHIPMENTS_SQL),
     (reports.installment_usage_job, reports.INSTALLMENT_USAGE_SQL),
     (reports.star_query_slice_job, reports.STAR_QUERY_SLICE_SQL),
+    (sales_cube.sales_cube_job, sales_cube.SALES_CUBE_SQL),
     (diagnostics.duplicate_source_keys_job, diagnostics.DUPLICATE_SOURCE_KEYS_SQL),
     (diagnostics.skipped_order_rows_job, diagnostics.SKIPPED_ORDER_ROWS_SQL),
     (diagnostics.order_status_history_job, diagnostics.ORDER_STATUS_HISTORY_SQL),

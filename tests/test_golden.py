@@ -13,6 +13,7 @@ import pytest
 
 from stratum.operators.quality import QualityGateError
 from stratum.plans.exports import RetailExport
+from stratum.plans.schemas import SILVER_TABLES
 from stratum.plans.warehouse import Warehouse
 
 RUN1 = dt.datetime(2018, 2, 1, 2, 0)
@@ -165,14 +166,17 @@ def test_second_and_third_runs(spark, warehouse):
     fact = rows(wh.table("fact_order_items"), "order_item_key", "order_id", "order_item_id", "customer_key",
                 "price", "payment_value", "order_status")
     assert fact == [
-        (1, "o2", 1, 1, Decimal("20.00"), Decimal("21.00"), "delivered"),
-        (2, "o2", 2, 1, Decimal("0.00"), Decimal("21.00"), "delivered"),
+        # o2 was paid a little more after its order had been loaded
+        (1, "o2", 1, 1, Decimal("20.00"), Decimal("25.00"), "delivered"),
+        (2, "o2", 2, 1, Decimal("0.00"), Decimal("25.00"), "delivered"),
         (3, "o3", 1, 2, Decimal("30.00"), Decimal("0.00"), "shipped"),
         (4, "o7", 1, 2, Decimal("40.00"), Decimal("0.00"), "created")]
     assert rows(wh.table("dim_customers"), "customer_key", "customer_id", "city") == [
         (1, "c2", "campinas"), (2, "c3", None), (3, "c0", "natal")]
     assert rows(wh.table("dim_products"), "product_key", "product_id") == [(1, "p1"), (2, "p2"), (3, "p3")]
-    # only the year the new order falls in was rewritten; 2017 still comes from the first load
+    assert rows(wh.fact_increment(), "change", "changed_columns", "order_item_key") == [
+        ("insert", "", 4), ("update", "payment_value", 1), ("update", "payment_value", 2)]
+    # only the year of the new and changed rows was rewritten; 2017 still comes from the first load
     parts, max_key = wh.fact_parts(wh.current_run("fact_order_items"))
     assert max_key == 4 and parts[2018] == wh.current_run("fact_order_items") and parts[2017] < parts[2018]
     before = {t: rows(wh.table(t), "*") for t in ("dim_customers", "dim_products", "dim_sellers", "fact_order_items")}
@@ -181,6 +185,7 @@ def test_second_and_third_runs(spark, warehouse):
     assert wh.log.mark("bronze_orders") == dt.datetime(2018, 1, 5, 9)
     for t, before_rows in before.items():
         assert rows(wh.table(t), "*") == before_rows
+    assert wh.fact_increment().count() == 0
 
 
 def test_failed_gate_keeps_previous_gold(spark, warehouse):
@@ -194,3 +199,25 @@ def test_failed_gate_keeps_previous_gold(spark, warehouse):
     assert [r["table_name"] for r in failed] == ["silver_checks"]
     assert "silver_payments_payment_value_non_negative" in failed[0]["error_message"]
 
+
+def test_faulty_rows_are_set_aside_and_the_rest_is_published(spark, tmp_path):
+    first_export(str(tmp_path / "export"))
+    faults = {
+        "src_orders": ORDERS + "".join(f"{o},c3,created,2018-01-04 10:00:00,,,,2018-01-20 00:00:00\n" for o in ("x1", "x2", "x3")),
+        "src_order_items": ITEMS + "x1,1,p1,s1,,5.00,1.00\nx1,2,p1,s1,,6.00,1.00\nx2,,p1,s1,,5.00,1.00\n"
+                                   "x3,1,p1,s1,,5.00,1.00\nx3,1,p1,s1,,5.50,1.00\no3,1,p3,s2,2018-01-07 00:00:00,30.00,\n",
+        "src_payments": PAYMENTS + "x1,1,voucher,1,-1.00\nx3,1,voucher,1,6.00\n",
+        "src_customers": CUSTOMERS + "c9,u8,1,a,sp\nc9,u9,2,b,sp\n",
+    }
+    write_export(str(tmp_path / "export"), faults)
+    wh = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    results = {r.table_name: (r.rows_loaded, r.rows_quarantined) for r in
+               wh.refresh(RetailExport(spark, str(tmp_path / "export")), RUN1, "latest", set_aside=True)}
+    assert {t: results[t] for t in SILVER_TABLES} == {
+        "silver_orders": (4, 3), "silver_order_items": (8, 5), "silver_payments": (2, 2), "silver_customers": (2, 2),
+        "silver_products": (3, 0), "silver_sellers": (2, 0)}
+    assert rows(wh.table("silver_order_items_quarantine"), "order_id", "quarantine_reason") == [
+        ("x1", "negative payment total"), ("x1", "negative payment total"), ("x2", "line without number"),
+        ("x3", "lines that share a number"), ("x3", "lines that share a number")]
+    assert rows(wh.table("silver_customers_quarantine"), "customer_unique_id") == [("u8",), ("u9",)]
+    assert rows(wh.table("fact_order_items"), "order_id", "order_item_id") == [("o2", 1), ("o2", 2), ("o3", 1)]
