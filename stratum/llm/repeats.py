@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.llm.shingles import sliding_minimum, text_grams
 from stratum.llm.suffix_array import suffix_array
@@ -23,12 +24,13 @@ _ANCHOR = np.uint64((1 << 48) - 1)
 _LONGEST_RUN = 512
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_pieces: int = 20_000, carried: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_pieces: int = 20_000, carried: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """The documents without what smaller ids already say: ``doc_id, kept, n_bytes, n_removed, n_spans``.
 
     A byte goes if some ``length``-byte string over it also starts in a document
     with a smaller ``doc_id``; strings are judged on the input.  ``kept`` is the
-    rest as bytes (it may hold parts of a character).  Null texts are empty, and
+    rest as bytes; it may hold parts of a character, unless ``whole_characters``
+    makes each go with any of its bytes.  Null texts are empty, and
     rows with a null ``doc_id`` neither lose nor repeat anything.  Rows that
     repeat a ``doc_id`` don't count as earlier than each other.  The columns
     ``carried`` follow each row unchanged, others are ignored.
@@ -39,7 +41,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_piec
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *(F.col(c).alias(f"carried_{c}") for c in carried))
     along = [f"carried_{c}" for c in carried]
-    kinds = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in along)
+    schema = T.StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    schema = T.StructType([*schema, *(docs.schema[c] for c in along)])
     docs = docs.select("*", F.xxhash64("text").alias("text_id"), F.xxhash64(F.lit(1), "text").alias("text_id2"))
     buckets = 4 * docs.rdd.getNumPartitions()
     anchored = docs.where(F.octet_length("text") >= length).mapInArrow(_anchors(length, gram, buckets), "bucket int, anchors binary, texts binary")
@@ -64,7 +67,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_piec
     spans = stored(spans, "repeated-spans")
     found = docs.join(marks.drop("anchors").join(spans, ["text_id", "text_id2"], "left"), ["text_id", "text_id2"], "left")
     found = found.select("doc_id", "text", (F.col("first_id") < F.col("doc_id")).alias("copied"), F.when(F.col("doc_id").isNotNull(), F.col("spans")).alias("spans"), *along)
-    left = found.mapInArrow(_removed(length, along), f"doc_id long, kept binary, n_bytes long, n_removed long, n_spans long{kinds}")
+    left = found.mapInArrow(_removed(length, along, whole_characters), schema)
     return left.withColumnsRenamed(dict(zip(along, carried)))
 
 
@@ -238,7 +241,7 @@ def _repeating(pieces: list[bytes], length: int) -> Iterator[tuple[int, int, byt
             yield int(i), int(first), pieces[i][first:first + b - a + length - 1]
 
 
-def _removed(length: int, along: list[str]):
+def _removed(length: int, along: list[str], whole_characters: bool):
     """Each text without the bytes under its repeated windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +266,11 @@ def _removed(length: int, along: list[str]):
                     np.add.at(change, at, 1)
                     np.add.at(change, at + windows + length - 1, -1)
                     gone = np.cumsum(change[:-1]) > 0
-                    kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
+                    units = np.frombuffer(text, np.uint8)
+                    if whole_characters:
+                        starts = np.flatnonzero(units & 0xC0 != 0x80)
+                        gone = np.repeat(np.logical_or.reduceat(gone, starts), np.diff(starts, append=len(text)))
+                    kept.append(units[~gone].tobytes())
                     removed.append(int(gone.sum()))
                     count.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
                 yield pa.RecordBatch.from_arrays(
