@@ -21,33 +21,40 @@ from stratum.llm.token_pieces import token_pieces
 LEAST_QUALITY = 0.3
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and all columns but the text in one, ``others``, so that no name meets an operator's own."""
+    return docs.select("doc_id", "text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of :func:`_packed` as columns of ``docs`` again."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that don't look like the trusted ones."""
-    scored = score_quality(docs, queries.quality_model(spark, sf_dir))
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    scored = score_quality(_packed(docs), queries.quality_model(spark, sf_dir))
+    return _unpacked(scored.where(F.col("score") >= LEAST_QUALITY), docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, that with the smallest id; rows that share an id are told apart."""
     # stored, as a row's number must not change between readings
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    rows = stored(_packed(docs).withColumn("row_number", F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
     groups = groups.select(F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")).alias("first")
     kept = groups.groupBy("component_id").agg(first).select("first.row_number")
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    return _unpacked(rows.join(kept, "row_number", "left_semi"), docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    left = remove_repeats(docs.withColumn("has_text", F.col("text").isNotNull()), carried=[*others, "has_text"])
-    # a cut inside a character leaves bytes that are no text
-    cut = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    is_cut = F.col("n_removed") > 0
-    left = left.withColumn("text", F.when(is_cut, cut).when(F.col("has_text"), F.col("kept").cast("string")))
-    left = left.withColumn("n_chars", F.length("text").cast("long"))
-    return left.where(~is_cut | (F.trim("text") != "")).select(docs.columns)
+    rows = _packed(docs).withColumn("has_text", F.col("text").isNotNull())
+    left = remove_repeats(rows, carried=["others", "has_text"], whole_characters=True)
+    left = left.withColumn("text", F.when(F.col("has_text"), F.col("kept").cast("string")))
+    left = _unpacked(left.where((F.col("n_removed") == 0) | (F.trim("text") != "")), docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +64,10 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents, and their places in sequences of 4096 ids."""
-    return pack(token_pieces(docs, queries.default_tokenizer()), 4096)
+    pieces = token_pieces(docs, queries.default_tokenizer())
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces")
+    # lengths alone are packed; the ids join their places afterwards
+    return pieces.join(pack(pieces.select("number", "length"), 4096).drop("length"), "number").drop("number")
 
 
 STAGES = [

@@ -61,6 +61,18 @@ def parse_number(c: Column | str) -> Column:
                   F.when(whole_digits > 20, too_wide.cast(WIDE_DECIMAL)).otherwise(kept.cast(WIDE_DECIMAL)))
 
 
+def number_or_limit(c: Column | str) -> Column:
+    """The number or 0, but never an error: beyond 12 whole digits it counts as 10**12 with its sign.
+
+    For counting values that a money column can't hold; sums of such numbers stay exact
+    enough to be seen as too large.
+    """
+    s = strip_space(c)
+    limit = F.when(s.startswith("-"), -(10**12)).otherwise(10**12).cast(WIDE_DECIMAL)
+    whole_digits = F.length(F.regexp_extract(s, r"^[+-]?0*([0-9]*)", 1))
+    return F.when(s.rlike(NUMBER_PATTERN) & (whole_digits > 12), limit).otherwise(number_or_zero(c))
+
+
 def is_negative_number(c: Column | str) -> Column:
     """True when the text is a number strictly below zero (judged before rounding).
 

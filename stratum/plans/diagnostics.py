@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import date_key, ntz_literal
-from stratum.functions.parse import coerce_timestamp, is_negative_number
+from stratum.functions.parse import coerce_timestamp, is_negative_number, number_or_limit
 from stratum.operators import runlog
 from stratum.operators.dedup import dedup_keep_first, dedup_keep_last
 from stratum.operators.joins import sized_broadcast
@@ -23,7 +23,7 @@ from stratum.operators.quality import Check, run_checks
 from stratum.plans import gold
 from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import MONEY_SUM, RAW, RAW_TABLES
-from stratum.plans.silver import SOURCE_POS, customer_rows, distinct_lines, latest_order_rows
+from stratum.plans.silver import SOURCE_POS, clean_order_items, clean_payments, customer_rows, distinct_lines, latest_order_rows
 from stratum.plans.star import cleaned_layer, first_load, raw_layer
 from stratum.plans.sqltext import cleaned_ctes, missing, negative, number0, star_ctes, ts, with_ctes
 from stratum.runtime import resolve_run_time
@@ -246,14 +246,19 @@ def orphan_fact_rows(cleaned: Mapping[str, DataFrame], dims: gold.Dimensions) ->
 
 
 def fact_constraint_violations(cleaned: Mapping[str, DataFrame], spark: SparkSession) -> DataFrame:
-    """Five star-schema rules counted on the plain fact candidates before publishing."""
+    """Five star-schema rules counted on the plain fact candidates before publishing.
+
+    ``money_range`` needs lines and payments whose money isn't yet held to its column's size.
+    """
     sources = {t: gold.dimension_source(t, cleaned[s]) for t, s in
                (("dim_customers", "silver_customers"), ("dim_products", "silver_products"),
                 ("dim_sellers", "silver_sellers"))}
     # Candidate dimensions may repeat natural keys here (that is one of the rules
-    # counted), so they are keyed by a hash of the natural key for the lookups.
-    keyed = {t: df.withColumn(gold.DIMENSIONS[t]["key"], F.xxhash64(gold.DIMENSIONS[t]["natural"]))
-             for t, df in sources.items()}
+    # counted); the lookups use each key once, so that repeats multiply no candidate.
+    keyed = {}
+    for t, df in sources.items():
+        natural = gold.DIMENSIONS[t]["natural"]
+        keyed[t] = df.select(natural).distinct().withColumn(gold.DIMENSIONS[t]["key"], F.xxhash64(natural))
     dim_date = gold.build_dim_date(spark)
     dims = gold.Dimensions(dim_date, keyed["dim_customers"], keyed["dim_products"], keyed["dim_sellers"])
     cands = gold.fact_candidates(cleaned["silver_order_items"], cleaned["silver_orders"],
@@ -362,7 +367,17 @@ def orphan_fact_rows_job(spark: SparkSession, source_dir: str, run_time: dt.date
 
 def fact_constraint_violations_job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None):
     """Counts of fact candidates breaking each star-schema rule."""
-    return fact_constraint_violations(_layers(spark, source_dir, run_time)[2], spark)
+    _, raw, cleaned = _layers(spark, source_dir, run_time)
+    at = resolve_run_time(run_time)
+
+    def rounded(number, name):
+        return F.round(number, 2)
+
+    unbounded = {
+        "silver_order_items": clean_order_items(raw["bronze_order_items"], at, lambda c, name: rounded(number_or_limit(c), name)),
+        "silver_payments": clean_payments(raw["bronze_payments"], at, number_or_limit, rounded),
+    }
+    return fact_constraint_violations({**cleaned, **unbounded}, spark)
 
 
 def order_payment_mismatch_job(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None):

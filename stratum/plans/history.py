@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.parse import coerce_timestamp, parse_number
+from stratum.functions.parse import coerce_timestamp, is_number_text
 from stratum.functions.text import strip_space
 from stratum.operators.dedup import dedup_keep_first, dedup_keep_last
 from stratum.plans.bronze import null_missing_text
@@ -99,7 +99,7 @@ def source_column_profile(export: RetailExport) -> DataFrame:
     counted = values.groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n"))
     value, column = F.col("value"), F.col("column_name")
     unreadable = F.when(column.isin(*TIME_COLUMNS), coerce_timestamp(value).isNull()).when(
-        column.isin(*NUMBER_COLUMNS), parse_number(value).isNull())
+        column.isin(*NUMBER_COLUMNS), ~is_number_text(value))
 
     def rows_where(condition):
         return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))

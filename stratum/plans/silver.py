@@ -9,8 +9,9 @@ map-side so a hot key cannot overload one task).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.dates import floor_day_diff
@@ -69,14 +70,14 @@ def clean_orders(raw: DataFrame, run_time: dt.datetime) -> DataFrame:
     return df.select(*_with_position(df, COLUMNS["silver_orders"]))
 
 
-def clean_order_items(raw: DataFrame, run_time: dt.datetime) -> DataFrame:
+def clean_order_items(raw: DataFrame, run_time: dt.datetime, read_money: Callable[..., Column] = money_or_zero) -> DataFrame:
     """Require order and product, drop negative prices, read money (junk -> 0), parse the limit."""
     df = require_keys(raw, ["order_id", "product_id"])
     df = df.where(~is_negative_number(F.col("price")))
     df = df.withColumns(
         {
-            "price": money_or_zero(F.col("price"), "price"),
-            "freight_value": money_or_zero(F.col("freight_value"), "freight_value"),
+            "price": read_money(F.col("price"), "price"),
+            "freight_value": read_money(F.col("freight_value"), "freight_value"),
             "shipping_limit_date": coerce_timestamp(F.col("shipping_limit_date")),
         }
     )
@@ -126,7 +127,8 @@ def clean_products(raw: DataFrame, translations: DataFrame, run_time: dt.datetim
     return df.select(*COLUMNS["silver_products"])
 
 
-def clean_payments(raw: DataFrame, run_time: dt.datetime) -> DataFrame:
+def clean_payments(raw: DataFrame, run_time: dt.datetime, read_number: Callable[..., Column] = number_or_zero,
+                   store_total: Callable[..., Column] = to_money) -> DataFrame:
     """One row per order: the total paid and the type used in most of its rows.
 
     Values are summed exactly and rounded once; null types add to the total but
@@ -135,12 +137,12 @@ def clean_payments(raw: DataFrame, run_time: dt.datetime) -> DataFrame:
     """
     df = require_keys(raw, ["order_id"])
     per_order = df.groupBy("order_id").agg(
-        F.sum(number_or_zero(F.col("payment_value"))).alias("_total"),
+        F.sum(read_number(F.col("payment_value"))).alias("_total"),
         dominant_value(F.col("payment_type")).alias("payment_type"),
     )
     per_order = per_order.where(F.col("payment_type").isNotNull())
     per_order = per_order.select(
-        "order_id", "payment_type", to_money(F.col("_total"), "payment_value").alias("payment_value")
+        "order_id", "payment_type", store_total(F.col("_total"), "payment_value").alias("payment_value")
     )
     return audit_stamp(per_order, CLEANED_AT, run_time).select(*COLUMNS["silver_payments"])
 

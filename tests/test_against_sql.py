@@ -65,7 +65,7 @@ CASES = [
 ODD_CASES = [c for c in CASES if c[0].__name__.startswith(("silver_", "run_history", "last_watermark", "late_", "order_status", "payment_type",
                                                             "repeat_", "monthly_cohort", "installment",
                                                             "duplicate_", "skipped_", "order_payment", "cleaning_",
-                                                            "category_", "customer_multi", "customer_place", "fulfilment_",
+                                                            "category_", "fact_constraint_", "customer_multi", "customer_place", "fulfilment_",
                                                             "stream_"))]
 
 
