@@ -43,7 +43,8 @@ def near_duplicates(
     nothing and kept.  Other columns are ignored.
 
     A pair at the bound itself is missed by one tree with probability
-    1 - ``percent``/100 and by all with that power ``trees``.  ``node_rows``
+    1 - ``percent``/100 and by all with that power ``trees``; its sketches, which
+    decide which families are compared in full, hide about three in a million.  ``node_rows``
     bounds the sets compared at once: a node above it branches on further tokens,
     two at a time, so that at 80 percent a tree's misses rise from 0.2 to 0.25 at
     most, however deep it goes.  A node that tokens hardly split, and a family
@@ -107,9 +108,9 @@ def _similar_in_nodes(sets: DataFrame, percent: int, node_rows: int) -> DataFram
     """Links that join what looks similar within each tree's nodes; at most one per set and node."""
     placed = sets.select("set_id", "sketch", F.posexplode("path").alias("tree", "first"))
     placed = _small_nodes(placed.select(F.xxhash64("tree", "first").alias("node"), "tree", "set_id", "sketch"), node_rows)
-    # three and a half standard errors below the bound
+    # five standard errors below the bound: three pairs in a million at the bound look too different
     share = percent / 100
-    least = share - 3.5 * (share * (1 - share) / _SKETCH) ** 0.5
+    least = share - 5 * (share * (1 - share) / _SKETCH) ** 0.5
 
     def solve(nodes: pa.Table) -> Iterator[pa.RecordBatch]:
         ids = nodes.column("set_id").to_pylist()

@@ -11,6 +11,7 @@ from stratum.llm.centroids import cluster_vectors
 from stratum.llm.chat import format_replies, learned_text, read_turns
 from stratum.llm.decontamination import benchmark_leaks
 from stratum.llm.html_text import extract_main_text
+from stratum.llm.licenses import file_licences
 from stratum.llm.near_duplicates import near_duplicates
 from stratum.llm.packing import pack
 from stratum.llm.personal_data import find_personal_data
@@ -110,6 +111,16 @@ def severity_grades(spark: SparkSession, folder: str, graded: DataFrame) -> Data
     return score_severity(table(spark, folder, "documents"), learn_severity(graded))
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence, the documents of one source and language lying in one folder.
+
+    None of them is a licence file, so each has only what it says itself.
+    """
+    path = F.concat_ws("/", "source", "lang", F.concat(F.lit("text-"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    found = file_licences(table(spark, folder, "documents").select(path.alias("path"), "text"))
+    return found.select(F.regexp_extract("path", r"text-(\d*)$", 1).try_cast("long").alias("doc_id"), "*")
+
+
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's place among sixteen clusters, on components in steps of 1/64."""
     vectors = table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
