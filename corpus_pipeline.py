@@ -66,8 +66,9 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces of all documents, and their places in sequences of 4096 ids."""
     pieces = token_pieces(docs, queries.default_tokenizer())
     pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "token-pieces")
-    # lengths alone are packed; the ids join their places afterwards
-    return pieces.join(pack(pieces.select("number", "length"), 4096).drop("length"), "number").drop("number")
+    # lengths alone are packed; the ids join their places afterwards, merged at every size
+    places = pack(pieces.select("number", "length"), 4096).drop("length")
+    return pieces.join(places.hint("merge"), "number").drop("number")
 
 
 STAGES = [
