@@ -16,6 +16,7 @@ dimensions are then looked up by broadcast when their checked size allows it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -134,6 +135,11 @@ class Dimensions:
     def count(self, name: str) -> int | None:
         return (self.rows or {}).get(name)
 
+    def largest_keys(self) -> dict[str, int]:
+        """The largest surrogate key of each keyed dimension."""
+        tables = {"customer_key": self.dim_customers, "product_key": self.dim_products, "seller_key": self.dim_sellers}
+        return {key: table.agg(F.max(key)).first()[0] or 0 for key, table in tables.items()}
+
 
 def order_lines(items: DataFrame, orders: DataFrame, payments: DataFrame, rule: str = "plain") -> DataFrame:
     """Cleaned lines with their order's attributes and payment total (before dimensions).
@@ -273,18 +279,31 @@ def changed_candidates(candidates: DataFrame, current: DataFrame) -> DataFrame:
     return joined.select(*candidates.columns, F.coalesce(before["order_year"], "order_year").alias("stored_year"))
 
 
-def clustered_fact(fact: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Lay the fact out for date and product filters before writing by ``order_year``.
+CLUSTER_KEYS = ["order_date_key", "product_key", "customer_key", "seller_key"]
+_CLUSTER_BITS = 10
+
 
-    Range partitioning by (date key, product key) keeps each file to a narrow
-    date range, and sorting within files tightens Parquet min/max statistics so
-    date and product predicates skip row groups.
+def clustered_fact(fact: DataFrame, largest: Mapping[str, int], partitions: int | None = None) -> DataFrame:
+    """Lay the fact out for filters on day, product, customer or seller before writing by ``order_year``.
+
+    Each key is scaled to a few bits by its ``largest`` value, and the bits of all
+    four are interleaved into one sort key.  Rows near each other then resemble each
+    other in every key, so the statistics of a row group are narrow in each and a
+    filter on any of them skips most row groups.
     """
     spark = fact.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return fact.repartitionByRange(n, "order_date_key", "product_key").sortWithinPartitions(
-        "order_date_key", "product_key"
-    )
+    day = (F.col("order_date_key") % 10000 - 101).cast("long")  # within the year, which has its own folder
+    position = F.lit(0).cast("long")
+    for place, key in enumerate(reversed(CLUSTER_KEYS)):  # the first key's bit leads
+        value, top = (day, 1131) if key == "order_date_key" else (F.col(key), largest.get(key) or 1)
+        scaled = F.least(F.floor(value * (1 << _CLUSTER_BITS) / (top + 1)), F.lit((1 << _CLUSTER_BITS) - 1))
+        for bit in range(_CLUSTER_BITS):
+            own = F.shiftright(scaled, bit).bitwiseAND(F.lit(1).cast("long"))
+            position = position.bitwiseOR(F.shiftleft(own, len(CLUSTER_KEYS) * bit + place))
+    laid = fact.withColumn("_position", position)
+    # the writer keeps this order only if it begins with the folder
+    return laid.repartitionByRange(n, "order_year", "_position").sortWithinPartitions("order_year", "_position").drop("_position")
 
 
 def dims_from_silver(spark: SparkSession, silver: dict[str, DataFrame],

@@ -9,7 +9,9 @@ is the logical time of the run, stamped on every row it writes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,3 +290,30 @@ def custom_quality_gate(spark: SparkSession, source_dir: str, run_time: dt.datet
         Check("calendar_days", "custom", "dim_date", "count(*)", "eq", 11323),
     ]
     return run_checks(spark, checks, tables, raise_on_failure)
+
+
+# ------------------------------------------------------------ look-ups
+LOOKUPS = ["order_date_key", "customer_key", "product_key", "seller_key", "order_status", "order_date_key,product_key"]
+
+
+def find_in_fact(fact: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Fact rows found by each of :data:`LOOKUPS`, which names its columns; null equals null.
+
+    The stored fact is laid out so that a look-up by day, product, customer or
+    seller reads only the row groups whose range holds the value.
+    """
+    found = []
+    for lookup in LOOKUPS:
+        hit = reduce(and_, [F.col(c).isNull() if values[c] is None else F.col(c) == F.lit(values[c]) for c in lookup.split(",")])
+        found.append(fact.where(hit).select(F.lit(lookup).alias("lookup"), "*"))
+    return reduce(DataFrame.unionAll, found)
+
+
+def fact_lookups(spark: SparkSession, source_dir: str, run_time: dt.datetime | None = None,
+                 values: Mapping[str, object] | None = None) -> DataFrame:
+    """Look-ups in the fact of a first refresh, by default for the values of its newest row."""
+    fact = first_refresh_with_quarantine(spark, source_dir, run_time)[0].table("fact_order_items")
+    if values is None:
+        newest = fact.agg(F.max_by(F.struct(*gold.CLUSTER_KEYS, "order_status"), "order_item_key")).first()[0]
+        values = newest.asDict() if newest else dict.fromkeys([*gold.CLUSTER_KEYS, "order_status"])
+    return find_in_fact(fact, values)

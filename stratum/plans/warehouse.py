@@ -164,7 +164,7 @@ class Warehouse:
                 years = [r[0] for r in changed.select("stored_year").distinct().collect()]
                 new = gold.load_fact(changed.drop("stored_year"), current.where(F.col("order_year").isin(years)), rule,
                                      start_after=max_key, track_changes=True)
-            metrics = self.store.write(FACT, gold.clustered_fact(new), run_id, ("order_year",), observe={
+            metrics = self.store.write(FACT, gold.clustered_fact(new, dims.largest_keys()), run_id, ("order_year",), observe={
                 "years": F.array_sort(F.collect_set("order_year")), "max_key": F.max("order_item_key")})
             parts.update({int(y): run_id for y in metrics["years"] or []})
             top = max(max_key, int(metrics["max_key"] or 0))

@@ -45,10 +45,10 @@ def test_stored_fact_prunes_years(spark):
     fact = spark.range(1000).select(
         (F.lit(2019) + F.col("id") % 6).cast("int").alias("order_year"),
         F.col("id").alias("order_item_key"),
-        (F.col("id") % 17).alias("product_key"),
+        *[(F.col("id") % 17).alias(key) for key in ("product_key", "customer_key", "seller_key")],
         (F.lit(20190101) + F.col("id") % 6 * 10000).cast("int").alias("order_date_key"),
     )
-    gold.clustered_fact(fact, 4).write.partitionBy("order_year").parquet(path)
+    gold.clustered_fact(fact, {}, 4).write.partitionBy("order_year").parquet(path)
     sliced = spark.read.parquet(path).where((F.col("order_year") == 2021) & (F.col("order_date_key") >= 20210101))
     text = plan_text(sliced)
     assert "PartitionFilters: [isnotnull(order_year" in text and "(order_year#" in text
