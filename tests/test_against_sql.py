@@ -3,7 +3,7 @@
 import pytest
 
 from stratum.operators import runlog
-from stratum.plans import diagnostics, gold, history, jobs, reports, sales_cube, silver
+from stratum.plans import diagnostics, gold, history, jobs, payment_shares, reports, sales_cube, silver
 from stratum.streaming import orders as streams
 
 from .compare import assert_same
@@ -42,6 +42,7 @@ CASES = [
     (reports.installment_usage_job, reports.INSTALLMENT_USAGE_SQL),
     (reports.star_query_slice_job, reports.STAR_QUERY_SLICE_SQL),
     (sales_cube.sales_cube_job, sales_cube.SALES_CUBE_SQL),
+    (payment_shares.payment_per_line_job, payment_shares.PAYMENT_PER_LINE_SQL),
     (diagnostics.duplicate_source_keys_job, diagnostics.DUPLICATE_SOURCE_KEYS_SQL),
     (diagnostics.skipped_order_rows_job, diagnostics.SKIPPED_ORDER_ROWS_SQL),
     (diagnostics.order_status_history_job, diagnostics.ORDER_STATUS_HISTORY_SQL),
@@ -62,7 +63,7 @@ CASES = [
 
 # Jobs that only read cleaned tables also run on the odd export (nulls, repeats);
 # there the customer dimension rightly refuses repeated customer ids.
-ODD_CASES = [c for c in CASES if c[0].__name__.startswith(("silver_", "run_history", "last_watermark", "late_", "order_status", "payment_type",
+ODD_CASES = [c for c in CASES if c[0].__name__.startswith(("silver_", "run_history", "last_watermark", "late_", "order_status", "payment_",
                                                             "repeat_", "monthly_cohort", "installment",
                                                             "duplicate_", "skipped_", "order_payment", "cleaning_",
                                                             "category_", "fact_constraint_", "customer_multi", "customer_place", "fulfilment_",
