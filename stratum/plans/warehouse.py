@@ -9,6 +9,7 @@ Layout under the warehouse root::
     _runs/                       the run log (append-only records)
     _published/                  gold versions that passed the gold checks
     _fact_parts/run-<id>/        year partitions making up fact version <id>
+    fact_findings/run_id=<id>/   what the yearly checks found in fact version <id>
 
 A load logs ``success`` only after its folder is completely written, so readers of
 a table take the newest version whose run this warehouse logged as successful (runs
@@ -31,13 +32,14 @@ from stratum.operators.merge import CHANGE, insert_if_absent
 from stratum.operators.quality import run_checks
 from stratum.operators.runlog import RunLog
 from stratum.operators.storage import TableStore
-from stratum.plans import bronze, checks, gold, quarantine, silver
+from stratum.plans import bronze, checks, gold, quarantine, silver, year_checks
 from stratum.plans.exports import RetailExport
 from stratum.plans.schemas import GOLD_TABLES, RAW_TABLES, SILVER_TABLES
 from stratum.runtime import join_path, run_concurrently
-from stratum.sources.files import SOURCE_POS
+from stratum.sources.files import SOURCE_POS, path_exists
 
 FACT = "fact_order_items"
+FINDINGS = "fact_findings"
 
 # Raw rows dropped by cleaning, written beside the cleaned tables on every refresh.
 REJECTS_TABLE = "silver_rejects"
@@ -181,6 +183,25 @@ class Warehouse:
         out = self.log.audited(FACT, load)
         return LoadResult(FACT, "success", int(out["rows"]), out["run_id"])
 
+    def check_fact_years(self, run_id: int, dims: gold.Dimensions, raise_on_failure: bool = True) -> DataFrame:
+        """Check a new fact version before it is published; report each check by year.
+
+        Only the years that its load rewrote are checked anew if the published
+        version's findings are stored.
+        """
+        fact, before = self.read_fact(run_id), self.current_run(FACT)
+        if before is None or not path_exists(self.spark, self.store.version_dir(FINDINGS, before)):
+            findings = year_checks.check_all_years(fact, dims.dim_customers, dims.dim_products)
+        else:
+            years = [y for y, writer in self.fact_parts(run_id)[0].items() if writer == run_id]
+            findings = year_checks.recheck_years(fact, dims.dim_customers, dims.dim_products, years,
+                                                 self.read_fact(before), self.store.read(FINDINGS, before))
+        self.store.write(FINDINGS, findings, run_id)
+        report = year_checks.year_report(self.store.read(FINDINGS, run_id))
+        if raise_on_failure:
+            year_checks.reject_faults(report)
+        return report
+
     def raw_orders(self, run_ids: list[int] | None = None) -> DataFrame:
         """Appended raw orders: every batch of a successful run, or the given batches."""
         ids = self._visible_ids("bronze_orders") if run_ids is None else run_ids
