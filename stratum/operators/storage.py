@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.operators.buckets import read_maybe_bucketed, write_bucketed
 from stratum.runtime import join_path
 
 
@@ -40,16 +41,21 @@ class TableStore:
         run_id: int,
         partition_by: Sequence[str] = (),
         observe: dict | None = None,
+        buckets: tuple[str, int] | None = None,
     ) -> dict:
         """Write ``df`` as version ``run_id`` of ``table``; return observed metrics.
 
         ``rows`` is always observed during the write itself (no second pass);
         ``observe`` adds further named aggregate columns, e.g. a high-water mark.
+        ``buckets`` names a key and a number of buckets to hash its rows into.
         """
         obs = Observation(f"write_{table}_{run_id}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         metrics += [col.alias(name) for name, col in (observe or {}).items()]
         observed = df.observe(obs, *metrics)
+        if buckets:
+            write_bucketed(observed, self.version_dir(table, run_id), *buckets, f"{table}/{run_id}")
+            return dict(obs.get)
         writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -57,7 +63,7 @@ class TableStore:
         return dict(obs.get)
 
     def read(self, table: str, run_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.version_dir(table, run_id))
+        return read_maybe_bucketed(self.spark, self.version_dir(table, run_id), f"{table}/{run_id}")
 
     def read_batches(self, table: str, run_ids: Sequence[int], schema: T.StructType) -> DataFrame:
         """Union of the batches written by ``run_ids`` (empty with ``schema`` if none)."""

@@ -41,6 +41,9 @@ from stratum.sources.files import SOURCE_POS, path_exists
 FACT = "fact_order_items"
 FINDINGS = "fact_findings"
 
+# Cleaned tables that the fact joins on the order id.
+ORDER_TABLES = ("silver_orders", "silver_order_items", "silver_payments")
+
 # Raw rows dropped by cleaning, written beside the cleaned tables on every refresh.
 REJECTS_TABLE = "silver_rejects"
 
@@ -63,20 +66,28 @@ class LoadResult:
 
 
 class Warehouse:
-    """A retail order warehouse stored under ``root``."""
+    """A retail order warehouse stored under ``root``.
+
+    With ``order_buckets`` the cleaned orders, lines and payments are stored in so many
+    buckets of their order id, and the fact joins them without a shuffle.  Choose it so
+    that a bucket of lines holds a few hundred megabytes.  All rows of an order then pass
+    through one task, so leave it unset where one order may hold a large share of them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, order_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.order_buckets = order_buckets
         self.store = TableStore(spark, self.root)
         self.log = RunLog(spark, join_path(self.root, "_runs"))
 
     # ----------------------------------------------------------------- set-up
     @classmethod
-    def create(cls, spark: SparkSession, root: str, earlier_runs: DataFrame | None = None) -> "Warehouse":
+    def create(cls, spark: SparkSession, root: str, earlier_runs: DataFrame | None = None,
+               order_buckets: int | None = None) -> "Warehouse":
         """Create an empty warehouse; ``earlier_runs`` seeds the run log (e.g. the
         history of loads done before, which carries the orders' high-water mark)."""
-        wh = cls(spark, root)
+        wh = cls(spark, root, order_buckets)
         RunLog.create(spark, wh.log.path, earlier_runs)
         schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_id", T.LongType())])
         spark.createDataFrame([], schema).coalesce(1).write.parquet(join_path(wh.root, "_published", "none"))
@@ -218,8 +229,10 @@ class Warehouse:
     # ------------------------------------------------------------------ loads
     def replace_table(self, table: str, build, partition_by=(), submitted: DataFrame | None = None) -> LoadResult:
         """Write a new version; the run counts the rows of ``submitted``, or all written."""
+        buckets = ("order_id", self.order_buckets) if self.order_buckets and table in ORDER_TABLES else None
+
         def load(run_id: int) -> dict:
-            written = self.store.write(table, build(), run_id, partition_by)["rows"]
+            written = self.store.write(table, build(), run_id, partition_by, buckets=buckets)["rows"]
             return {"rows": written if submitted is None else submitted.count()}
 
         out = self.log.audited(table, load)
