@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.plans import bronze, gold, silver
+from stratum.plans import bronze, gold, quarantine, silver
 from stratum.plans.exports import RetailExport
 from stratum.runtime import ensure_checkpoint_dir, resolve_run_time
 
@@ -61,6 +61,14 @@ def cleaned_layer(export: RetailExport, run_time: dt.datetime, raw: Mapping | No
     })
 
 
+def dimensions_of_single_customers(spark: SparkSession, export: RetailExport, run_time: dt.datetime) -> gold.Dimensions:
+    """The dimensions of a first load, without customer ids that several persons share."""
+    cleaned = dict(cleaned_layer(export, run_time))
+    customers = cleaned["silver_customers"]
+    cleaned["silver_customers"] = quarantine.without_faults(customers, quarantine.repeated_customers(customers))
+    return gold.dims_from_silver(spark, cleaned)
+
+
 @dataclass
 class Star:
     """Cleaned tables, dimensions and fact of one load."""
