@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.llm.tables import stored
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """Smallest reachable node of each linked node.
 
     ``links`` has columns ``a`` and ``b`` of one orderable type; direction,
@@ -16,10 +18,10 @@ def components(links: DataFrame) -> DataFrame:
     Returns ``node, component`` for every node with a link to another.  Each
     round hangs larger neighbours, then smaller ones, on the smallest
     neighbour, so long chains shorten by half and more; it ends when a round
-    changes nothing.
+    changes nothing.  ``store`` keeps each round's links.
     """
     ordered = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = stored(ordered.distinct(), "components")
+    edges = store(ordered.distinct(), "components")
     before = _fingerprint(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
         hung = larger.where("a <> b").distinct()
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
         smaller = hung.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        edges = stored(smaller.where("a <> b").distinct(), "components")
+        edges = store(smaller.where("a <> b").distinct(), "components")
         after = _fingerprint(edges)
         if after == before:
             break

@@ -8,7 +8,7 @@ families found this way are then compared exactly, on full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from stratum.llm.components import components
 from stratum.llm.shingles import shingle_set, text_slices_hashed
-from stratum.llm.tables import by_groups, runs, stored
+from stratum.llm.tables import by_groups, passing_tables, runs, stored
 
 _SKETCH = 96
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, _SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+Store = Callable[[DataFrame, str], DataFrame]
 LINKS = pa.schema([("a", pa.binary()), ("b", pa.binary())])
 
 
@@ -56,8 +57,9 @@ def near_duplicates(
     # every id of a set links to its smallest id, so repeated ids join their sets as well
     sets = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("path", "sketch")).alias("of"))
     sets = sets.select("doc_id", "set_id", "of.path", "of.sketch")
-    families = components(stored(_similar_in_nodes(sets, percent, node_rows), "similar"))
-    links = _confirmed(docs, known, families, words, percent, node_rows)
+    with passing_tables(docs.sparkSession) as passing:
+        similar = passing(_similar_in_nodes(sets, percent, node_rows, passing), "similar")
+        links = stored(_confirmed(docs, known, components(similar, passing), words, percent, node_rows), "links")
     repeated = known.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
     others = known.join(repeated.select("doc_id", "a"), "doc_id").select("a", F.col("set_id").alias("b"))
     grouped = components(links.unionByName(others)).withColumnRenamed("node", "set_id")
@@ -104,10 +106,10 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _similar_in_nodes(sets: DataFrame, percent: int, node_rows: int) -> DataFrame:
+def _similar_in_nodes(sets: DataFrame, percent: int, node_rows: int, passing: Store) -> DataFrame:
     """Links that join what looks similar within each tree's nodes; at most one per set and node."""
     placed = sets.select("set_id", "sketch", F.posexplode("path").alias("tree", "first"))
-    placed = _small_nodes(placed.select(F.xxhash64("tree", "first").alias("node"), "tree", "set_id", "sketch"), node_rows)
+    placed = _small_nodes(placed.select(F.xxhash64("tree", "first").alias("node"), "tree", "set_id", "sketch"), node_rows, passing)
     # five standard errors below the bound: three pairs in a million at the bound look too different
     share = percent / 100
     least = share - 5 * (share * (1 - share) / _SKETCH) ** 0.5
@@ -123,7 +125,7 @@ def _similar_in_nodes(sets: DataFrame, percent: int, node_rows: int) -> DataFram
     return by_groups(placed.select("node", "set_id", "sketch"), "node", solve, "a binary, b binary").distinct()
 
 
-def _small_nodes(placed: DataFrame, node_rows: int) -> DataFrame:
+def _small_nodes(placed: DataFrame, node_rows: int, passing: Store) -> DataFrame:
     """``node, set_id, sketch`` with at most about ``node_rows`` sets a node.
 
     A larger node sends each set to two children as long as that halves the pairs
@@ -132,17 +134,17 @@ def _small_nodes(placed: DataFrame, node_rows: int) -> DataFrame:
     done: list[DataFrame] = []
     columns = ["node", "set_id", "sketch"]
     for step in range(1, _SKETCH - 2, 2):
-        large = stored(placed.groupBy("node").count().where(F.col("count") > node_rows), "large-nodes")
+        large = passing(placed.groupBy("node").count().where(F.col("count") > node_rows), "large-nodes")
         if large.isEmpty():
             break
         done.append(placed.join(large, "node", "left_anti").select(columns))
-        placed = stored(placed.join(large, "node"), "large-sets")
+        placed = passing(placed.join(large, "node"), "large-sets")
         # the tree's own order is the one that no step comes to
         tokens = [F.expr(f"substring(sketch, (tree + {step + k}) % {_SKETCH} + 1, 1)") for k in (0, 1)]
         children = placed.withColumn("child", F.explode(F.array(*(F.xxhash64("node", F.lit(k), token) for k, token in enumerate(tokens)))))
         sizes = children.groupBy("node", "count", "child").agg(F.count("*").cast("double").alias("own"))
         halved = F.sum(F.col("own") * F.col("own")) * 2 <= F.col("count").cast("double") * F.col("count")
-        split = stored(sizes.groupBy("node", "count").agg(halved.alias("halved")).where("halved").select("node"), "split-nodes")
+        split = passing(sizes.groupBy("node", "count").agg(halved.alias("halved")).where("halved").select("node"), "split-nodes")
         done.append(_in_blocks(placed.join(split, "node", "left_anti"), node_rows).select(columns))
         placed = children.join(split, "node").select(F.col("child").alias("node"), "tree", "set_id", "sketch")
     else:
@@ -204,7 +206,7 @@ def _confirmed(docs: DataFrame, known: DataFrame, families: DataFrame, words: in
                 yield from _links(ids, spanning(len(ids), _overlap([sets[i] for i in ids], percent)))
 
     placed = placed.select(F.xxhash64("component", "i", "j").alias("family"), "set_id", "text")
-    return stored(by_groups(placed, "family", solve, "a binary, b binary"), "links")
+    return by_groups(placed, "family", solve, "a binary, b binary")
 
 
 def _overlap(sets: list[np.ndarray], percent: int):

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from stratum.llm.shingles import sliding_minimum, text_grams
 from stratum.llm.suffix_array import suffix_array
-from stratum.llm.tables import by_groups, runs, stored, text_slices
+from stratum.llm.tables import by_groups, passing_tables, runs, stored, text_slices
 
 _ANCHOR = np.uint64((1 << 48) - 1)
 _LONGEST_RUN = 512
@@ -51,20 +51,21 @@ def remove_repeats(docs: DataFrame, length: int = 50, gram: int = 16, group_piec
     firsts = docs.where("doc_id is not null").groupBy("text_id", "text_id2").agg(F.min("doc_id").alias("first_id"))
     marks = stored(firsts.join(shared, "text_id", "left"), "shared-anchors")
     marked = docs.join(marks, ["text_id", "text_id2"])
-    pieces = marked.where("doc_id = first_id and anchors is not null").select("doc_id", "text_id", "text_id2", "text", "anchors")
-    pieces = pieces.mapInArrow(_pieces(length, gram), "doc_id long, text_id long, text_id2 long, at int, anchor long, piece binary")
-    pieces = stored(pieces.withColumn("piece_id", F.xxhash64("piece")), "pieces")
-    distinct = stored(_distinct(pieces), "distinct-pieces")
-    large = distinct.groupBy("anchor").count().where(F.col("count") > group_pieces)
-    large = stored(large.select("anchor"), "large-groups")
-    if not large.isEmpty():
-        cut = _single_windows(pieces.join(large, "anchor"), length)
-        pieces = pieces.join(large, "anchor", "left_anti").unionByName(cut)
-        distinct = distinct.join(large, "anchor", "left_anti").unionByName(_distinct(cut))
-    solved = stored(by_groups(distinct, "anchor", _earliest(length), "anchor long, piece_id long, first int, windows int, low long"), "earliest")
-    spans = pieces.drop("piece").join(solved, ["anchor", "piece_id"]).where("low < doc_id")
-    spans = spans.groupBy("text_id", "text_id2").agg(F.collect_list(F.struct((F.col("at") + F.col("first")).alias("at"), "windows")).alias("spans"))
-    spans = stored(spans, "repeated-spans")
+    with passing_tables(docs.sparkSession) as passing:
+        pieces = marked.where("doc_id = first_id and anchors is not null").select("doc_id", "text_id", "text_id2", "text", "anchors")
+        pieces = pieces.mapInArrow(_pieces(length, gram), "doc_id long, text_id long, text_id2 long, at int, anchor long, piece binary")
+        pieces = passing(pieces.withColumn("piece_id", F.xxhash64("piece")), "pieces")
+        distinct = passing(_distinct(pieces), "distinct-pieces")
+        large = distinct.groupBy("anchor").count().where(F.col("count") > group_pieces)
+        large = passing(large.select("anchor"), "large-groups")
+        if not large.isEmpty():
+            cut = _single_windows(pieces.join(large, "anchor"), length)
+            pieces = pieces.join(large, "anchor", "left_anti").unionByName(cut)
+            distinct = distinct.join(large, "anchor", "left_anti").unionByName(_distinct(cut))
+        solved = passing(by_groups(distinct, "anchor", _earliest(length), "anchor long, piece_id long, first int, windows int, low long"), "earliest")
+        spans = pieces.drop("piece").join(solved, ["anchor", "piece_id"]).where("low < doc_id")
+        spans = spans.groupBy("text_id", "text_id2").agg(F.collect_list(F.struct((F.col("at") + F.col("first")).alias("at"), "windows")).alias("spans"))
+        spans = stored(spans, "repeated-spans")
     found = docs.join(marks.drop("anchors").join(spans, ["text_id", "text_id2"], "left"), ["text_id", "text_id2"], "left")
     found = found.select("doc_id", "text", (F.col("first_id") < F.col("doc_id")).alias("copied"), F.when(F.col("doc_id").isNotNull(), F.col("spans")).alias("spans"), *along)
     left = found.mapInArrow(_removed(length, along, whole_characters), schema)

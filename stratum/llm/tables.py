@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from stratum.runtime import scratch_dir
+from stratum.runtime import join_path, scratch_dir
 
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,8 +23,26 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executor costs only the tasks it was running.  Nothing reads the shuffle
     files of that plan again, so Spark removes them as soon as it has ended.
     """
+    return _written(df, scratch_dir(df.sparkSession, purpose))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A :func:`stored` for tables that nothing reads after the ``with`` block.
+
+    They lie in a folder made for the block and removed at its end, so a chain of
+    operators doesn't fill the shared folder with what each needed on its way.
+    """
+    folder, number = scratch_dir(spark, "passing"), itertools.count()
+    try:
+        yield lambda df, purpose: _written(df, join_path(folder, f"{purpose}-{next(number)}"))
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = scratch_dir(spark, purpose)
     before = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
