@@ -9,6 +9,7 @@ reaches.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -82,17 +83,20 @@ class _Page(HTMLParser):
         self.apart: dict[int, int] = {}
         self.replies: set[int] = set()
         self.outside: set[int] = set()  # those in no article or main element
-        self.within = 0  # open article and main elements
+        self.nested: Counter[str] = Counter()  # open elements by tag
+        self.unread: Counter[str] = Counter()  # skipped ones by tag
         self.has_article = False
 
     def skip(self, tag: str) -> None:
         if tag not in VOID:
             self.skipped.append(tag)
+            self.unread[tag] += 1
             self.begun.append((self.number, self.plain))
             self.mute += tag == "a" or tag in NEVER
 
     def unskip(self) -> str:
         tag, (number, before) = self.skipped.pop(), self.begun.pop()
+        self.unread[tag] -= 1
         self.mute -= tag == "a" or tag in NEVER
         if number in self.apart:
             self.apart[number] = self.plain - before
@@ -102,10 +106,10 @@ class _Page(HTMLParser):
         if tag in NEVER or tag in ("html", "body"):
             return tag in NEVER
         marks = [found for k, v in attrs if k in ("class", "id", "role") and v and (found := _marks(v))]
-        if not marks and tag not in APART:
+        if not marks and (tag not in APART or tag == "header" and self.nested["article"]):  # an article's own header holds its title
             return False
         self.apart[self.number] = 0
-        if not self.within and not any(tag in ARTICLES for tag in self.skipped):
+        if not any(self.nested[tag] or self.unread[tag] for tag in ARTICLES):
             self.outside.add(self.number)
         if REPLIES in marks:
             self.replies.add(self.number)
@@ -133,14 +137,14 @@ class _Page(HTMLParser):
                 self.links += 1
                 self.open.link_tags += 1
         elif tag not in ("html", "body"):
-            self.within += tag in ARTICLES
+            self.nested[tag] += 1
             child = Element(tag, self.open, len(self.blocks))
             self.open.children.append(child)
             self.open = child
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            if tag in self.skipped:
+            if self.unread[tag]:
                 while self.unskip() != tag:
                     pass
             elif tag in ("article", "body", "html", "main"):
@@ -155,6 +159,8 @@ class _Page(HTMLParser):
 
     def leave(self, tag: str, within: frozenset[str]) -> None:
         """Close the innermost open ``tag``, and all in it, unless one of ``within`` is nearer."""
+        if not self.nested[tag]:
+            return
         element = self.open
         while element.parent and element.tag != tag:
             if element.tag in within:
@@ -169,8 +175,8 @@ class _Page(HTMLParser):
     def shut(self) -> None:
         done = self.open
         done.last = len(self.blocks)
+        self.nested[done.tag] -= 1
         if done.tag in ARTICLES:
-            self.within -= 1
             self.has_article |= done.characters > 0
         self.open = up = done.parent
         up.characters += done.characters
