@@ -13,7 +13,19 @@ from stratum.plans.jobs import published_star
 from stratum.plans.schemas import MONEY_SUM
 from stratum.plans.sqltext import star_ctes, with_ctes
 
-PERIODS = [["month"], ["year"], []]
+LEVELS = ["period", "category_english", "state", "all_categories", "all_states"]
+
+
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """Each row of ``month, category_english, state`` at its 12 levels, in the partition it is in."""
+    levels = [
+        F.struct(period.alias("period"), F.when(~every_category, F.col("category_english")).alias("category_english"),
+                 F.when(~every_state, F.col("state")).alias("state"), every_category.alias("all_categories"), every_state.alias("all_states"))
+        for period in (F.col("month"), F.left("month", F.lit(4)), F.lit("all"))
+        for every_category in (F.lit(False), F.lit(True)) for every_state in (F.lit(False), F.lit(True))
+    ]
+    rest = [c for c in rows.columns if c not in ("month", "category_english", "state")]
+    return rows.select(*rest, F.inline(F.array(*levels)))
 
 
 def sales_cube(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,8 +36,8 @@ def sales_cube(star: Mapping[str, DataFrame]) -> DataFrame:
     customers without a state otherwise.  Orders and persons are counted once in
     each row, so subtotals needn't be the sum of their parts.
 
-    The star is read once.  Lines are summed by order before the levels multiply
-    them, and an order or person is counted by hash, not in one task per row.
+    All lines of an order meet in one partition before the levels multiply them,
+    and so do a person's, so each is counted there and only sums travel on.
     """
     days = star["dim_date"].select(F.col("date_key").alias("order_date_key"), F.date_format("full_date", "yyyy-MM").alias("month"))
     products = star["dim_products"].select("product_key", "category_english")
@@ -33,18 +45,18 @@ def sales_cube(star: Mapping[str, DataFrame]) -> DataFrame:
     lines = star["fact_order_items"].select("order_id", "order_date_key", "product_key", "customer_key", "price")
     for dimension, key in ((days, "order_date_key"), (products, "product_key"), (customers, "customer_key")):
         lines = lines.join(sized_broadcast(dimension), key)
-    lines = lines.groupBy("month", "category_english", "state", "customer_unique_id", "order_id").agg(
-        F.count("*").alias("lines"), F.sum("price").alias("price"))
-    lines = lines.withColumn("year", F.left("month", F.lit(4)))
-    levels = [period + category + state for period in PERIODS for category in (["category_english"], []) for state in (["state"], [])]
-    cube = lines.groupingSets(levels, "month", "year", "category_english", "state").agg(
-        F.when(F.grouping("month") == 0, F.col("month")).when(F.grouping("year") == 0, F.col("year")).otherwise("all").alias("period"),
-        (F.grouping("state") == 1).alias("all_states"),
-        F.sum("lines").alias("items"),
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("customer_unique_id").alias("persons"),
-        F.sum("price").cast(MONEY_SUM).alias("revenue"),
-    )
+    places = ["month", "category_english", "state"]
+    orders = _at_every_level(lines.select(*places, "order_id", "price").repartition("order_id"))
+    orders = orders.groupBy("order_id", *LEVELS).agg(F.count("*").alias("items"), F.sum("price").alias("revenue"))
+    orders = orders.groupBy(*LEVELS).agg(
+        F.sum("items").alias("items"), F.count("order_id").alias("orders"), F.lit(0).cast("long").alias("persons"), F.sum("revenue").alias("revenue"))
+    # a person's lines are brought together by place first, as one may have very many
+    persons = lines.where("customer_unique_id IS NOT NULL").select(*places, "customer_unique_id").distinct()
+    persons = _at_every_level(persons.repartition("customer_unique_id")).distinct()
+    nothing = F.lit(0).cast("long")
+    persons = persons.groupBy(*LEVELS).agg(nothing.alias("items"), nothing.alias("orders"), F.count("*").alias("persons"), F.lit(None).cast("decimal(38,2)").alias("revenue"))
+    cube = orders.unionByName(persons).groupBy(*LEVELS).agg(
+        *[F.sum(c).alias(c) for c in ("items", "orders", "persons")], F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
     return cube.select("period", "category_english", "state", "all_states", "items", "orders", "persons", "revenue")
 
 
