@@ -11,7 +11,7 @@ from stratum.llm.centroids import cluster_vectors
 from stratum.llm.chat import format_replies, learned_text, read_turns
 from stratum.llm.decontamination import benchmark_leaks
 from stratum.llm.html_text import extract_main_text
-from stratum.llm.licenses import file_licences
+from stratum.llm.licenses import NOTICE, file_licences
 from stratum.llm.near_duplicates import near_duplicates
 from stratum.llm.packing import pack
 from stratum.llm.personal_data import find_personal_data
@@ -112,13 +112,19 @@ def severity_grades(spark: SparkSession, folder: str, graded: DataFrame) -> Data
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's licence, the documents of one source and language lying in one folder.
+    """The licence of every document's text, as the document's own notices give it.
 
-    None of them is a licence file, so each has only what it says itself.
+    Each document is a folder of its own.  If it speaks of licensing, it is the
+    licence file there, and its paragraphs without a notice inherit from it.
     """
-    path = F.concat_ws("/", "source", "lang", F.concat(F.lit("text-"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
-    found = file_licences(table(spark, folder, "documents").select(path.alias("path"), "text"))
-    return found.select(F.regexp_extract("path", r"text-(\d*)$", 1).try_cast("long").alias("doc_id"), "*")
+    docs = table(spark, folder, "documents")
+    home = F.concat_ws("/", "source", "lang", F.concat(F.lit("text-"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))
+    unmarked = F.filter(F.split("text", r"\n[^\S\n]*\n"), lambda part: ~part.rlike(NOTICE))
+    body = F.struct(F.concat(home, F.lit("/body")).alias("path"), F.when(F.col("text").rlike(NOTICE), F.array_join(unmarked, "\n\n")).otherwise(F.col("text")).alias("text"))
+    notice = F.struct(F.concat(home, F.lit("/LICENSE")).alias("path"), F.col("text"))
+    files = docs.select(F.inline(F.when(F.col("text").rlike(NOTICE), F.array(body, notice)).otherwise(F.array(body))))
+    found = file_licences(files).where(F.col("path").endswith("/body"))
+    return found.select(F.regexp_extract("path", r"text-(-?\d*)/body$", 1).try_cast("long").alias("doc_id"), "*")
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from stratum.llm.chat import format_replies, learned_text, read_turns
 from stratum.llm.decontamination import benchmark_leaks, decontaminate
 from stratum.llm.html_text import extract_main_text, main_text
 from stratum.llm.licenses import file_licences, templates
+from stratum.llm.queries import document_licences
 from stratum.llm.quality import learn_quality, score_quality
 from stratum.llm.toxicity import learn_severity, score_severity
 
@@ -148,3 +149,12 @@ def test_classifiers_tell_held_out_texts_apart(spark):
     assert len(found) == 901
     assert sum(found[i].grade == grade for i, _, _, grade in rows[600:]) >= 0.95 * 300
     assert found[602].severity > found[601].severity > found[600].severity
+
+
+def test_a_documents_text_inherits_from_its_own_notice(spark, tmp_path):
+    # made-up documents of one folder
+    texts = ["Some prose.\n\nReleased under the MIT License.\n\nMore prose.", "Only prose.", None, "All rights reserved.", "Licensed under terms of our own making."]
+    rows = spark.createDataFrame([(n, text, "en", "web") for n, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.licence, r.from_path) for r in document_licences(spark, str(tmp_path)).collect()}
+    assert found == {0: ("MIT", "web/en/text-0/LICENSE"), 1: (None, None), 2: (None, None), 3: ("Proprietary", "web/en/text-3/LICENSE"), 4: (None, None)}
