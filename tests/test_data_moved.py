@@ -3,9 +3,11 @@
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stratum.operators.dedup import dedup_keep_last
 from stratum.operators.storage import TableStore
+from stratum.plans.models import spread_for_training
 from stratum.plans.quarantine import faulty_orders
 
 
@@ -30,3 +32,9 @@ def test_lines_that_share_a_number_are_found_with_and_without_number(spark):
     assert {tuple(r) for r in faulty_orders(items, payments).collect()} == {
         ("differ", "lines that share a number"), ("unnumbered", "line without number; lines that share a number"),
         ("one", "line without number"), ("owing", "negative payment total")}
+
+
+def test_training_rows_are_spread_by_their_number(spark):
+    orders = spark.range(1000).selectExpr("cast(id as string) as order_id").coalesce(1)
+    spread = spread_for_training(orders, rows_per_task=50)
+    assert spread.select(F.spark_partition_id()).distinct().count() == 20 and spread.distinct().count() == 1000
