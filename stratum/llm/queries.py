@@ -124,7 +124,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     notice = F.struct(F.concat(home, F.lit("/LICENSE")).alias("path"), F.col("text"))
     files = docs.select(F.inline(F.when(F.col("text").rlike(NOTICE), F.array(body, notice)).otherwise(F.array(body))))
     found = file_licences(files).where(F.col("path").endswith("/body"))
-    return found.select(F.regexp_extract("path", r"text-(-?\d*)/body$", 1).try_cast("long").alias("doc_id"), "*")
+    found = found.withColumn("path", F.regexp_replace("path", "/body$", ""))
+    return found.select(F.regexp_extract("path", r"text-(-?\d*)$", 1).try_cast("long").alias("doc_id"), "*")
 
 
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
