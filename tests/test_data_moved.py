@@ -3,14 +3,45 @@
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.operators.dedup import dedup_keep_last
 from stratum.operators.storage import TableStore
+from stratum.plans import gold, year_checks
+from stratum.plans.changed_orders import changed_orders
 from stratum.plans.models import spread_for_training
 from stratum.plans.quarantine import faulty_orders
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for tables too large to broadcast unasked."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    yield
+    spark.conf.set(name, before)
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_lines_orders_and_payments_are_shuffled_once_for_the_fact(spark, no_small_tables):
+    place = "_source_pos struct<file string, block long, row long>"
+    items = spark.createDataFrame([("o", 1, "p", "s", D("1.00"), D("0.00"), ("f", 0, n)) for n in range(2)],
+                                  f"order_id string, order_item_id int, product_id string, seller_id string, price decimal(10,2), freight_value decimal(10,2), {place}")
+    orders = spark.createDataFrame([("o", "c", "created", 0, ("f", 0, 0)), ("o", "c", "shipped", 0, ("f", 0, 1))],
+                                   f"order_id string, customer_id string, order_status string, delivery_delay_days int, {place}")
+    orders = orders.withColumn("order_purchase_timestamp", F.lit("2018-01-02").cast("timestamp_ntz"))
+    payments = spark.createDataFrame([("o", D("5.00"))], "order_id string, payment_value decimal(10,2)")
+    dims = gold.Dimensions(None, *[spark.createDataFrame([(7, n[0])], f"{n}_key long, {n}_id string") for n in ("customer", "product", "seller")])
+    found = gold.fact_candidates(items, orders, payments, dims, "latest")
+    assert shuffles(found) == 3
+    assert [(r.customer_key, r.order_status, r.payment_value) for r in found.collect()] == [(7, "shipped", D("5.00"))]
+
+
 def test_tables_are_stored_with_zstd(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("t", spark.range(10), 1)
     file = next(tmp_path.glob("t/*/*.parquet"))
