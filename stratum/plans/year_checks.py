@@ -9,12 +9,15 @@ but only by the lines that are new to it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.operators.joins import sized_broadcast
 from stratum.operators.quality import QualityGateError
+from stratum.runtime import ensure_checkpoint_dir
 
 CUSTOMER_FK, PRODUCT_FK, UNIQUE_LINE = "gold_fact_customer_fk", "gold_fact_product_fk", "gold_fact_unique_line"
 CHECKS = [CUSTOMER_FK, PRODUCT_FK, UNIQUE_LINE]
@@ -27,7 +30,7 @@ def check_all_years(fact: DataFrame, customers: DataFrame, products: DataFrame)
     A row without line tells how many rows of the year have no dimension row; one
     with a line that the line is repeated, and how often it stands in that year.
     """
-    return _orphans(fact, customers, products).unionByName(_repeated(_line_counts(fact)))
+    return _orphans(fact, customers, products).unionByName(_repeated(_single_lines(fact)))
 
 
 def recheck_years(fact: DataFrame, customers: DataFrame, products: DataFrame, years: Sequence[int],
@@ -39,13 +42,14 @@ def recheck_years(fact: DataFrame, customers: DataFrame, products: DataFrame, ye
     Of these years only the line columns are read, to look up lines that are new to
     the rewritten ones.
     """
+    ensure_checkpoint_dir(fact.sparkSession)
     rewritten = F.col("order_year").isin(list(years))
     fresh, kept = fact.where(rewritten), findings.where(~rewritten)
-    new_lines = fresh.select(*LINE).distinct().join(before.where(rewritten).select(*LINE), LINE, "left_anti")
+    new_lines = fresh.select(*LINE).distinct().join(before.where(rewritten).select(*LINE), LINE, "left_anti").checkpoint()
     elsewhere = fact.where(~rewritten).select("order_year", *LINE).join(sized_broadcast(new_lines), LINE, "left_semi")
     known = kept.where((F.col("check") == UNIQUE_LINE) & (F.col("rows") > 0)).select("order_year", *LINE, "rows")
     # a line found both ways has the same count in both
-    counts = _line_counts(fresh).unionByName(_line_counts(elsewhere).unionByName(known).distinct())
+    counts = _single_lines(fresh).unionByName(_line_counts(elsewhere).unionByName(known).distinct())
     unchanged = kept.where((F.col("check") != UNIQUE_LINE) | (F.col("rows") == 0))
     return _orphans(fresh, customers, products).unionByName(unchanged).unionByName(_repeated(counts))
 
@@ -67,14 +71,24 @@ def reject_faults(report: DataFrame) -> None:
         raise QualityGateError("gold", [(f"{r.check} in {r.order_year or 'all years'}", r.observed, "eq", 0) for r in failed])
 
 
+def _single_lines(rows: DataFrame) -> DataFrame:
+    return rows.select("order_year", *LINE, F.lit(1).cast("long").alias("rows"))
+
+
 def _line_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_year", *LINE).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _repeated(counts: DataFrame) -> DataFrame:
-    """Lines with more than one row over all years, one row per year that holds them."""
-    per_line = counts.groupBy(*LINE).agg(F.sum("rows").alias("_all"), F.collect_list(F.struct("order_year", "rows")).alias("_years"))
-    spread = per_line.where("_all > 1").select(*LINE, F.inline("_years"))
+    """Lines with more than one row over all years, one row per year that holds them.
+
+    Few lines are repeated, so they are found first and only their rows counted by year.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    again = counts.groupBy(*LINE).agg(F.sum("rows").alias("_all")).where("_all > 1")
+    again = again.select(*[F.col(c).alias(f"_{c}") for c in LINE]).checkpoint()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LINE])
+    spread = counts.join(sized_broadcast(again), same, "left_semi").groupBy("order_year", *LINE).agg(F.sum("rows").alias("rows"))
     return spread.select(F.lit(UNIQUE_LINE).alias("check"), "order_year", *LINE, "rows")
 
 

@@ -42,6 +42,14 @@ def test_lines_orders_and_payments_are_shuffled_once_for_the_fact(spark, no_smal
     assert [(r.customer_key, r.order_status, r.payment_value) for r in found.collect()] == [(7, "shipped", D("5.00"))]
 
 
+def test_the_rows_of_single_lines_are_shuffled_once_to_find_repeated_ones(spark, no_small_tables):
+    fact = spark.createDataFrame([(2017, "a", 1, 1, 1), (2018, "a", 1, 1, 1), (2018, "b", 1, 1, 1), (2018, "b", None, 1, 1), (2018, "b", None, 1, 1)],
+                                 "order_year int, order_id string, order_item_id int, customer_key long, product_key long")
+    found = year_checks._repeated(year_checks._single_lines(fact))
+    assert shuffles(found) == 1
+    assert {tuple(r)[1:] for r in found.collect()} == {(2017, "a", 1, 1), (2018, "a", 1, 1), (2018, "b", None, 2)}
+
+
 def test_tables_are_stored_with_zstd(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("t", spark.range(10), 1)
     file = next(tmp_path.glob("t/*/*.parquet"))
