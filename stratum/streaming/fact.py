@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,44 +59,53 @@ def run_fact_stream(streams: Mapping[str, DataFrame], dims: gold.Dimensions, pat
         return rows.select("order_id", SOURCE_POS, F.struct(*RAW[PARTS[part]].fieldNames()).alias(part))
 
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(whole, PARTS))
-    every = every.withColumn("order_bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
+    every = every.withColumn("order_bucket", _order_bucket(buckets))
     writer = every.writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda batch, batch_id: _load_batch(batch, batch_id, dims, path))
+    writer = writer.foreachBatch(lambda batch, batch_id: _load_batch(batch, batch_id, dims, path, buckets))
     (writer.trigger(availableNow=True) if available_now else writer).start().awaitTermination()
 
 
-def _load_batch(batch: DataFrame, batch_id: int, dims: gold.Dimensions, path: str) -> None:
+def _order_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def _load_batch(batch: DataFrame, batch_id: int, dims: gold.Dimensions, path: str, buckets: int) -> None:
     spark = batch.sparkSession
 
     def write(rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").partitionBy("order_bucket").parquet(join_path(path, folder, f"batch_id={batch_id}"))
+        writer = rows.write.mode("overwrite").option("compression", "zstd").partitionBy("order_bucket")
+        writer.parquet(join_path(path, folder, f"batch_id={batch_id}"))
 
     write(batch, "rows")
-    arrived = spark.read.schema(_ROWS).parquet(join_path(path, "rows")).where(F.col("batch_id") <= batch_id)
-    new = arrived.where(F.col("batch_id") == batch_id)
-    touched = F.col("order_bucket").isin([r[0] for r in new.select("order_bucket").distinct().collect()])  # at most all buckets
-    ids = new.select("order_id", "order_bucket").distinct()
-    wanted = sized_broadcast(ids.select("order_id"))
-    rows = arrived.where(touched).join(wanted, "order_id", "left_semi")
+    arrived = spark.read.schema(_ROWS).parquet(join_path(path, "rows"))
+    rows = new = arrived.where(F.col("batch_id") == batch_id)
+    if batch_id:
+        ids = new.select("order_id", "order_bucket").distinct().checkpoint()
+        touched = F.col("order_bucket").isin([r[0] for r in ids.select("order_bucket").distinct().collect()])  # at most all buckets
+        wanted = sized_broadcast(ids.select("order_id"))
+        before = arrived.where((F.col("batch_id") < batch_id) & touched).join(wanted, "order_id", "left_semi")
+        rows = new.unionByName(before)
     raw = {part: rows.where(F.col(part).isNotNull()).select(f"{part}.*", SOURCE_POS) for part in PARTS}
     lines = gold.fact_candidates(
         first_known_lines(silver.clean_order_items(raw["lines"], DEFAULT_RUN_TIME), dims),
-        silver.latest_order_rows(silver.clean_orders(raw["orders"], DEFAULT_RUN_TIME)),
+        silver.latest_order_rows(gold.keyed_orders(silver.clean_orders(raw["orders"], DEFAULT_RUN_TIME), dims)),
         silver.clean_payments(raw["payments"], DEFAULT_RUN_TIME), dims).checkpoint()
     gold.check_fact_candidates(lines, dims.dim_date)
 
-    keys = lines.select(*gold.FACT_KEYS)
+    unknown = lines
     if batch_id:
         earlier = spark.read.schema(_LINES).parquet(join_path(path, "lines")).where(F.col("batch_id") < batch_id)
         known = earlier.where(touched & F.col(KEY).isNotNull()).join(wanted, "order_id", "left_semi")
         known = known.groupBy(*gold.FACT_KEYS).agg(F.min(KEY).alias(KEY))
-        keys = keys.join(known, gold.FACT_KEYS, "left_anti")
+        unknown = lines.join(known, gold.FACT_KEYS, "left_anti")
     # each batch numbers its new lines in a range of its own
-    keyed = assign_surrogate_keys(keys, gold.FACT_KEYS, KEY, batch_id << 40)
+    keyed = assign_surrogate_keys(unknown, gold.FACT_KEYS, KEY, batch_id << 40)
     if batch_id:
-        keyed = keyed.unionByName(known)
-    # an order without fact rows leaves a row without line, which hides its earlier ones
-    write(ids.join(lines.join(keyed, gold.FACT_KEYS), "order_id", "left"), "lines")
+        keyed = keyed.unionByName(lines.join(known, gold.FACT_KEYS))
+        # an order without fact rows leaves a row without line, which hides its earlier ones
+        bare = ids.select("order_id").join(lines.select("order_id"), "order_id", "left_anti")
+        keyed = keyed.unionByName(bare, allowMissingColumns=True)
+    write(keyed.withColumn("order_bucket", _order_bucket(buckets)), "lines")
     spark.range(1).write.mode("overwrite").parquet(join_path(path, "complete", f"batch_id={batch_id}"))
 
 
@@ -104,8 +113,10 @@ def read_fact_stream(spark: SparkSession, path: str) -> DataFrame:
     """The fact after its newest complete batch: each order's rows from the last batch that touched it."""
     newest = spark.read.parquet(join_path(path, "complete")).agg(F.max("batch_id")).first()[0]
     lines = spark.read.schema(_LINES).parquet(join_path(path, "lines")).where(F.col("batch_id") <= newest)
-    last = lines.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-    return lines.join(last, ["order_id", "batch_id"]).where(F.col(KEY).isNotNull()).select(*gold.FACT_SCHEMA.fieldNames())
+    if newest:  # the first batch has none before it to hide
+        last = lines.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
+        lines = lines.join(last, ["order_id", "batch_id"])
+    return lines.where(F.col(KEY).isNotNull()).select(*gold.FACT_SCHEMA.fieldNames())
 
 
 def stream_fact_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
