@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.operators.dedup import dedup_keep_last
+from stratum.operators.joins import rows_with_keys
 from stratum.operators.storage import TableStore
 from stratum.plans import gold, year_checks
 from stratum.plans.changed_orders import changed_orders
@@ -42,6 +43,15 @@ def test_lines_orders_and_payments_are_shuffled_once_for_the_fact(spark, no_smal
     assert [(r.customer_key, r.order_status, r.payment_value) for r in found.collect()] == [(7, "shipped", D("5.00"))]
 
 
+def test_rows_of_many_keys_are_found_by_their_hashes_first(spark, no_small_tables):
+    rows = spark.range(100).select((F.col("id") % 10).cast("string").alias("k"), "id")
+    keys = spark.createDataFrame([("1",), ("2",), ("x",)], "k string")
+    for bound, broadcasts in ((3, 1), (2, 1), (0, 0)):
+        found = rows_with_keys(rows, keys, "k", max_rows=bound)
+        assert found._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == broadcasts
+        assert {r.id % 10 for r in found.collect()} == {1, 2} and found.count() == 20
+
+
 def test_the_rows_of_single_lines_are_shuffled_once_to_find_repeated_ones(spark, no_small_tables):
     fact = spark.createDataFrame([(2017, "a", 1, 1, 1), (2018, "a", 1, 1, 1), (2018, "b", 1, 1, 1), (2018, "b", None, 1, 1), (2018, "b", None, 1, 1)],
                                  "order_year int, order_id string, order_item_id int, customer_key long, product_key long")
@@ -50,6 +60,12 @@ def test_the_rows_of_single_lines_are_shuffled_once_to_find_repeated_ones(spark,
     assert {tuple(r)[1:] for r in found.collect()} == {(2017, "a", 1, 1), (2018, "a", 1, 1), (2018, "b", None, 2)}
 
 
+def test_a_first_delivery_is_compared_with_nothing(spark, no_small_tables):
+    digests = spark.createDataFrame([("a", 1, None, 2)], "order_id string, orders int, lines int, payments int")
+    found = changed_orders(digests, None)
+    assert [tuple(r) for r in found.collect()] == [("a", "orders,payments")] and shuffles(found) == 0
+
+
 def test_tables_are_stored_with_zstd(spark, tmp_path):
     TableStore(spark, str(tmp_path)).write("t", spark.range(10), 1)
     file = next(tmp_path.glob("t/*/*.parquet"))
